@@ -1,0 +1,84 @@
+"""Past dates as people write them: ``4 Agustus 1998``, ``Aug 4th, 98``, ``04.08.1998``, ``19980804``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions.text import squeezed_form
+
+# The months in English and Indonesian, with their usual short forms.
+MONTH_NAMES = (
+    "january januari jan",
+    "february februari pebruari feb peb",
+    "march maret mar",
+    "april apr",
+    "may mei",
+    "june juni jun",
+    "july juli jul",
+    "august agustus aug agu agt ags",
+    "september sept sep",
+    "october oktober oct okt",
+    "november nopember nov nop",
+    "december desember dec des",
+)
+
+# Words around a date that add nothing to it.
+FILLER_WORDS = (
+    "monday tuesday wednesday thursday friday saturday sunday mon tue wed thu fri sat sun "
+    "senin selasa rabu kamis jumat sabtu minggu tanggal tgl on the of at"
+)
+
+_TIME_OF_DAY = r"(?<=[0-9])(t|,? (at )?)\d\d?:\d\d(:\d\d(\.\d+)?)? ?([ap]m)? ?(z|utc|[+-]\d\d:?\d\d)?\z"
+_ORDINAL_ENDING = r"(?<=[0-9])(st|nd|rd|th)\b"
+_NOISE = rf"{_TIME_OF_DAY}|{_ORDINAL_ENDING}|\b({'|'.join(FILLER_WORDS.split())})\b"
+
+# Dates without separators. Eight digits are year first if they can be.
+_COMPACT_FORMS = (
+    r"\A((?:19|20)\d\d)(0[1-9]|1[0-2])(\d\d)\z",
+    r"\A(\d\d)(\d\d)(\d\d|\d{4})\z",
+)
+
+# Which of the three parts are year, month and day, in order of preference.
+_READINGS = {"day_first": (2, 1, 0), "month_first": (2, 0, 1), "year_first": (0, 1, 2)}
+
+
+def read_free_dates(rows: DataFrame, text: Column, not_after: Column) -> DataFrame:
+    """Add the ``date`` that a text stands for and the ``reading`` that gave it, or nulls.
+
+    A text needs a day, a month and a year; missing parts are not made up. Day first is preferred.
+    A two-digit year is the latest such year that is not after the year of ``not_after``.
+    """
+    bare = F.regexp_replace(squeezed_form(text), _NOISE, "")
+    for form in _COMPACT_FORMS:
+        bare = F.regexp_replace(bare, form, "$1 $2 $3")
+    parts = F.col("_parts")
+
+    candidates = {}
+    for reading, (year, month, day) in _READINGS.items():
+        numbers = _year(parts[year], not_after), _month(parts[month]), _digits(parts[day], "{1,2}")
+        iso_text = F.concat(numbers[0], F.lit("-"), numbers[1], F.lit("-"), numbers[2])
+        candidates[f"_{reading}"] = F.when(F.size(parts) == 3, iso_text.try_cast("date"))
+    chosen = F.coalesce(*[F.when(F.isnotnull(f"_{reading}"), reading) for reading in _READINGS])
+    return (
+        rows.withColumn("_parts", F.regexp_extract_all(bare, F.lit(r"\p{N}+|\p{L}+"), 0))
+        .withColumns(candidates)
+        .select(*rows.columns, F.coalesce(*candidates).alias("date"), chosen.alias("reading"))
+    )
+
+
+def _digits(part: Column, count: str) -> Column:
+    return F.when(part.rlike(rf"\A(?!0000)[0-9]{count}\z"), part)
+
+
+def _year(part: Column, not_after: Column) -> Column:
+    last_year = F.year(not_after)
+    completed = last_year - F.pmod(last_year - _digits(part, "{2}").cast("int"), F.lit(100))
+    return F.coalesce(_digits(part, "{4}"), completed.cast("string"))
+
+
+def _month(part: Column) -> Column:
+    number = _digits(part, "{1,2}")
+    for month, names in enumerate(MONTH_NAMES, start=1):
+        number = number.when(part.isin(names.split()), str(month))
+    return number
