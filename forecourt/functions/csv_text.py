@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the JVM's stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+
+
+def split_records(text: Column | str) -> Column:
+    """The records of a whole file. One whose quote is never closed ends with its line."""
+    return F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}|[^\n]*+)(?:\n|\z)"), 1)
 
 
 def split_fields(record: Column | str) -> Column:
@@ -27,7 +33,7 @@ def unquote(field: Column) -> Column:
 
 def leaves_quote_open(text: Column) -> Column:
     """Whether text that starts a record ends inside a quoted field."""
-    return text.contains('"') & ~text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return text.contains('"') & ~text.rlike(rf"\A{_RECORD}\z")
 
 
 def keeps_quote_open(text: Column) -> Column:

@@ -59,7 +59,7 @@ def lower_form(text: Column | str) -> Column:
 
 def squeezed_form(text: Column | str) -> Column:
     """``lower_form`` with each inner run of white space as one space."""
-    return F.regexp_replace(lower_form(text), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(lower_form(text), r"(?U)\s+", " ")
 
 
 def folded(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from forecourt.plans.address_files import (
     malformed,
     parse_records,
 )
-from forecourt.sources.csv_folder import read_header_lines, read_records
+from forecourt.sources.csv_folder import peek_files, read_records
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import literal_table, materialize
 from forecourt.sources.warehouse import Warehouse
@@ -54,23 +54,25 @@ def read_delivery(
     """
     if names is None:
         names = [name for name in Folder(spark, folder).file_sizes() if is_address_file(name)]
-    header_lines = read_header_lines(spark, folder, names)
+    files = peek_files(spark, folder, sorted(set(names)))
+    header_lines = [(file.name, file.header_line) for file in files]
     headers = describe_headers(
-        literal_table(spark, list(header_lines.items()), "file_name string, header_line string")
+        literal_table(spark, header_lines, "file_name string, header_line string")
     )
+    missing = dict(headers.select("file_name", "missing_columns").collect())
 
-    files, refused = [], {}
-    for name, missing in sorted(headers.select("file_name", "missing_columns").collect()):
-        if not missing:
-            files.append(name)
+    complete, refused = [], {}
+    for file in files:
+        if not missing[file.name]:
+            complete.append(file)
             continue
-        log.warning("%s lacks the columns %s", name, missing)
-        refused[name] = missing
+        log.warning("%s lacks the columns %s", file.name, missing[file.name])
+        refused[file.name] = missing[file.name]
         if stop_at_incomplete:
             break
 
-    records = read_records(spark, folder, {name: header_lines[name] for name in files})
-    return Delivery(files, refused, materialize(parse_records(records, headers)))
+    records = materialize(parse_records(read_records(spark, complete), headers))
+    return Delivery([file.name for file in complete], refused, records)
 
 
 def set_aside(warehouse: Warehouse, delivery: Delivery) -> None:

@@ -91,7 +91,10 @@ def parse_records(records: DataFrame, headers: DataFrame) -> DataFrame:
             for index, name in enumerate(ADDRESS_FILE.columns)
         }
     )
-    texts = texts.replace(dict.fromkeys(NULL_MARKERS), subset=ADDRESS_FILE.columns)
+    markers = F.lit(list(NULL_MARKERS))
+    texts = texts.withColumns(
+        {name: F.when(~F.array_contains(markers, F.col(name)), F.col(name)) for name in ADDRESS_FILE.columns}
+    )
     typed = texts.withColumns(
         {f"typed_{name}": parse(F.col(name)) for name, parse in _TYPED_FIELDS.items()}
     )

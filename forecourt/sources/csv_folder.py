@@ -1,63 +1,101 @@
 """Raw records of CSV files, read in parallel although quoted fields may hold line breaks.
 
-Spark's ``multiLine`` reader gives each file to one task, which stalls on a large delivery. Here
-files are read as splittable text. A task cannot know whether its block of a file starts inside a
-quoted field, so it follows the quotes under both assumptions; chaining the outcomes of a file's
-blocks then settles which one holds. Only the lines of multi-line records are shuffled again.
+A small file is one task's work. A large one would stall Spark's ``multiLine`` reader, so it is read
+as splittable text. A task cannot know whether its block of the file starts inside a quoted field,
+so it follows the quotes under both assumptions; chaining the outcomes of the file's blocks then
+settles which one holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import keeps_quote_open, leaves_quote_open
+from forecourt.functions.csv_text import keeps_quote_open, leaves_quote_open, split_records
 from forecourt.sources.files import Folder, literal_path
 from forecourt.sources.scratch import materialize
 
+# The largest file that a task takes into memory at once.
+MAX_WHOLE_FILE_BYTES = 4 * 2**20
+
 # Whether a quote is open after a line or a block, had none or one been open at the start.
 _OUTCOMES = ("open_from_outside", "open_from_inside")
 
 
-def read_header_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, str]:
-    """The first line of each named file, without reading the rest."""
+class CsvFile(NamedTuple):
+    name: str
+    path: str
+    size: int
+    header_line: str
+
+
+def peek_files(spark: SparkSession, folder: str, names: Sequence[str]) -> list[CsvFile]:
+    """The size and the first line of each named file, without reading the rest."""
     files = Folder(spark, folder)
-    return {name: files.first_line(name) for name in names}
+    return [
+        CsvFile(name, f"{files.path}/{name}", files.size(name), files.first_line(name))
+        for name in names
+    ]
 
 
-def read_records(spark: SparkSession, folder: str, header_lines: Mapping[str, str]) -> DataFrame:
-    """The non-empty records after the headers of the given files.
+def read_records(
+    spark: SparkSession, files: Sequence[CsvFile], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The non-empty records that follow the files' headers.
 
     Returns ``file_name``, ``record_text`` as delivered but without its final line end, and
-    ``position``, which sorts a file's records. A file's line end is LF or CR LF, as its header's is.
+    ``position``, which sorts a file's records. A file's line end is its header's, LF or CR LF.
     """
-    paths = [literal_path(f"{str(folder).rstrip('/')}/{name}") for name in header_lines]
-    lines = materialize(_follow_quotes_within_blocks(_read_lines(spark, paths)))
-    records = _join_lines(lines.join(_block_entries(lines), ["file_name", "block"]))
+    records = _read_whole(spark, [file for file in files if file.size <= max_whole_file_bytes])
+    if large := [file for file in files if file.size > max_whole_file_bytes]:
+        records = records.union(_read_in_blocks(spark, large))
 
     text = F.col("record_text")
-    if crlf_files := [name for name, line in header_lines.items() if line.endswith("\r")]:
+    if crlf_files := [file.name for file in files if file.header_line.endswith("\r")]:
         without_cr = F.regexp_replace(text, r"\r\z", "")
         is_crlf = F.col("file_name").isin(crlf_files)
         records = records.withColumn("record_text", F.when(is_crlf, without_cr).otherwise(text))
     return records.where(text != "")
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines with their block's offset, and a unique number that goes up by one within a block."""
-    # Spark percent-encodes file names but leaves "+" alone, which url_decode would take for a space.
+def _read_text(spark: SparkSession, files: Sequence[CsvFile], **options) -> DataFrame:
+    """The files' ``text``, with its ``file_name`` and the offset of the ``block`` that it is from."""
+    # Spark percent-encodes file names but leaves "+" alone, which url_decode takes for a space.
     encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    line = F.col("value")
-    return spark.read.text(paths, lineSep="\n").select(
+    return spark.read.text([literal_path(file.path) for file in files], **options).select(
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line.alias("line"),
-        leaves_quote_open(line).cast("int").alias("open_from_outside"),
-        keeps_quote_open(line).cast("int").alias("open_from_inside"),
+        F.col("value").alias("text"),
+    )
+
+
+def _read_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    numbered = F.posexplode(split_records("text")).alias("line_no", "record_text")
+    return (
+        _read_text(spark, files, wholetext=True)
+        .select("file_name", "block", numbered)
+        .where(F.col("line_no") > 0)
+        .select("file_name", F.struct("block", "line_no").alias("position"), "record_text")
+    )
+
+
+def _read_in_blocks(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    line = F.col("text")
+    lines = _read_text(spark, files, lineSep="\n").withColumns(
+        {
+            # Unique over all files, and rising by one within a block.
+            "line_no": F.monotonically_increasing_id(),
+            "open_from_outside": leaves_quote_open(line).cast("int"),
+            "open_from_inside": keeps_quote_open(line).cast("int"),
+        }
     )
+    # Stored, because a second scan might cut the files into other blocks.
+    lines = materialize(_follow_quotes_within_blocks(lines))
+    entries = materialize(_block_entries(lines))
+    return _join_lines(lines.join(entries, ["file_name", "block"]))
 
 
 def _chain_outcomes(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -141,11 +179,11 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     is_whole_record = (follows == line_no - 1) & (_as_entered("open") == 0)
     # A quote that is never closed must not swallow the rest of its file.
     stands_alone = is_whole_record | (follows == F.col("last_end_in_file"))
-    pieces = F.sort_array(F.collect_list(F.struct("position", "line")))
+    pieces = F.sort_array(F.collect_list(F.struct("position", "text")))
     joined = (
         lines.where(~stands_alone)
         .groupBy("file_name", "follows")
-        .agg(F.min("position").alias("position"), F.array_join(pieces["line"], "\n").alias("line"))
+        .agg(F.min("position").alias("position"), F.array_join(pieces["text"], "\n").alias("text"))
     )
-    columns = ["file_name", "position", F.col("line").alias("record_text")]
+    columns = ["file_name", "position", F.col("text").alias("record_text")]
     return lines.where(stands_alone).select(columns).union(joined.select(columns))

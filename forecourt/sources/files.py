@@ -26,6 +26,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def file_sizes(self) -> dict[str, int]:
         """Bytes per file directly in the folder, by name; nothing if the folder is absent."""
         if not self._fs.exists(self._root):
