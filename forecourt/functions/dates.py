@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)[0-9]{4}"
+# Ranges are checked here as far as possible, because a cast that fails is slow.
 _LAYOUT_PARTS = {
     "yyyy": rf"(?<year>{_YEAR})",
-    "MM": r"(?<month>[0-9]{2})",
-    "M": r"(?<month>[0-9]{1,2})",
-    "dd": r"(?<day>[0-9]{2})",
-    "d": r"(?<day>[0-9]{1,2})",
+    "MM": r"(?<month>0[1-9]|1[0-2])",
+    "M": r"(?<month>0?[1-9]|1[0-2])",
+    "dd": r"(?<day>0[1-9]|[12][0-9]|3[01])",
+    "d": r"(?<day>0?[1-9]|[12][0-9]|3[01])",
 }
 _TIMESTAMP = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d\d\d)?\z"
 
@@ -31,7 +32,8 @@ def parse_date(text: Column, layouts: Sequence[str]) -> Column:
 def _read_layout(text: Column, layout: str) -> Column:
     parts = re.findall(r"y+|M+|d+|.", layout)
     pattern = r"\A" + "".join(_LAYOUT_PARTS.get(part, re.escape(part)) for part in parts) + r"\z"
-    iso_text = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    is_iso = re.fullmatch("y+-M+-d+", layout)
+    iso_text = text if is_iso else F.regexp_replace(text, pattern, "${year}-${month}-${day}")
     return F.when(text.rlike(pattern), iso_text.try_cast("date"))
 
 

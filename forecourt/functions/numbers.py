@@ -17,7 +17,7 @@ def parse_amount(text: Column | str, separators: str, padding: str) -> Column:
     """Read an integer after removing ``separators`` anywhere and ``padding`` at both ends."""
     for separator in separators:
         text = F.replace(text, F.lit(separator))
-    return parse_integer(F.btrim(text, F.lit(padding)))
+    return parse_integer(F.trim(text) if padding == " " else F.btrim(text, F.lit(padding)))
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from forecourt.errors import ConstraintError
 from forecourt.jobs.steps import replace_together
 from forecourt.operators.rows import stack
-from forecourt.plans.cleaning import clean_addresses, clean_customers, clean_sales, clean_tickets
+from forecourt.plans.cleaning import (
+    clean_addresses,
+    clean_customers,
+    clean_sales,
+    clean_tickets,
+    unreadable_prices,
+)
 from forecourt.quality import findings
 from forecourt.rules import LENIENT, STRICT, CleaningRules
 from forecourt.sources.warehouse import Warehouse
@@ -40,7 +46,7 @@ def refresh_clean_layer(
     }
     chosen = {name: plans[name] for name in tables}
     if "sales_clean" in chosen:
-        unreadable = findings.unreadable_prices(read("sales_raw"), rules)
+        unreadable = unreadable_prices(read("sales_raw"), rules)
         if fail_on_unreadable_price and (sale := unreadable.first()):
             raise ConstraintError(f"the sale of {sale.vin} has the unreadable price {sale.price!r}")
         chosen[UNREADABLE_PRICES] = lambda: unreadable

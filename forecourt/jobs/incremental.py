@@ -83,18 +83,19 @@ def update_activity_mart(
     read = warehouse.read
     vehicles = _touched_vehicles(warehouse, since)
 
-    def of_touched_vehicles(rows: DataFrame) -> DataFrame:
-        return lookup(rows, vehicles, ["vin"], "left_semi", nulls_match=True)
+    def touched(rows: DataFrame, year: Column) -> DataFrame:
+        matched = lookup(rows, vehicles, ["vin"], "inner", nulls_match=True)
+        return matched.where(F.isnull("from_year") | (year >= F.col("from_year"))).drop("from_year")
 
     tickets = read("after_sales_raw")
     fresh = activity_from_raw(
-        of_touched_vehicles(tickets),
-        of_touched_vehicles(read("sales_raw").select("vin")),
+        touched(tickets, F.year("service_date")),
+        read("sales_raw"),
         read("customers_raw"),
         read("customer_addresses_raw"),
         skew_from=tickets,
     )
-    stale = of_touched_vehicles(_stored_rows(warehouse, ACTIVITY_MART))
+    stale = touched(_stored_rows(warehouse, ACTIVITY_MART), F.col("periode").cast("int"))
     changes = _apply_changes(warehouse, ACTIVITY_MART, stale, fresh, now)
     published = changes.where(broken_rules(ACTIVITY_MART) == "")
     return published.select(*ACTIVITY_MART.columns, F.col("delta").cast("int"))
@@ -106,16 +107,21 @@ def _is_new(table: str, since: datetime) -> Column:
 
 
 def _touched_vehicles(warehouse: Warehouse, since: datetime) -> DataFrame:
-    """Vehicles with a new ticket or sale, or ever brought in by a new or newly addressed customer."""
+    """Each ``vin`` whose mart rows may have changed, from ``from_year`` on or, if null, in any year.
 
-    def new(table: str, column: str) -> DataFrame:
-        return warehouse.read(table).where(_is_new(table, since)).select(column)
+    A new ticket touches its own year. A new sale touches all, and so does a new registration or
+    address of any customer who ever brought the vehicle in.
+    """
+
+    def new(table: str, *columns: str) -> DataFrame:
+        return warehouse.read(table).where(_is_new(table, since)).select(*columns)
 
     customers = new("customer_addresses_raw", "customer_id").union(new("customers_raw", "id"))
     visits = warehouse.read("after_sales_raw").select("customer_id", "vin")
     brought = lookup(visits, measured(customers.distinct()), ["customer_id"], "left_semi")
-    vehicles = stack([new("after_sales_raw", "vin"), new("sales_raw", "vin"), brought.select("vin")])
-    return materialize(vehicles.distinct())
+    causes = stack([new("after_sales_raw", "vin", "service_date"), new("sales_raw", "vin"), brought])
+    from_year = F.when(F.bool_and(F.isnotnull("service_date")), F.year(F.min("service_date")))
+    return materialize(causes.groupBy("vin").agg(from_year.alias("from_year")))
 
 
 def _stored_rows(warehouse: Warehouse, mart: Table) -> DataFrame:

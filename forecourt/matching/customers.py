@@ -23,8 +23,10 @@ def identity_clusters(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     suspects = _sieve(_traits(customers, addresses))
     same_name = suspects.groupBy("trait", "name").agg(F.min("id").alias("first_id"))
     namesakes = lookup(suspects, same_name, ["trait", "name"], "inner").select("id", "first_id")
-    # This window is no larger than the alphabet, as it holds different names only.
-    least_match = F.min("first_id").over(Window.partitionBy("trait", "slot", "rest"))
+    # Each name has many keys, so they travel as 128-bit hashes. A window over one holds different
+    # names only, and is thus no larger than the alphabet.
+    key = [F.xxhash64(F.lit(seed), "slot", "trait", "rest") for seed in (0, 1)]
+    least_match = F.min("first_id").over(Window.partitionBy(*key))
     misspelt = wildcard_keys(same_name, "name").select("first_id", least_match)
 
     clusters = connected_components(namesakes.union(misspelt))

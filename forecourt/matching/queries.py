@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.matching import birth_dates, customers, places, vins
+from forecourt.matching import birth_dates, customers, places, prices, vins
 from forecourt.sources.warehouse import read_tables
 
 
@@ -13,6 +13,11 @@ def dob_free_form_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return birth_dates.free_form_birth_dates(*read_tables(spark, data_dir, "customers_raw"))
 
 
+def price_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts behind prices with a currency, cents, words or an exponent."""
+    return prices.repair_prices(*read_tables(spark, data_dir, "sales_raw"))
+
+
 def orphan_vin_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sold vehicle that each mistyped VIN on a ticket stands for."""
     return vins.repair_orphan_vins(*read_tables(spark, data_dir, "after_sales_raw", "sales_raw"))

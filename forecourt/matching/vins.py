@@ -24,7 +24,7 @@ def repair_orphan_vins(tickets: DataFrame, sales: DataFrame) -> DataFrame:
         .withColumn("text", form)
     )
     nearest = nearest_within_one_edit(
-        orphans.select("text").dropna().distinct(), sales.select(form.alias("entry")).dropna()
+        orphans.select("text").dropna().distinct(), sales.select(form.alias("entry")).dropna().distinct()
     )
     return orphans.join(nearest, "text", "left").select(
         "vin",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
 
+_NO_SLOT = -1
+
 
 def half_keys(text: str, *scope: str) -> Column:
     """Four hashes per text, such that two texts within one edit and of equal ``scope`` share one.
@@ -30,69 +32,45 @@ def wildcard_keys(rows: DataFrame, text: str) -> DataFrame:
 
     Two texts are within one edit exactly if they share ``slot`` and ``rest``, the wildcard's
     position and the text around it. So all texts under one key match each other, and there are no
-    more different ones than the alphabet has letters, plus one. ``in_gap`` tells the two kinds of
-    wildcard apart; ``repeats`` marks one on a character that equals the character before it.
+    more different ones than the alphabet has letters, plus one.
     """
-    way, slot, value = F.col("_way"), F.col("slot"), F.col(text)
-    in_gap = F.col("in_gap")
-    without_character = F.concat(F.left(value, slot), F.substr(value, slot + 2))
-    equals_previous = (slot > 0) & (F.substring(value, slot, 1) == F.substring(value, slot + 1, 1))
+    way, slot = F.col("_way"), F.col("slot")
     return (
-        rows.withColumn("_way", F.explode(F.sequence(F.lit(0), 2 * F.length(value))))
-        .withColumns({"slot": F.shiftright(way, 1), "in_gap": way % 2 == 0})
-        .withColumns(
-            {
-                "rest": F.when(in_gap, value).otherwise(without_character),
-                "repeats": ~in_gap & equals_previous,
-            }
-        )
+        rows.withColumn("_way", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+        .withColumn("slot", F.shiftright(way, 1))
+        .withColumn("rest", F.when(way % 2 == 0, F.col(text)).otherwise(_without(text, slot)))
         .drop("_way")
     )
 
 
+def _without(text: str, slot: Column) -> Column:
+    """The text without the character at a position from 0; the whole text for ``_NO_SLOT``."""
+    return F.concat(F.left(text, slot), F.substr(text, slot + 2))
+
+
 def nearest_within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """For each distinct ``text``, the nearest of the distinct values of ``entry``, both of any size.
 
     Returns ``text``, ``distance`` (0 or 1), the number of ``candidates`` at that distance and the
-    least of them as ``entry``. Texts without a candidate are left out. Entries are counted per key
-    before the join, so no pairs are listed.
+    least of them as ``entry``. Texts without a candidate are left out. The join yields true matches
+    only, and no more of them per key than the alphabet has letters.
     """
-    wanted = texts.select(F.explode(half_keys("text")).alias("half")).distinct()
-    halves = entries.withColumn("half", F.explode(half_keys("entry")))
-    plausible = lookup(halves, wanted, ["half"], "left_semi").select("entry").distinct()
-
-    in_gap, repeats = F.col("in_gap"), F.col("repeats")
-    entry = F.col("entry")
-    per_key = (
-        wildcard_keys(plausible, "entry")
-        .groupBy("slot", "rest")
-        .agg(
-            F.count_if(~in_gap).alias("filling"),
-            F.count_if(~in_gap & ~repeats).alias("filling_once"),
-            F.bool_or(in_gap).alias("rest_is_entry"),
-            F.min(entry).alias("entry"),
-        )
-    )
-    # Deleting any of a run of equal characters gives the same text; only the first is counted.
-    shorter = (F.col("rest_is_entry") & ~repeats).cast("int")
-    at_one_edit = F.when(in_gap, F.col("filling_once")).otherwise(F.col("filling") + shorter)
-    matches = (
-        wildcard_keys(texts, "text")
-        .join(per_key, ["slot", "rest"])
-        .groupBy("text")
-        .agg(
-            F.bool_or(in_gap & F.col("rest_is_entry")).alias("is_entry"),
-            F.sum(at_one_edit).alias("at_one_edit"),
-            F.min(entry).alias("entry"),
-        )
+    slot, rest, no_slot = F.col("slot"), F.col("rest"), F.lit(_NO_SLOT)
+    # Entries are the larger side. They are indexed whole, in place of once for each of their gaps.
+    index = entries.withColumn("slot", F.explode(F.sequence(no_slot, F.length("entry") - 1)))
+    index = index.select("entry", F.xxhash64(slot, _without("entry", slot)).alias("key"))
+    as_whole_entry = F.when((rest != F.col("text")) | (slot == 0), F.xxhash64(no_slot, rest))
+    probes = wildcard_keys(texts, "text").select(
+        "text", F.explode(F.array(F.xxhash64(slot, rest), as_whole_entry)).alias("key")
     )
-    is_entry = F.col("is_entry")
-    return matches.select(
-        "text",
-        F.when(is_entry, 0).otherwise(1).alias("distance"),
-        F.when(is_entry, 1).otherwise(F.col("at_one_edit")).alias("candidates"),
-        F.when(is_entry, F.col("text")).otherwise(entry).alias("entry"),
+    per_distance = (
+        probes.join(index, "key")
+        .groupBy("text", F.levenshtein("text", "entry").alias("distance"))
+        .agg(F.count_distinct("entry").alias("candidates"), F.min("entry").alias("entry"))
+        .where(F.col("distance") <= 1)
     )
+    nearest = F.min(F.struct("distance", "candidates", "entry")).alias("nearest")
+    return per_distance.groupBy("text").agg(nearest).select("text", "nearest.*")
 
 
 def dictionary_matches(texts: DataFrame, dictionary: DataFrame, max_edits: int) -> DataFrame:

@@ -49,36 +49,37 @@ def read_free_dates(rows: DataFrame, text: Column, not_after: Column) -> DataFra
     A text needs a day, a month and a year; missing parts are not made up. Day first is preferred.
     A two-digit year is the latest such year that is not after the year of ``not_after``.
     """
-    bare = F.regexp_replace(squeezed_form(text), _NOISE, "")
+    written, parts = F.col("_written"), F.col("_parts")
+    spaced_out = written
     for form in _COMPACT_FORMS:
-        bare = F.regexp_replace(bare, form, "$1 $2 $3")
-    parts = F.col("_parts")
-
-    candidates = {}
-    for reading, (year, month, day) in _READINGS.items():
-        numbers = _year(parts[year], not_after), _month(parts[month]), _digits(parts[day], "{1,2}")
-        iso_text = F.concat(numbers[0], F.lit("-"), numbers[1], F.lit("-"), numbers[2])
-        candidates[f"_{reading}"] = F.when(F.size(parts) == 3, iso_text.try_cast("date"))
+        spaced_out = F.regexp_replace(spaced_out, form, "$1 $2 $3")
+    bare = (
+        F.when(written.rlike("[a-z:]"), F.regexp_replace(written, _NOISE, ""))
+        .when(written.rlike(r"\A\d+\z"), spaced_out)
+        .otherwise(written)
+    )
+    dates = {
+        f"_{reading}": F.when(F.size(parts) == 3, _date(*[parts[index] for index in order], not_after))
+        for reading, order in _READINGS.items()
+    }
     chosen = F.coalesce(*[F.when(F.isnotnull(f"_{reading}"), reading) for reading in _READINGS])
     return (
-        rows.withColumn("_parts", F.regexp_extract_all(bare, F.lit(r"\p{N}+|\p{L}+"), 0))
-        .withColumns(candidates)
-        .select(*rows.columns, F.coalesce(*candidates).alias("date"), chosen.alias("reading"))
+        rows.withColumn("_written", squeezed_form(text))
+        .withColumn("_parts", F.regexp_extract_all(bare, F.lit(r"\p{N}+|\p{L}+"), 0))
+        .withColumns(dates)
+        .select(*rows.columns, F.coalesce(*dates).alias("date"), chosen.alias("reading"))
     )
 
 
-def _digits(part: Column, count: str) -> Column:
-    return F.when(part.rlike(rf"\A(?!0000)[0-9]{count}\z"), part)
-
-
-def _year(part: Column, not_after: Column) -> Column:
+def _date(year: Column, month: Column, day: Column, not_after: Column) -> Column:
     last_year = F.year(not_after)
-    completed = last_year - F.pmod(last_year - _digits(part, "{2}").cast("int"), F.lit(100))
-    return F.coalesce(_digits(part, "{4}"), completed.cast("string"))
+    short_year = last_year - F.pmod(last_year - year.try_cast("int"), F.lit(100))
+    full_year = F.when(year.rlike(r"\A(?!0000)\d{4}\z"), year)
+    full_year = full_year.when(year.rlike(r"\A\d\d\z"), short_year.cast("string"))
 
+    month_number = F.when(month.rlike(r"\A(0?[1-9]|1[0-2])\z"), month)
+    for number, names in enumerate(MONTH_NAMES, start=1):
+        month_number = month_number.when(month.rlike(rf"\A({'|'.join(names.split())})\z"), str(number))
 
-def _month(part: Column) -> Column:
-    number = _digits(part, "{1,2}")
-    for month, names in enumerate(MONTH_NAMES, start=1):
-        number = number.when(part.isin(names.split()), str(month))
-    return number
+    iso_text = F.concat(full_year, F.lit("-"), month_number, F.lit("-"), day)
+    return F.when((F.length(day) <= 2) & day.rlike(r"\A\d+\z"), iso_text.try_cast("date"))

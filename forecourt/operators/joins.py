@@ -50,22 +50,27 @@ def lookup(
 def fan_out(
     rows: DataFrame, table: DataFrame, key: str, *, skew_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join rows to a table with any number of rows per id; either side may have hot keys."""
+    """Left-join rows to all different rows that a table has for their id, counted as ``copies``.
+
+    Either side may have hot keys. Equal rows of the table are merged first, so that they multiply a
+    count and not the rows.
+    """
     table = table.dropna(subset=key)
-    if fits_broadcast(table):
-        return rows.join(table, key, "left")
+    partners = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    if fits_broadcast(partners):
+        return rows.join(partners, key, "left")
 
     hot_rows = HotKeys.find(rows if skew_from is None else skew_from, [key])
     hot_table = HotKeys.find(table, [key])
     rows = rows.withColumn("_row_slice", hot_rows.own_slice())
     rows = rows.withColumn("_table_slice", hot_table.every_slice())
-    table = table.withColumns({"_table_slice": hot_table.own_slice(), "_matched": F.lit(True)})
-    table = table.withColumn("_row_slice", hot_rows.every_slice())
+    partners = partners.withColumn("_table_slice", hot_table.own_slice())
+    partners = partners.withColumn("_row_slice", hot_rows.every_slice())
     # A key that is hot in the table has partners, although some of its slices may hold none.
     return (
-        rows.join(table, [key, "_row_slice", "_table_slice"], "left")
-        .where(F.col("_matched").isNotNull() | ~hot_table.is_hot())
-        .drop("_row_slice", "_table_slice", "_matched")
+        rows.join(partners, [key, "_row_slice", "_table_slice"], "left")
+        .where(F.isnotnull("copies") | ~hot_table.is_hot())
+        .drop("_row_slice", "_table_slice")
     )
 
 

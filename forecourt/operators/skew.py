@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _SLICE_STEP = 4
 # The most items that Spark's frequent-items sketch can track.
 _MAX_TRACKED_ITEMS = 1_000_000
 
+# Several joins of one plan often ask about the same key of the same DataFrame.
+_found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -67,13 +71,19 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Find the keys with over half an even partition's rows: at most two per partition."""
-        keys = rows.select(*columns)
+        known = _found.setdefault(rows, {})
+        if tuple(columns) not in known:
+            known[tuple(columns)] = cls._search(rows, columns)
+        return known[tuple(columns)]
+
+    @classmethod
+    def _search(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         # The cast gives equal keys equal hashes even if the other side of a join has another type.
-        key_hash = F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in keys.schema])
+        key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in columns])
         by_slices = defaultdict(list)
         if not fits_broadcast(rows):
             share = min(0.5 / _shuffle_partitions(rows.sparkSession), 0.1)
-            for hot in frequent_values(keys, key_hash, share).collect():
+            for hot in frequent_values(rows, key_hash, share).collect():
                 slices = _SLICE_STEP
                 while hot.share / slices > share / 2:
                     slices *= _SLICE_STEP

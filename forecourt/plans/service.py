@@ -75,7 +75,7 @@ def _activity(
     counts: DataFrame, customers: DataFrame, addresses: DataFrame, tickets: DataFrame
 ) -> DataFrame:
     """Tickets and equal addresses are counted before they meet, so joins multiply counts, not rows."""
-    homes = addresses.groupBy("customer_id", *ADDRESS_PARTS).agg(F.count("*").alias("copies"))
+    homes = addresses.select("customer_id", *ADDRESS_PARTS)
     named = lookup(counts, customer_names(customers), ["customer_id"], skew_from=tickets)
     combinations = F.col("count_service") * F.coalesce("copies", F.lit(1))
     totals = (

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.conditions import flag
-from forecourt.plans.address_files import describe_headers, feed_date, has_address_file_name
+from forecourt.operators.joins import lookup
+from forecourt.operators.rows import stack
+from forecourt.plans.address_files import (
+    describe_headers,
+    feed_date,
+    first_per_id,
+    has_address_file_name,
+    parse_records,
+)
+from forecourt.schemas import ADDRESS_FILE
+from forecourt.sources.scratch import materialize
 
 
 def header_check(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -52,6 +62,30 @@ def feed_calendar(files: DataFrame, records: DataFrame, landed: DataFrame) -> Da
     )
 
 
+def reload_preview(files: DataFrame, records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per complete address file, how many ids a reload would add, change, withdraw and leave."""
+    complete = describe_headers(files).where(has_address_file_name("file_name")).where("missing_columns = ''")
+    parsed = parse_records(records.withColumnRenamed("record_id", "position"), complete)
+    delivered = first_per_id(materialize(parsed))
+    names = complete.select(F.col("file_name").alias("source_file"))
+    stored = lookup(landed, names, ["source_file"], "left_semi").withColumn("is_stored", F.lit(True))
+
+    content = F.struct(*ADDRESS_FILE.columns)
+    effect = (
+        F.when(F.count("is_stored") == 0, "added")
+        .when(F.count("is_stored") == F.count("*"), "withdrawn")
+        .when(F.min(content) != F.max(content), "changed")
+        .otherwise("unchanged")
+    )
+    per_id = stack([delivered, stored]).groupBy("source_file", "id").agg(effect.alias("effect"))
+    return per_id.groupBy("source_file").agg(
+        *[
+            F.count_if(F.col("effect") == name).alias(f"ids_{name}")
+            for name in ("added", "changed", "withdrawn", "unchanged")
+        ]
+    )
+
+
 def _described(files: DataFrame, records: DataFrame) -> DataFrame:
     counts = records.where(F.col("record_text") != "").groupBy("file_name").count()
     described = describe_headers(files).join(counts, "file_name", "left")

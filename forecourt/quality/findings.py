@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import trimmed, upper_form
+from forecourt.functions.text import non_empty, squeezed_form, trimmed, upper_form
 from forecourt.operators.duplicates import repeated_keys
 from forecourt.operators.joins import as_of, lookup
 from forecourt.operators.ordering import lower_median
 from forecourt.operators.skew import measured
-from forecourt.rules import DUPLICATE_KEY, FILLER_BIRTH_DATE, LENIENT, CleaningRules
+from forecourt.plans.cleaning import unreadable_prices
+from forecourt.rules import DUPLICATE_KEY, FILLER_BIRTH_DATE, LENIENT, STRICT, CleaningRules
 
 # A price this many times above or below its model's yearly median is taken for a typing error.
 OUTLIER_FACTOR = 5
@@ -30,9 +31,18 @@ def orphan_tickets(tickets: DataFrame, sales: DataFrame, rules: CleaningRules =
     return lookup(listed, sold, ["vin"], "left_anti", nulls_match=not rules.joins_sales)
 
 
-def unreadable_prices(sales: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The raw sales whose price is there but is no number under the rules."""
-    return sales.where(F.isnotnull("price") & rules.price().isNull())
+def overlooked_companies(customers: DataFrame) -> DataFrame:
+    """Customers whom the marts take for individuals although their name has a ``legal_form``.
+
+    The form may lead or trail the name, and may be padded or written with dots: ``Maju, P.T.``
+    """
+    forms = "|".join(LENIENT.company_prefixes).lower()
+    words = F.regexp_replace(squeezed_form("name"), r"(?<=\b\p{L})\.(?=\p{L}\b)", "")
+    leading = F.regexp_extract(words, rf"\A({forms})[ .,]+[^ .,]", 1)
+    trailing = F.regexp_extract(words, rf"[^ ,][ ,]+({forms})\.?\z", 1)
+    legal_form = F.upper(F.coalesce(non_empty(leading), non_empty(trailing)))
+    individuals = customers.where(STRICT.customer_type() == "INDIVIDUAL")
+    return individuals.select("id", "name", legal_form.alias("legal_form")).dropna(subset="legal_form")
 
 
 def rejected_values(

@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.quality import duplicates, feed, findings, folding, integrity, profiling, reconciliation
-from forecourt.quality.rule_differences import rule_differences
+from forecourt.quality import (
+    duplicates,
+    feed,
+    findings,
+    folding,
+    integrity,
+    profiling,
+    reconciliation,
+    timeliness,
+)
+from forecourt.quality.rule_differences import customer_types, rule_differences
 from forecourt.schemas import RAW_LAYER
 from forecourt.sources.warehouse import Warehouse, read_tables
 
@@ -26,6 +35,12 @@ def address_feed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_calendar(*read_tables(spark, data_dir, *names))
 
 
+def address_reload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading each delivered file would do to its stored rows."""
+    names = ("address_files", "address_file_records", "customer_addresses_raw")
+    return feed.reload_preview(*read_tables(spark, data_dir, *names))
+
+
 def duplicate_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale that is flagged as a suspected duplicate."""
     return findings.duplicate_sales(*read_tables(spark, data_dir, "sales_raw"))
@@ -76,6 +91,21 @@ def cleaning_rule_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_differences(*_raw_layer(spark, data_dir).values())
 
 
+def customer_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many companies and individuals the strict and the lenient rules see."""
+    return customer_types(*read_tables(spark, data_dir, "customers_raw"))
+
+
+def overlooked_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that the marts count as individuals because of how their name is written."""
+    return findings.overlooked_companies(*read_tables(spark, data_dir, "customers_raw"))
+
+
+def entry_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the event sales and tickets are entered."""
+    return timeliness.entry_delays(*read_tables(spark, data_dir, "sales_raw", "after_sales_raw"))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys in the raw tables."""
     return integrity.key_violations(_raw_layer(spark, data_dir))
@@ -105,6 +135,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_revenue(*read_tables(spark, data_dir, "sales_raw"))
 
 
+def recoverable_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of real sales that the mart loses by dropping all suspected duplicates."""
+    return reconciliation.recoverable_revenue(*read_tables(spark, data_dir, "sales_raw"))
+
+
 def service_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose service count the after-sales mart overstates."""
     names = ("after_sales_raw", "sales_raw", "customer_addresses_raw")

@@ -9,6 +9,7 @@ from forecourt.functions.dates import month_label, month_start, year_label
 from forecourt.functions.numbers import sum_or_zero
 from forecourt.operators.joins import lookup
 from forecourt.plans.cleaning import sales_per_vehicle
+from forecourt.plans.sales import surviving_entries
 from forecourt.plans.service import yearly_counts
 from forecourt.rules import DUPLICATE_KEY, STRICT, service_priority
 
@@ -38,6 +39,25 @@ def reconcile_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_revenue(sales: DataFrame) -> DataFrame:
+    """What each month would gain if one entry per vehicle counted, where now no duplicate does."""
+    groups = (
+        surviving_entries(sales.dropna(subset=["model", "invoice_date"]))
+        .groupBy(*DUPLICATE_KEY)
+        .agg(F.sum("entries").alias("entries"), F.count("*").alias("units"), F.sum("price").alias("total"))
+    )
+    withheld = F.col("entries") > 1
+    return (
+        groups.groupBy(month_start("invoice_date").alias("periode"))
+        .agg(
+            sum_or_zero(F.when(~withheld, F.col("total"))).alias("mart_total"),
+            sum_or_zero(F.when(withheld, F.col("units"))).alias("recoverable_units"),
+            sum_or_zero(F.when(withheld, F.col("total"))).alias("recoverable_total"),
+        )
+        .withColumn("periode", month_label("periode"))
+    )
+
+
 def inflated_counts(tickets: DataFrame, sales: DataFrame, addresses: DataFrame) -> DataFrame:
     """Vehicle years whose count the mart multiplies, by repeated sales or by several addresses."""
     visits = tickets.dropna(subset=["service_ticket", "vin", "service_date"])

@@ -35,6 +35,17 @@ def rule_differences(
     )
 
 
+def customer_types(customers: DataFrame) -> DataFrame:
+    """The number of customers of each type under each set of rules, the most frequent type first."""
+    types = customers.select(STRICT.customer_type().alias("strict"), LENIENT.customer_type().alias("lenient"))
+    return (
+        types.unpivot([], None, "rule_set", "customer_type")
+        .groupBy("rule_set", "customer_type")
+        .agg(F.count("*").alias("customers"))
+        .orderBy("rule_set", F.desc("customers"))
+    )
+
+
 def _differences(
     rows: DataFrame, table: str, key: str, values: Mapping[str, Callable[[CleaningRules], Column]]
 ) -> DataFrame:

@@ -13,14 +13,16 @@ from forecourt.plans.spec_sql import (
     STRICT_PRICE,
     STRICT_TYPE,
     greatest_row,
+    integer,
     priority,
+    tidy,
     total,
     trim,
 )
-from forecourt.schemas import RAW_LAYER, TEXT
+from forecourt.schemas import ADDRESS_FILE, RAW_LAYER, TEXT
 
 
-def csv_fields(text: str) -> str:
+def _csv_fields(text: str) -> str:
     """The unquoted fields of a record that follows the quoting rules."""
     fields = f"""regexp_extract_all({text} || ',', '("(?:[^"]|"")*"|[^,]*),', 1)"""
     return f"""[if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN {fields}]"""
@@ -28,10 +30,10 @@ def csv_fields(text: str) -> str:
 
 _REQUIRED = "['id', 'customer_id', 'address', 'city', 'province', 'created_at']"
 
-FILE_HEADERS = f"""
+_FILE_HEADERS = f"""
     SELECT *, [name FOR name IN {_REQUIRED} IF NOT list_contains(header, name)] AS missing
     FROM (
-        SELECT file_name, arrived_at, if(line <> '', {csv_fields("line")}, []) AS header,
+        SELECT file_name, arrived_at, if(line <> '', {_csv_fields("line")}, []) AS header,
                (SELECT count(*) FROM address_file_records r
                 WHERE r.file_name = f.file_name AND record_text <> '') AS record_count
         FROM (SELECT *, ltrim(header_line, chr(65279)) AS line FROM address_files) f
@@ -45,13 +47,13 @@ HEADER_FINDINGS = f"""
            (missing = [] AND places <> list_sort(places))::INT AS is_reordered, record_count
     FROM (
         SELECT *, [list_position(header, name) FOR name IN {_REQUIRED}] AS places
-        FROM ({FILE_HEADERS})
+        FROM ({_FILE_HEADERS})
     )"""
 
 FEED_DAYS = rf"""
     WITH daily AS (
         SELECT *, try_strptime(file_name, 'customer_address_%Y%m%d.csv')::DATE AS feed_date
-        FROM ({FILE_HEADERS})
+        FROM ({_FILE_HEADERS})
         WHERE regexp_full_match(file_name, 'customer_address_[0-9]{{8}}\.csv')
     ), calendar AS (
         SELECT unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE
@@ -70,6 +72,70 @@ FEED_DAYS = rf"""
            coalesce(record_count, 0) AS record_count, stored_rows
     FROM days LEFT JOIN daily USING (feed_date)"""
 
+_NULL_MARKERS = [
+    *"NA N/A n/a #N/A #NA <NA> NULL null None NaN nan -NaN -nan".split(),
+    *"1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(),
+    "#N/A N/A",
+    "",
+]
+_TEXTS = ", ".join(f"fields[list_position(header, '{name}')] AS {name}_text" for name in ADDRESS_FILE.columns)
+_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{3})?"
+
+# The archived records of complete files: all as ``records``, the first per id as ``firsts``.
+WITH_PARSED_RECORDS = f"""
+    WITH address_headers AS (
+        SELECT * FROM ({_FILE_HEADERS}) WHERE file_name GLOB 'customer_address_*.csv'
+    ), complete AS (
+        SELECT file_name AS source_file, header,
+               NOT EXISTS (FROM address_headers WHERE missing <> [] AND file_name < h.file_name)
+                   AS before_stop
+        FROM address_headers h WHERE missing = []
+    ), split AS (
+        SELECT complete.*, record_id, record_text,
+               [if(list_contains({_NULL_MARKERS}, v), NULL, v) FOR v IN {_csv_fields("record_text")}]
+                   AS fields
+        FROM complete JOIN address_file_records ON file_name = source_file WHERE record_text <> ''
+    ), typed AS (
+        SELECT *, {integer("id_text")} AS id, {integer("customer_id_text")} AS customer_id,
+               {trim("address_text")}[:255] AS address, ({tidy("city_text")})[:100] AS city,
+               ({tidy("province_text")})[:100] AS province,
+               CASE WHEN regexp_full_match(created_at_text, '{_TIME}')
+                         AND created_at_text NOT LIKE '0000%'
+                    THEN try_cast(created_at_text AS TIMESTAMP) END AS created_at
+        FROM (SELECT *, {_TEXTS} FROM split)
+    ), records AS (
+        SELECT *, CASE
+                WHEN len(fields) > len(header) THEN 'too_many_fields'
+                WHEN id_text IS NOT NULL AND id IS NULL THEN 'bad_id'
+                WHEN customer_id_text IS NOT NULL AND customer_id IS NULL THEN 'bad_customer_id'
+                WHEN created_at_text IS NOT NULL AND created_at IS NULL THEN 'bad_created_at'
+            END AS reason
+        FROM typed
+    ), firsts AS (
+        SELECT * FROM records WHERE reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY source_file, id ORDER BY record_id) = 1
+    )"""
+
+RELOAD_EFFECTS = f"""{WITH_PARSED_RECORDS}, effects AS (
+        SELECT coalesce(f.source_file, a.source_file) AS source_file, coalesce(f.id, a.id) AS id,
+               CASE WHEN count(a.source_file) = 0 THEN 'added'
+                    WHEN count(f.source_file) = 0 THEN 'withdrawn'
+                    WHEN bool_or((f.customer_id, f.address, f.city, f.province, f.created_at)
+                                 IS DISTINCT FROM
+                                 (a.customer_id, a.address, a.city, a.province, a.created_at))
+                        THEN 'changed'
+                    ELSE 'unchanged' END AS effect
+        FROM firsts f
+        FULL JOIN (FROM customer_addresses_raw SEMI JOIN complete USING (source_file)) a
+            ON a.source_file = f.source_file AND a.id IS NOT DISTINCT FROM f.id
+        GROUP BY 1, 2
+    )
+    SELECT source_file, count(*) FILTER (WHERE effect = 'added') AS ids_added,
+           count(*) FILTER (WHERE effect = 'changed') AS ids_changed,
+           count(*) FILTER (WHERE effect = 'withdrawn') AS ids_withdrawn,
+           count(*) FILTER (WHERE effect = 'unchanged') AS ids_unchanged
+    FROM effects GROUP BY source_file"""
+
 SUSPECTED_DUPLICATES = f"""
     SELECT vin, customer_id, model, invoice_date, {LENIENT_PRICE} AS price
     FROM sales_raw QUALIFY {IS_DUPLICATE} = 1"""
@@ -267,3 +333,33 @@ INFLATED_COUNTS = f"""
         FROM after_sales_raw t
         WHERE service_ticket IS NOT NULL AND vin IS NOT NULL AND service_date IS NOT NULL
     ) GROUP BY ALL HAVING mart_count > ticket_rows"""
+
+RECOVERABLE_REVENUE = f"""
+    WITH survivors AS (
+        SELECT * FROM (
+            SELECT * REPLACE ({STRICT_PRICE} AS price), {IS_DUPLICATE} AS is_duplicate FROM sales_raw
+        ) {greatest_row("vin, customer_id, model, invoice_date", "created_at", "price")}
+    )
+    SELECT {INVOICE_MONTH} AS periode, {total("price", "is_duplicate = 0")} AS mart_total,
+           {total("is_duplicate")} AS recoverable_units,
+           {total("price", "is_duplicate = 1")} AS recoverable_total
+    FROM survivors WHERE model IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1"""
+
+CUSTOMER_TYPES = f"""
+    SELECT 'strict' AS rule_set, {STRICT_TYPE} AS customer_type, count(*) AS customers
+    FROM customers_raw GROUP BY 2
+    UNION ALL SELECT 'lenient', {LENIENT_TYPE}, count(*) FROM customers_raw GROUP BY 2"""
+
+ENTRY_DELAYS = """
+    WITH entered(table_name, created_at, days) AS (
+        SELECT 'sales_raw', created_at, created_at::DATE - invoice_date FROM sales_raw
+        UNION ALL
+        SELECT 'after_sales_raw', created_at, created_at::DATE - service_date FROM after_sales_raw
+    )
+    SELECT table_name, year(created_at)::INT AS entry_year,
+           CASE WHEN days < 0 THEN 'in_advance' WHEN days = 0 THEN 'same_day'
+                WHEN days <= 7 THEN 'within_week' WHEN days <= 31 THEN 'within_month'
+                WHEN days <= 366 THEN 'within_year' ELSE 'later' END AS delay,
+           count(*) AS row_count, max(days)::INT AS longest_days,
+           count(*) / sum(count(*)) OVER (PARTITION BY table_name, entry_year) AS share
+    FROM entered WHERE days IS NOT NULL GROUP BY 1, 2, 3"""
