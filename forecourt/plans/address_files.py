@@ -52,7 +52,7 @@ def describe_headers(files: DataFrame) -> DataFrame:
     Adds ``field_count``, the required columns' ``positions`` (from 1, or 0 if absent),
     ``missing_columns`` as a comma-separated text, ``extra_columns`` and ``is_reordered``.
     """
-    line = F.regexp_replace("header_line", r"\A﻿|\r\z", "")
+    line = F.regexp_replace("header_line", r"\A\ufeff|\r\z", "")
     names = F.when(line != "", F.transform(split_fields(line), unquote)).otherwise(F.array())
     required = F.lit(ADDRESS_FILE.columns)
     header, positions = F.col("header"), F.col("positions")

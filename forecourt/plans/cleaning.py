@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.conditions import flag
 from forecourt.operators.duplicates import flag_duplicates
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import fan_out, lookup
 from forecourt.operators.rows import repeat_rows
 from forecourt.rules import DUPLICATE_KEY, STRICT, CleaningRules
 from forecourt.schemas import ADDRESS_FILE, TICKETS_RAW
@@ -51,20 +51,14 @@ def sales_per_vehicle(sales: DataFrame) -> DataFrame:
     return sales.groupBy("vin").agg(F.count("*").alias("sale_rows"))
 
 
-def flag_orphans(tickets: DataFrame, sales: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Each ticket once, with ``is_orphan_vin`` and its vehicle's ``sale_rows``, null if none."""
-    matched = lookup(tickets, sales_per_vehicle(sales), ["vin"], nulls_match=not rules.joins_sales)
-    return matched.withColumn("is_orphan_vin", flag(F.isnull("sale_rows")))
-
-
 def clean_tickets(tickets: DataFrame, sales: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Service tickets with a flag on those whose vehicle was never sold here."""
-    flagged = flag_orphans(tickets, sales, rules)
     if not rules.joins_sales:
-        return flagged.select(*TICKETS_RAW.columns, "is_orphan_vin")
+        matched = lookup(tickets, sales_per_vehicle(sales), ["vin"], nulls_match=True)
+        return matched.select(*TICKETS_RAW.columns, flag(F.isnull("sale_rows")).alias("is_orphan_vin"))
+    per_sale = repeat_rows(fan_out(tickets, sales.select("vin"), "vin"), F.coalesce("copies", F.lit(1)))
     *details, created_at = TICKETS_RAW.columns
-    per_sale = repeat_rows(flagged, F.coalesce("sale_rows", F.lit(1)))
-    return per_sale.select(*details, "is_orphan_vin", created_at)
+    return per_sale.select(*details, flag(F.isnull("copies")).alias("is_orphan_vin"), created_at)
 
 
 def clean_addresses(addresses: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:

@@ -46,12 +46,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         "number int, table_name string, column_name string, is_text boolean",
     )
     counts = [name for name in figures.columns if name.endswith("_count")]
-    return (
-        catalog.join(figures, "number", "left")
-        .fillna(0, counts)
-        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in ("blank_count", "padded_count")})
-        .drop("number", "is_text")
-    )
+    text_only = {name: F.when(F.col("is_text"), F.col(name)) for name in ("blank_count", "padded_count")}
+    profile = catalog.join(figures, "number", "left").fillna(0, counts).withColumns(text_only)
+    return profile.drop("number", "is_text")
 
 
 def _cells(rows: DataFrame, numbers: Sequence[int]) -> DataFrame:

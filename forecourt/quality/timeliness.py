@@ -15,12 +15,17 @@ DELAYS = {"same_day": 0, "within_week": 1, "within_month": 8, "within_year": 32,
 def entry_delays(sales: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per table and year of entry, the rows and their share by the delay since invoice or service."""
     events = stack(
-        rows.select(F.lit(name).alias("table_name"), F.col(day).alias("day"), "created_at")
-        for name, rows, day in (("sales_raw", sales, "invoice_date"), ("after_sales_raw", tickets, "service_date"))
-    ).dropna()
+        [
+            sales.withColumns({"table_name": F.lit("sales_raw"), "day": F.col("invoice_date")}),
+            tickets.withColumns({"table_name": F.lit("after_sales_raw"), "day": F.col("service_date")}),
+        ]
+    )
     days = F.datediff("created_at", "day")
-    counts = events.groupBy(
-        "table_name", F.year("created_at").alias("entry_year"), band(days, DELAYS, "in_advance").alias("delay")
-    ).agg(F.count("*").alias("row_count"), F.max(days).alias("longest_days"))
+    delay = band(days, DELAYS, below="in_advance")
+    counts = (
+        events.dropna(subset=["day", "created_at"])
+        .groupBy("table_name", F.year("created_at").alias("entry_year"), delay.alias("delay"))
+        .agg(F.count("*").alias("row_count"), F.max(days).alias("longest_days"))
+    )
     all_rows = F.sum("row_count").over(Window.partitionBy("table_name", "entry_year"))
     return counts.withColumn("share", F.col("row_count") / all_rows)

@@ -48,8 +48,8 @@ def start_stream(
 class LiveTable:
     """A table with one row per key, kept as a log of each batch's changed rows.
 
-    A batch therefore costs as much as it changes, however large the table is. If the rows have a
-    column ``is_deleted``, it removes their key.
+    A batch writes only what it changes, and the table is rewritten only when the log grows long.
+    If the rows have a column ``is_deleted``, it removes their key.
     """
 
     name: str

@@ -11,7 +11,6 @@ from datetime import date, datetime
 
 from tests.support import HEADER, Rows
 
-HOT_CUSTOMER = 1
 CUSTOMER_IDS = [*range(1, 41), -5, 0, 2**62]
 NAMES = [
     "Ana Lim", "ana  lim", "Ana Lin", "Anna Lin", "Anna Linn", " ANA\tLIM ", "Ána Lim", "Budi", "Budy",
@@ -28,7 +27,7 @@ VINS = [
     "vin001", " VIN002", "VÍN003", "VIN0001", "VIN01", "IVN004", "", " ", "-", "V" * 20, "V" * 21,
 ]
 UNSOLD_VINS = ["VIN0O5", "vin006 ", "VIN1", "VIN0000", "VIN00", "VIŃ007", "UNKNOWN", "\t", "X"]
-MODELS = ["ALTO", "ALTO", "BORA", "BORA", "alto", "ALTO ", "ÁLTO", "ÁLTO", "", "M" * 50, "M" * 51]
+MODELS = ["ALTO", "ALTO", "BORA", "BORA", "alto", "ALTO ", "ÁLTO", "A\u0301LTO", "", "M" * 50, "M" * 51]
 PRICES = [
     "99.999.999", "100.000.000", "249.999.999", "250.000.000", "399.999.999", "400.000.000",
     " 300.000.000 ", "\t300.000.000", ". 7", "300,000,000", "1.000,50", "+5", "-150.000.000", "0", "007",
@@ -47,7 +46,7 @@ TIMES = [
 STREETS = ["Jl. Satu 1", "jl.  satu 1 ", "Jl. Dua, RT 2", "Jl. Tiga\nLt. 2", "-", "12", "", " ", "S" * 520]
 CITIES = [
     "Jakarta Pusat", "JAKARTA PUSAT", " jakarta pusat", "Jakarta Pust", "bau-BAU", "Bau Bau", "Baubau",
-    "ma'rang\xa0", "BÉLA", "bela", "Bola", "Bx", "3rd town", "", "　",
+    "ma'rang\xa0", "BÉLA", "bela", "Bola", "Bx", "3rd town", "", "\u3000",
 ]
 PROVINCES = ["DKI JAKARTA", "Dki Jakarta", "jawa barat", "jawa barat ", "D.I. UTARA", "", "Nowhere"]
 PLACES = [
@@ -58,7 +57,7 @@ PLACES = [
 
 HEADERS = {
     "customer_address_20260101.csv": HEADER,
-    "customer_address_20260102.csv": "﻿created_at,province,city,address,customer_id,id",
+    "customer_address_20260102.csv": "\ufeffcreated_at,province,city,address,customer_id,id",
     "customer_address_20260103.csv": '"id","a, ""b""","customer_id",address,city,province,created_at,id',
     "customer_address_20260104.CSV": HEADER,
     "customer_address_20260105.csv": "id,customer_id,address, city,Province,created_at",
@@ -79,7 +78,7 @@ FIELDS = {
         "None", " NA", '"' + "long, " * 600 + '"', "🏠" * 300, "#1",
     ],
     "city": ["JAKARTA PUSAT", "\tbau-BAU ", '"ma\'rang"', "nan", "", "c" * 120],
-    "province": ["dki jakarta", "D.I. UTARA　", "n/a", "  "],
+    "province": ["dki jakarta", "D.I. UTARA\u3000", "n/a", "  "],
     "created_at": [
         *["2026-01-01 08:00:00", "2026-01-01 08:00:00.120", '"2022-01-01 00:00:00"'] * 4,
         "", "null", "2026-02-30 08:00:00", "2026-01-01", "2026-01-01 24:00:00", "2026-01-01 08:00:00.1",
@@ -119,8 +118,8 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
             service_type=["PM", "pm ", "GR", "\tBP", "PM+GR", "", "t" * 11], created_at=TIMES,
         ),
         "customer_addresses_raw": rows(
-            150, id=list(range(20)), customer_id=with_hot_key(CUSTOMER_IDS[:30]), address=STREETS, city=CITIES,
-            province=PROVINCES, created_at=TIMES, ingested_at=TIMES,
+            150, id=list(range(20)), customer_id=with_hot_key(CUSTOMER_IDS[:30]), address=STREETS,
+            city=CITIES, province=PROVINCES, created_at=TIMES, ingested_at=TIMES,
             source_file=[*files, "customer_address_20260106.csv"],
         ),
         "address_files": [
@@ -138,6 +137,6 @@ def awkward_tables(seed: int = 0) -> dict[str, Rows]:
 
 
 def _record(dice: random.Random, header: str) -> str:
-    names = header.lstrip("﻿").replace('"a, ""b"""', "note").replace('"', "").split(",")
+    names = header.lstrip("\ufeff").replace('"a, ""b"""', "note").replace('"', "").split(",")
     fields = [dice.choice(FIELDS.get(name, ["x", '"y,\nz"'])) for name in names]
     return ",".join(dice.choice([fields] * 12 + [fields[:3], [*fields, ""], [*fields, "x"], []]))

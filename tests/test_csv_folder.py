@@ -7,17 +7,19 @@ import pytest
 from forecourt.sources.csv_folder import MAX_WHOLE_FILE_BYTES, peek_files, read_records
 from tests.support import settings
 
+# Per way of reading: the largest file that is read whole, and the size of a block.
+WAYS = {"whole": (MAX_WHOLE_FILE_BYTES, "1m"), "blocks": (0, "997"), "tiny_blocks": (0, "61")}
 
-@pytest.fixture(params=[("whole", MAX_WHOLE_FILE_BYTES, 2**20), ("blocks", 0, 997), ("tiny_blocks", 0, 61)],
-                ids=lambda param: param[0])
+
+@pytest.fixture(params=WAYS)
 def read(spark, drop, request):
     """Writes files and returns the records that are read from each, in order."""
-    _, whole_bytes, block_bytes = request.param
+    whole_bytes, block_size = WAYS[request.param]
+    splitting = {"spark.sql.files.maxPartitionBytes": block_size, "spark.sql.files.openCostInBytes": "0"}
 
     def run(contents):
         for name, content in contents.items():
             (drop / name).write_bytes(content.encode())
-        splitting = {"spark.sql.files.maxPartitionBytes": str(block_bytes), "spark.sql.files.openCostInBytes": "0"}
         with settings(spark, splitting):
             rows = read_records(spark, peek_files(spark, drop, contents), whole_bytes).collect()
         rows.sort(key=lambda row: row.position)
@@ -47,7 +49,7 @@ def test_random_records_survive_a_round_trip(read):
 def test_line_ends_and_damage(read):
     cases = {
         "no_final_line_end.csv": ('a\n1\n"2\n3"', ["1", '"2\n3"']),
-        "windows.csv": ('﻿"a",b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n', ['1,"x\r\ny"', "2,z"]),
+        "windows.csv": ('\ufeff"a",b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n', ['1,"x\r\ny"', "2,z"]),
         "never_closed.csv": ('a\n1\n2,"cut off\n3\n4\n', ["1", '2,"cut off', "3", "4"]),
         "blank_record.csv": ("a\n\n \n", [" "]),
         "empty.csv": ("", []),

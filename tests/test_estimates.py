@@ -23,7 +23,7 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             for period in (f"{day:%Y-%m}", f"{day:%Y}", "all"):
                 periods[period].append(row)
     estimates = queries.approx_serviced_vehicles(spark, data_dir)
-    assert bag(estimates, "periode", "ticket_rows") == bag((name, len(rows)) for name, rows in periods.items())
+    assert bag(estimates, "periode", "ticket_rows") == bag((key, len(v)) for key, v in periods.items())
     for estimate in estimates.collect():
         for figure, column in (("vehicles", "vin"), ("customers", "customer_id")):
             exact = len({row[column] for row in periods[estimate.periode]} - {None})

@@ -27,7 +27,7 @@ def test_a_day_is_typed_tidied_and_stamped(warehouse, drop):
         f',,"NA", ,{"s" * 300},NULL,2',
         "",
         "2026-03-01 08:00:00",
-        header='﻿created_at,note,"province",city,address,customer_id,id',
+        header='\ufeffcreated_at,note,"province",city,address,customer_id,id',
     )
     drop_file(drop, "20260303", record(9))
     landing.land_day(warehouse, drop, DAY, now=datetime(2026, 3, 2, 22, 0, 5, 999))

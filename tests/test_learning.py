@@ -71,7 +71,8 @@ def test_visits_are_forecast_better_than_by_last_year(spark, larger_sample_dir,
 
 def test_units_are_forecast_better_than_by_last_year(spark, larger_sample_dir, tampered_dir):
     months = queries.sales_forecast(spark, larger_sample_dir)
-    actual, forecast, previous = np.array(months.select("actual_units", "forecast_units", "last_year_units").collect()).T
+    units = np.array(months.select("actual_units", "forecast_units", "last_year_units").collect())
+    actual, forecast, previous = units.T
     assert abs(forecast - actual).sum() < 0.9 * abs(previous - actual).sum()
 
     again = queries.sales_forecast(spark, tampered_dir["other_sales"])
@@ -149,7 +150,9 @@ def test_every_earlier_model_gets_twelve_months(spark, awkward_dir):
     models = {model for model, month in units if month < str(LAST_YEAR)}
     forecast = queries.sales_forecast(spark, awkward_dir)
     assert bag(forecast.drop("forecast_units")) == bag(
-        (model, month, units[model, month], units[model, before]) for model in models for month, before in months
+        (model, month, units[model, month], units[model, before])
+        for model in models
+        for month, before in months
     )
     assert all(0 <= row.forecast_units < math.inf for row in forecast.collect())
 

@@ -141,7 +141,9 @@ def test_free_form_readings(spark):
         " 1900-01-01": (None, "filler"),
         " ": (None, "missing"),
         None: (None, "missing"),
-    } | dict.fromkeys(["30 Feb 2001", "0000-00-00", "May 1990", "1995-25-12", "unknown"], (None, "unreadable"))
+    }
+    unreadable = ["30 Feb 2001", "0000-00-00", "May 1990", "1995-25-12", "unknown"]
+    expected |= dict.fromkeys(unreadable, (None, "unreadable"))
     assert read_birth_dates(spark, expected) == expected
 
 
@@ -165,11 +167,12 @@ def test_price_repair(spark):
         "9e99": (None, "scientific"),
     } | dict.fromkeys(["TBD", "", "1,2,3", "1.000,000"], (None, None))
     sales = source_table(spark, "sales_raw", [{"price": price} for price in [*expected, "1.000", None]])
-    assert {row.price_text: (row.repaired_price, row.notation) for row in repair_prices(sales).collect()} == expected
+    repaired = repair_prices(sales).collect()
+    assert {row.price_text: (row.repaired_price, row.notation) for row in repaired} == expected
 
 
 def test_overlooked_companies(spark):
-    found = {"PT. Maju": "PT", "p.t.Maju": "PT", " CV\xa0Maju": "CV", "Maju, U.D.": "UD", "Yayasan X": "YAYASAN"}
+    found = {"PT. Maju": "PT", "p.t.Ma": "PT", " CV\xa0Maju": "CV", "Ma, U.D.": "UD", "Yayasan X": "YAYASAN"}
     others = ["PT Maju", "Ptolemy", "Daud", "PT", "A. Udin", "", None]
     customers = source_table(spark, "customers_raw", [{"id": 1, "name": name} for name in [*found, *others]])
     assert bag(overlooked_companies(customers), "name", "legal_form") == bag(found.items())

@@ -29,9 +29,9 @@ def skewed(spark, size, hot_key, value_name):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("count"), F.max(F.hash(*rows.columns))
-    ).collect()]
+    # The hash of all columns keeps the optimizer from dropping the join that is being measured.
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [size for _, size, _ in per_task.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -41,7 +41,8 @@ def largest_task_share(rows):
 def test_salted_lookup_equals_a_join(spark, how, nulls_match):
     rows = skewed(spark, 600, 5, "value")
     # The key has another type than that of the rows.
-    table = literal_table(spark, [(key, f"v{key}") for key in (None, 5, 5, 6, 7, 500)], "key int, found string")
+    entries = [(key, f"v{key}") for key in (None, 5, 5, 6, 7, 500)]
+    table = literal_table(spark, entries, "key int, found string")
     other = table.withColumnRenamed("key", "other")
     condition = F.equal_null("key", "other") if nulls_match else F.col("key") == F.col("other")
     salted = lookup(rows, table, ["key"], how, nulls_match=nulls_match)
@@ -138,9 +139,10 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     links = [(node, node + 1) for node in range(1500)]
     links += [(9000, leaf) for leaf in range(5000, 6000)]
     links += [(-dice.randrange(1, 400), -dice.randrange(1, 400)) for _ in range(250)]
-    expected = [(node, min(group), len(group)) for group in components(links) if len(group) > 1 for node in group]
     odd_links = [(7000, 7000), (7001, None), links[0], links[0][::-1]]
-    assert bag(connected_components(literal_table(spark, links + odd_links, "a long, b long"))) == bag(expected)
+    actual = connected_components(literal_table(spark, links + odd_links, "a long, b long"))
+    groups = [group for group in components(links) if len(group) > 1]
+    assert bag(actual) == bag((node, min(group), len(group)) for group in groups for node in group)
 
 
 def test_bloom_filter_is_small_and_errs_one_way(spark):

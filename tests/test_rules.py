@@ -77,7 +77,8 @@ def test_places(check):
         "": ("", "", ""),
         None: (None, None, None),
     }
-    check("province string", expected, *[rules.place("province") for rules in (STRICT, in_title_case, LENIENT)])
+    spellings = [rules.place("province") for rules in (STRICT, in_title_case, LENIENT)]
+    check("province string", expected, *spellings)
 
 
 def test_price_classes(check):
@@ -99,8 +100,9 @@ def test_service_priorities(check):
 
 
 def test_tidy_names(check):
-    names = ["\tbau-BAU ", "d.i. utara", "ma'rang　", "3rd  town", "ÉLAN é", "a🏠b", "-", " ", ""]
-    check("name string", {name: name.strip().title() for name in names} | {None: None}, text.tidy_name("name"))
+    names = ["\tbau-BAU ", "d.i. utara", "ma'rang\u3000", "3rd  town", "ÉLAN é", "a🏠b", "-", " ", ""]
+    expected = {name: name.strip().title() for name in names} | {None: None}
+    check("name string", expected, text.tidy_name("name"))
 
 
 def test_white_space_is_that_of_unicode():
@@ -113,7 +115,7 @@ def test_folding_drops_marks_and_case_only(check):
         parts = unicodedata.normalize("NFD", value)
         return "".join(part for part in parts if unicodedata.category(part)[0] != "M").lower()
 
-    values = ["BRÉLKÁ", "BRÉLKA", "Ạ̊", "Å", "İ", "Øß", "ǖ x\xa0", "ЙЁ", "が", "PLAIN", ""]
+    values = ["BRÉLKÁ", "BRE\u0301LKA", "Ạ\u030a", "Å", "İ", "Øß", "ǖ x\xa0", "ЙЁ", "が", "PLAIN", ""]
     check("model string", {value: fold(value) for value in values}, text.folded("model"))
 
 

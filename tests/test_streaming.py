@@ -68,7 +68,7 @@ def test_a_duplicate_withdraws_revenue_once(warehouse, batch, monkeypatch):
 def test_counts_survive_a_crash_and_a_folded_log(warehouse, batch, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_LOGGED_BATCHES", 2)
     visit = ticket("T1", "CAR", 1, "2025-05-05")
-    odd = [ticket(None, "CAR", 1, "2024-01-01"), ticket("T2", None, 1, "2025-01-01"), ticket("T3", "CAR", 1, None)]
+    odd = [ticket(None, "CAR", 1, "2024-01-01"), visit | {"vin": None}, visit | {"service_date": None}]
     batch(service.follow_priorities, after_sales_raw=[visit] * 4 + odd)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         crash_after(patch, warehouse, "append")
@@ -117,7 +117,8 @@ def test_no_entry_is_too_late_for_its_day(warehouse, batch):
     batch(sales.follow_quality, sales_raw=[sale("A", 1, "ALTO", "2026-01-01", "1", LATE)])
     late = [sale(None, 1, "ALTO", "2024-12-31", "Rp 1", EARLY), sale("B", 1, "ALTO", None, None, None)]
     batch(sales.follow_quality, sales_raw=late)
-    assert bag(sales.SALES_QUALITY.read(warehouse)) == bag([(LATE.date(), 1, 0, 0, 0), (EARLY.date(), 1, 1, 1, 1)])
+    days = sales.SALES_QUALITY.read(warehouse)
+    assert bag(days) == bag([(LATE.date(), 1, 0, 0, 0), (EARLY.date(), 1, 1, 1, 1)])
 
 
 def test_each_arriving_file_is_landed_once(warehouse, drop):
@@ -126,7 +127,8 @@ def test_each_arriving_file_is_landed_once(warehouse, drop):
 
     first = drop_file(drop, "20260302", "1,7,Jl. Satu")
     broken = drop_file(drop, "20260303", "2", header="id")
-    (drop / "customer_address_empty.csv").touch()
+    empty = "customer_address_empty.csv"
+    (drop / empty).touch()
     (drop / "notes.csv").write_text("id\n1\n")
     run()
     late = drop_file(drop, "20260101", "7,3", header="customer_id,id,address,city,province,created_at")
@@ -136,4 +138,4 @@ def test_each_arriving_file_is_landed_once(warehouse, drop):
     landed = warehouse.read(LANDING_TABLE)
     assert bag(landed, "id", "customer_id", "source_file") == bag([(1, 7, first), (3, 7, late)])
     assert bag(warehouse.read(LANDING_LOG), "source_file") == bag([(first,), (late,)])
-    assert bag(warehouse.read(REFUSED_FILES), "source_file") == bag([(broken,), ("customer_address_empty.csv",)])
+    assert bag(warehouse.read(REFUSED_FILES), "source_file") == bag([(broken,), (empty,)])
