@@ -23,7 +23,8 @@ def split_records(text: Column | str) -> Column:
 
 def split_fields(record: Column | str) -> Column:
     """The fields of a record, each still in its quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(F.contains(record, F.lit('"')), quote_aware).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -66,6 +67,7 @@ def folded(text: Column | str) -> Column:
     """Drop accents and case, as a case- and accent-insensitive database collation does.
 
     Unlike Spark's ``UNICODE_CI_AI`` collation, this keeps the kinds of white space apart.
+    Hangul syllables have no marks to drop, and are not taken apart into their letters.
     """
     accented, plain = _accent_table()
     unaccented = F.regexp_replace(F.translate(text, accented, plain), r"\p{M}", "")
@@ -97,8 +99,7 @@ def shape(text: Column | str) -> Column:
 
 def starts_with_word(text: Column | str, words: Sequence[str]) -> Column:
     """Whether the text begins with one of the words, in any case, and then a plain space."""
-    first_word = F.upper(F.substring_index(text, " ", 1))
-    return F.contains(text, F.lit(" ")) & first_word.isin([word.upper() for word in words])
+    return F.rlike(text, F.lit(rf"(?iu)\A(?:{'|'.join(map(re.escape, words))}) "))
 
 
 def standard_spelling(

@@ -6,14 +6,13 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import run_stamp
 from forecourt.jobs.checked import CheckedRows, refused_table, replace_checked, write_checked
 from forecourt.jobs.steps import run_together
 from forecourt.operators.constraints import count_violations
-from forecourt.operators.ordering import top_per_group
 from forecourt.operators.rows import stack
 from forecourt.plans import service
 from forecourt.plans.sales import counted_sales, sales_summary
@@ -114,12 +113,13 @@ def read_mart(warehouse: Warehouse, mart: Table) -> DataFrame:
 
 def preview_marts(warehouse: Warehouse, size: int = 10) -> DataFrame:
     """The first rows of both published marts in one table; each fills only its own columns."""
-    previews = []
-    for mart in MARTS:
-        rows = warehouse.read(mart.name).withColumn("mart", F.lit(mart.name))
-        head = top_per_group(rows, ["mart"], report_order(mart), size, "row_no")
-        previews.append(head.select("mart", "row_no", *mart.columns))
-    return stack(previews)
+    heads = stack(
+        read_mart(warehouse, mart).limit(size).select(F.lit(mart.name).alias("mart"), *mart.columns)
+        for mart in MARTS
+    )
+    # One order serves both marts, as the other's columns are null throughout.
+    order = Window.partitionBy("mart").orderBy([column for mart in MARTS for column in report_order(mart)])
+    return heads.select("mart", F.row_number().over(order).alias("row_no"), *heads.columns[1:])
 
 
 def refresh_latest_address_mart(warehouse: Warehouse, now: datetime | None = None) -> None:

@@ -42,31 +42,33 @@ def forecast_visits(tickets: DataFrame, sales: DataFrame, customers: DataFrame)
 
 def _states(visits: DataFrame, sales: DataFrame, customers: DataFrame, years: list[int]) -> DataFrame:
     """Per vehicle and given ``year``: what was known when the year began, and the visits in it."""
-    each_year, year = F.explode(F.lit(years)), F.col("year")
-    visit_year = F.year("service_date")
-    servicing = (
-        visits.withColumn("year", each_year)
-        .groupBy("vin", "year")
-        .agg(
+    visit_year, sale_year = F.year("service_date"), F.year("invoice_date")
+
+    def servicing(year: int) -> Column:
+        return F.struct(
+            F.lit(year).alias("year"),
             F.count_if(visit_year == year).alias("actual_count"),
             F.count_if(visit_year == year - 1).alias("previous_count"),
             F.count_if(visit_year < year).alias("earlier_count"),
             F.max(F.when(visit_year < year, F.col("service_date"))).alias("last_visit"),
         )
-        .where(F.col("earlier_count") > 0)
-    )
-    buyers = customers.select(F.col("id").alias("customer_id"), LENIENT.customer_type().alias("buyer"))
-    selling = (
-        lookup(sales.select("vin", "customer_id", "invoice_date"), buyers, ["customer_id"])
-        .withColumn("year", each_year)
-        .where(F.year("invoice_date") < year)
-        .groupBy("vin", "year")
-        .agg(
-            F.min("invoice_date").alias("first_sold"),
-            F.max(flag(F.col("buyer") == "COMPANY")).alias("is_company_car"),
+
+    def selling(year: int) -> Column:
+        return F.struct(
+            F.min(F.when(sale_year < year, F.col("invoice_date"))).alias("first_sold"),
+            F.max(flag((sale_year < year) & (F.col("buyer") == "COMPANY"))).alias("is_company_car"),
         )
+
+    buyers = customers.select(F.col("id").alias("customer_id"), LENIENT.customer_type().alias("buyer"))
+    purchases = lookup(sales.select("vin", "customer_id", "invoice_date"), buyers, ["customer_id"])
+    serviced = visits.groupBy("vin").agg(F.array(*map(servicing, years)).alias("servicing"))
+    sold = purchases.groupBy("vin").agg(F.array(*map(selling, years)).alias("selling"))
+    return (
+        serviced.join(sold, "vin")
+        .select("vin", F.inline(F.arrays_zip("servicing", "selling")))
+        .select("vin", "servicing.*", "selling.*")
+        .dropna(subset=["last_visit", "first_sold"])
     )
-    return servicing.join(selling, ["vin", "year"])
 
 
 def _features() -> list[Column]:

@@ -10,6 +10,7 @@ from forecourt.operators.edits import half_keys, wildcard_keys
 from forecourt.operators.graph import connected_components
 from forecourt.operators.joins import lookup
 from forecourt.operators.rows import stack
+from forecourt.operators.skew import measured
 from forecourt.rules import LENIENT
 from forecourt.sources.scratch import materialize
 
@@ -52,8 +53,8 @@ def _traits(customers: DataFrame, addresses: DataFrame) -> DataFrame:
 def _sieve(traits: DataFrame) -> DataFrame:
     """The few rows that share their trait and half of their name with another customer."""
     halves = traits.withColumn("half", F.explode(half_keys("name", "trait")))
-    shared = halves.groupBy("half").agg((F.min("id") < F.max("id")).alias("is_shared"))
-    suspects = lookup(halves, shared.where("is_shared"), ["half"], "left_semi")
+    holders = halves.groupBy("half").agg((F.min("id") < F.max("id")).alias("is_shared"))
+    suspects = lookup(halves, measured(holders.where("is_shared").select("half")), ["half"], "left_semi")
     return materialize(suspects.drop("half").distinct())
 
 
@@ -65,25 +66,25 @@ def vehicle_networks(sales: DataFrame, tickets: DataFrame) -> DataFrame:
             tickets.select("vin", "customer_id", F.lit(False).alias("is_sold")),
         ]
     )
-    pairs = mentions.dropna(subset="vin").groupBy("vin", "customer_id")
-    pairs = pairs.agg(F.bool_or("is_sold").alias("is_sold"))
     # A vehicle's customers are tied to the least of them, its anchor, who also counts the vehicle.
-    anchors = pairs.groupBy("vin").agg(
-        F.min("customer_id").alias("anchor"), F.bool_or("is_sold").alias("has_sale")
-    )
-    ties = materialize(
-        lookup(pairs, anchors.where("has_sale"), ["vin"], "inner", skew_from=mentions)
-        .dropna(subset="customer_id")
-        .groupBy("customer_id", "anchor")
-        .agg(F.count_if(F.col("customer_id") == F.col("anchor")).alias("vehicles"))
+    vehicles = materialize(
+        mentions.dropna(subset="vin")
+        .groupBy("vin")
+        .agg(
+            F.min("customer_id").alias("anchor"),
+            (F.min("customer_id") < F.max("customer_id")).alias("is_shared"),
+            F.bool_or("is_sold").alias("has_sale"),
+        )
+        .where(F.col("has_sale") & F.isnotnull("anchor"))
     )
+    ties = lookup(mentions, measured(vehicles.where("is_shared").select("vin", "anchor")), ["vin"], "inner")
+    linked = connected_components(ties.select("customer_id", "anchor"))
 
-    components = connected_components(ties.select("customer_id", "anchor"))
+    network_id = F.min(F.coalesce("component", "node"))
     members = materialize(
-        ties.groupBy("customer_id")
-        .agg(F.sum("vehicles").alias("vehicles"))
-        .join(components, F.col("customer_id") == F.col("node"), "left")
-        .select("customer_id", F.coalesce("component", "customer_id").alias("network_id"), "vehicles")
+        stack([vehicles.select(F.col("anchor").alias("node"), "has_sale"), linked])
+        .groupBy(F.col("node").alias("customer_id"))
+        .agg(network_id.alias("network_id"), F.count("has_sale").alias("vehicles"))
     )
     sizes = members.groupBy("network_id").agg(
         F.count("*").alias("network_customers"), F.sum("vehicles").alias("network_vehicles")

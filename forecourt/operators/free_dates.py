@@ -77,9 +77,9 @@ def _date(year: Column, month: Column, day: Column, not_after: Column) -> Column
     full_year = F.when(year.rlike(r"\A(?!0000)\d{4}\z"), year)
     full_year = full_year.when(year.rlike(r"\A\d\d\z"), short_year.cast("string"))
 
-    month_number = F.when(month.rlike(r"\A(0?[1-9]|1[0-2])\z"), month)
-    for number, names in enumerate(MONTH_NAMES, start=1):
-        month_number = month_number.when(month.rlike(rf"\A({'|'.join(names.split())})\z"), str(number))
+    numbers = [f"{name}:{number}" for number, names in enumerate(MONTH_NAMES, 1) for name in names.split()]
+    named_month = F.try_element_at(F.str_to_map(F.lit(",".join(numbers))), month)
+    month_number = F.when(month.rlike(r"\A(0?[1-9]|1[0-2])\z"), month).otherwise(named_month)
 
     iso_text = F.concat(full_year, F.lit("-"), month_number, F.lit("-"), day)
     return F.when((F.length(day) <= 2) & day.rlike(r"\A\d+\z"), iso_text.try_cast("date"))

@@ -65,7 +65,7 @@ def feed_calendar(files: DataFrame, records: DataFrame, landed: DataFrame) -> Da
 def reload_preview(files: DataFrame, records: DataFrame, landed: DataFrame) -> DataFrame:
     """Per complete address file, how many ids a reload would add, change, withdraw and leave."""
     complete = describe_headers(files).where(has_address_file_name("file_name")).where("missing_columns = ''")
-    parsed = parse_records(records.withColumnRenamed("record_id", "position"), complete)
+    parsed = parse_records(_non_empty(records).withColumnRenamed("record_id", "position"), complete)
     delivered = first_per_id(materialize(parsed))
     names = complete.select(F.col("file_name").alias("source_file"))
     stored = lookup(landed, names, ["source_file"], "left_semi").withColumn("is_stored", F.lit(True))
@@ -86,7 +86,12 @@ def reload_preview(files: DataFrame, records: DataFrame, landed: DataFrame) -> D
     )
 
 
+def _non_empty(records: DataFrame) -> DataFrame:
+    """The archive keeps empty lines, which are no records."""
+    return records.where(F.col("record_text") != "")
+
+
 def _described(files: DataFrame, records: DataFrame) -> DataFrame:
-    counts = records.where(F.col("record_text") != "").groupBy("file_name").count()
+    counts = _non_empty(records).groupBy("file_name").count()
     described = describe_headers(files).join(counts, "file_name", "left")
     return described.withColumn("record_count", F.coalesce("count", F.lit(0)))

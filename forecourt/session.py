@@ -10,6 +10,8 @@ SETTINGS = {
     # A sum beyond 64 bits has to fail, not wrap around.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # Lets a task write sound and refused rows side by side, without sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # No row is ever too late, so stream state grows with the keys and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,7 +11,7 @@ from forecourt.plans.address_files import FILE_PREFIX, FILE_SUFFIX, is_address_f
 from forecourt.plans.addresses import current_addresses
 from forecourt.sources.files import Folder, literal_path
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.sinks import LiveTable, start_stream
+from forecourt.streaming.sinks import ANY_FILE_AGE, LiveTable, start_stream
 
 CURRENT_ADDRESSES = LiveTable("current_addresses", ("customer_id",))
 
@@ -29,7 +29,8 @@ def land_arriving_files(warehouse: Warehouse, folder: str, every: str | None = N
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
-        .options(pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}", maxFilesPerTrigger=FILES_PER_BATCH)
+        .option("pathGlobFilter", f"{FILE_PREFIX}*{FILE_SUFFIX}")
+        .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
         .load(literal_path(str(folder)))
         .select(F.substring_index("path", "/", -1).alias("file_name"))
     )

@@ -14,11 +14,13 @@ from forecourt.sources.warehouse import Warehouse
 
 # A change log is folded into one row per key once it has this many batches.
 MAX_LOGGED_BATCHES = 16
+# By default Spark ignores a file that was last changed a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def watch_table(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """A raw table's rows as a stream, from the Parquet files that appear under a folder."""
-    reader = spark.readStream.schema(SOURCE_TABLES[table].struct)
+    reader = spark.readStream.schema(SOURCE_TABLES[table].struct).option("maxFileAge", ANY_FILE_AGE)
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 

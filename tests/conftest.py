@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from forecourt import Warehouse
 from forecourt.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import physical_plan, settings, write_exports
+from tests.support import AS_IF_LARGE, physical_plan, settings, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -17,14 +18,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "forecourt-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Tiny jobs gain nothing from the optimising compiler, and lose a lot of time to it.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-            ),
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             # Results must not depend on the zone, so the tests run in one with summer time.
             "spark.sql.session.timeZone": "America/New_York",
@@ -37,14 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plans take the paths for large tables: nothing is broadcast, and scans are split."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "8192",
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -95,9 +87,9 @@ def drop(tmp_path):
     return folder
 
 
-@pytest.fixture
-def plans_that_scale(spark, monkeypatch):
-    """Fails the test if anything that is written or fetched has a plan that cannot scale."""
+@pytest.fixture(scope="module")
+def plans_that_scale(spark):
+    """Fails a test if anything that is written or fetched has a plan that cannot scale."""
     frame = type(spark.range(0))
     write, to_arrow = frame.write.fget, frame.toArrow
 
@@ -107,5 +99,30 @@ def plans_that_scale(spark, monkeypatch):
         assert not re.search(r"windowspecdefinition\((\w+#\d+L? (ASC|DESC)|specified)", plan), plan
         return rows
 
-    monkeypatch.setattr(frame, "write", property(lambda rows: write(checked(rows))))
-    monkeypatch.setattr(frame, "toArrow", lambda rows: to_arrow(checked(rows)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: write(checked(rows))))
+        patch.setattr(frame, "toArrow", lambda rows: to_arrow(checked(rows)))
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, plans_that_scale):
+    """The future result of each selected test of a module, by its parameters ``tables`` and ``query``.
+
+    A query on tiny tables keeps one core busy at most, so they run side by side.
+    """
+    sessions = {"awkward": spark.newSession()}
+    for key, value in AS_IF_LARGE.items():
+        sessions["awkward"].conf.set(key, value)
+
+    def run(tables, query, folder):
+        return query(sessions.get(tables, spark), folder).toArrow()
+
+    cases = [
+        (test.callspec.params["tables"], test.callspec.params["query"])
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case, request.getfixturevalue(f"{case[0]}_dir")) for case in cases}
+    pool.shutdown(cancel_futures=True)

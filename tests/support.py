@@ -19,6 +19,14 @@ Rows = list[dict]
 
 HEADER = "id,customer_id,address,city,province,created_at"
 
+# Settings under which plans take the paths for large tables: no broadcasts, and many tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "8192",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """Rows of a source table; columns that a row leaves out are null."""
@@ -66,8 +74,9 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple], *columns: str) -> Counter:
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)

@@ -68,15 +68,9 @@ SQL = {
     matching.place_dictionary_clean: matching_sql.LISTED_PLACES,
 }
 
-every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
-
-@every_query
-@pytest.mark.usefixtures("plans_that_scale")
-def test_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
-
-
-@every_query
-def test_matches_sql_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, SQL[query])
+@pytest.mark.parametrize("query", SQL)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_matches_sql(request, results, tables, query):
+    folder = request.getfixturevalue(f"{tables}_dir")
+    assert_matches_sql(results[tables, query].result(), folder, SQL[query])

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from statistics import fmean, median
+from typing import NamedTuple
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from forecourt.learning import queries
 from forecourt.plans.spec_sql import COUNTED_SALES, STRICT_PRICE
 from forecourt.schemas import SOURCE_TABLES
 from tests import dealer
+from tests.simulated import simulated_tables
 from tests.support import assert_matches_sql, bag, read_export, run_sql, write_exports
 
 pytestmark = pytest.mark.usefixtures("plans_that_scale")
@@ -18,64 +20,75 @@ pytestmark = pytest.mark.usefixtures("plans_that_scale")
 LAST_YEAR = 2026
 
 
-@pytest.fixture(scope="module")
-def tampered_dir(larger_sample_dir, tmp_path_factory):
-    """The larger sample with other verdicts, prices and visits in its last year."""
+class History(NamedTuple):
+    """Folders of the same tables: as they are, and with the last year tampered with."""
 
-    def is_held_out(day):
-        return day is not None and day.year == LAST_YEAR
+    original: str
+    other_verdicts: str
+    other_sales_and_visits: str
 
-    tables = {name: read_export(larger_sample_dir, name) for name in SOURCE_TABLES}
-    for row in tables["duplicate_reviews"]:
-        if is_held_out(row["invoice_date"]) and row["is_double_entry"] is not None:
-            row["is_double_entry"] = 1 - row["is_double_entry"]
-    for row in tables["after_sales_raw"]:
-        if is_held_out(row["service_date"]):
-            row["vin"] = "SOMETHING ELSE"
-    others = write_exports(tmp_path_factory.mktemp("tampered"), tables)
-    for row in tables["sales_raw"]:
-        if is_held_out(row["invoice_date"]):
-            row.update(price="123", customer_id=row["customer_id"] if row["invoice_date"].day > 15 else 1)
-    return {"same_sales": others, "other_sales": write_exports(tmp_path_factory.mktemp("tampered"), tables)}
 
+@pytest.fixture(scope="module", params=["sample", "simulated"])
+def history(request, larger_sample_dir, tmp_path_factory):
+    if request.param == "sample":
+        tables = {name: read_export(larger_sample_dir, name) for name in SOURCE_TABLES}
+    else:
+        tables = simulated_tables(LAST_YEAR)
 
-def test_double_entries_outscore_real_orders(spark, larger_sample_dir, tampered_dir):
-    groups = queries.duplicate_sale_classifier(spark, larger_sample_dir)
+    def snapshot():
+        return write_exports(tmp_path_factory.mktemp("history"), tables)
+
+    def held_out(table, day):
+        return [row for row in tables[table] if row.get(day) and row[day].year == LAST_YEAR]
+
+    original = snapshot()
+    for row in held_out("duplicate_reviews", "invoice_date"):
+        row["is_double_entry"] = {0: 1, 1: 0}.get(row["is_double_entry"])
+    other_verdicts = snapshot()
+    for row in held_out("after_sales_raw", "service_date"):
+        row["vin"] = "SOMETHING ELSE"
+    for row in held_out("sales_raw", "invoice_date"):
+        row.update(price="123", customer_id=row["customer_id"] if row["invoice_date"].day > 15 else 1)
+    return History(original, other_verdicts, snapshot())
+
+
+def test_double_entries_outscore_real_orders(spark, history):
+    groups = queries.duplicate_sale_classifier(spark, history.original)
     scores = defaultdict(list)
     for row in groups.where("split = 'test'").collect():
         scores[row.label].append(row.score)
     assert fmean((a > b) + (a == b) / 2 for a in scores[1] for b in scores[0]) >= 0.8
 
-    again = queries.duplicate_sale_classifier(spark, tampered_dir["same_sales"])
+    again = queries.duplicate_sale_classifier(spark, history.other_verdicts)
     assert bag(again.drop("label")) == bag(groups.drop("label"))
 
 
-def test_prices_are_estimated_within_eight_percent(spark, larger_sample_dir, tampered_dir):
-    sales = queries.price_imputation(spark, larger_sample_dir)
+def test_prices_are_estimated_within_eight_percent(spark, history):
+    sales = queries.price_imputation(spark, history.original)
     held_out = sales.where("split = 'test'").collect()
     assert median(abs(row.predicted_price / row.price - 1) for row in held_out) <= 0.08
 
-    again = queries.price_imputation(spark, tampered_dir["other_sales"])
+    again = queries.price_imputation(spark, history.other_sales_and_visits)
     assert bag(again.drop("price", "split")) == bag(sales.drop("price", "split"))
 
 
-def test_visits_are_forecast_better_than_by_last_year(spark, larger_sample_dir, tampered_dir):
-    vehicles = queries.service_count_forecast(spark, larger_sample_dir)
+def test_visits_are_forecast_better_than_by_last_year(spark, history):
+    vehicles = queries.service_count_forecast(spark, history.original)
     counts = np.array(vehicles.select("actual_count", "predicted_count", "previous_count").collect())
     actual, predicted, previous = counts.T
     assert np.linalg.norm(predicted - actual) < 0.9 * np.linalg.norm(previous - actual)
 
-    again = queries.service_count_forecast(spark, tampered_dir["other_sales"])
+    again = queries.service_count_forecast(spark, history.other_sales_and_visits)
     assert bag(again.drop("actual_count")) == bag(vehicles.drop("actual_count"))
 
 
-def test_units_are_forecast_better_than_by_last_year(spark, larger_sample_dir, tampered_dir):
-    months = queries.sales_forecast(spark, larger_sample_dir)
+def test_units_are_forecast_better_than_by_last_year(spark, history):
+    months = queries.sales_forecast(spark, history.original)
     units = np.array(months.select("actual_units", "forecast_units", "last_year_units").collect())
     actual, forecast, previous = units.T
     assert abs(forecast - actual).sum() < 0.9 * abs(previous - actual).sum()
 
-    again = queries.sales_forecast(spark, tampered_dir["other_sales"])
+    again = queries.sales_forecast(spark, history.other_sales_and_visits)
     assert bag(again) != bag(months)
     assert bag(again.drop("actual_units")) == bag(months.drop("actual_units"))
 

@@ -13,10 +13,10 @@ from forecourt.matching import queries
 from forecourt.matching.birth_dates import free_form_birth_dates
 from forecourt.matching.prices import repair_prices
 from forecourt.operators.edits import dictionary_matches, half_keys, nearest_within_one_edit
-from forecourt.quality.findings import overlooked_companies
+from forecourt.quality.queries import overlooked_companies
 from forecourt.sources.scratch import literal_table
 from tests.brute_force import components, edit_distance
-from tests.support import bag, read_export, run_sql, source_table
+from tests.support import bag, read_export, run_sql, source_table, write_exports
 
 pytestmark = pytest.mark.usefixtures("plans_that_scale")
 
@@ -152,7 +152,19 @@ def test_free_form_dates_agree_with_the_lenient_rules(spark, data_dir):
     assert bag(lenient) <= bag(queries.dob_free_form_parse(spark, data_dir), "id", "dob")
 
 
-def test_price_repair(spark):
+def test_written_prices_survive_a_round_trip(spark, tmp_path):
+    dice = random.Random(7)
+    expected = {}
+    for price in (dice.randrange(1, 10 ** dice.randrange(1, 9)) * 100_000 for _ in range(100)):
+        dotted = f"{price:,}".replace(",", ".")
+        texts = [f"Rp {dotted},-", f"{dotted},00", f"IDR {price:,}.5", f"{price:.9e}", f"{price / 1e6} jt"]
+        expected |= dict.fromkeys(texts, price)
+    data_dir = write_exports(tmp_path, {"sales_raw": [{"price": text} for text in expected]})
+    repaired = queries.price_text_repair(spark, data_dir)
+    assert bag(repaired, "price_text", "repaired_price") == bag(expected.items())
+
+
+def test_price_notations(spark):
     expected = {
         "Rp 121.700.000": (121_700_000, "whole"),
         "Rp.107.100.000,-": (107_100_000, "whole"),
@@ -171,8 +183,9 @@ def test_price_repair(spark):
     assert {row.price_text: (row.repaired_price, row.notation) for row in repaired} == expected
 
 
-def test_overlooked_companies(spark):
+def test_overlooked_companies(spark, tmp_path):
     found = {"PT. Maju": "PT", "p.t.Ma": "PT", " CV\xa0Maju": "CV", "Ma, U.D.": "UD", "Yayasan X": "YAYASAN"}
     others = ["PT Maju", "Ptolemy", "Daud", "PT", "A. Udin", "", None]
-    customers = source_table(spark, "customers_raw", [{"id": 1, "name": name} for name in [*found, *others]])
-    assert bag(overlooked_companies(customers), "name", "legal_form") == bag(found.items())
+    customers = [{"id": key, "name": name} for key, name in enumerate([*found, *others])]
+    companies = overlooked_companies(spark, write_exports(tmp_path, {"customers_raw": customers}))
+    assert bag(companies, "name", "legal_form") == bag(found.items())

@@ -78,8 +78,8 @@ def test_even_keys_are_not_hot(spark):
 def test_fan_out_equals_a_join_whichever_side_is_hot(spark, hot_in_table):
     rows = skewed(spark, 300, 5, "value")
     table = skewed(spark, 60, hot_in_table, "found").withColumn("found", F.col("found") % 2)
-    expected = rows.join(table.groupBy("key", "found").count(), "key", "left")
-    assert bag(fan_out(rows, table, "key")) == bag(expected)
+    joined = repeat_rows(fan_out(rows, table, "key"), F.coalesce("copies", F.lit(1)))
+    assert bag(joined.drop("copies")) == bag(rows.join(table, "key", "left"))
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,5 +1,6 @@
 """Live tables after each batch. Every batch is a new start of its stream, as after a stop."""
 
+import os
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -132,6 +133,7 @@ def test_each_arriving_file_is_landed_once(warehouse, drop):
     (drop / "notes.csv").write_text("id\n1\n")
     run()
     late = drop_file(drop, "20260101", "7,3", header="customer_id,id,address,city,province,created_at")
+    os.utime(drop / late, (0, 0))
     run()
     run()
 
