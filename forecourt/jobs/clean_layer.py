@@ -54,12 +54,15 @@ def refresh_clean_layer(
 
 
 def refresh_quality_reports(warehouse: Warehouse, rules: CleaningRules = LENIENT) -> None:
-    """Publish the lists of suspected duplicates, orphan tickets and rejected values for review."""
+    """After cleaning, publish the lists of suspected duplicates, orphans and rejected values."""
     read = warehouse.read
     sales = read("sales_raw")
+    # The clean table has found the orphans; whatever its rules were, only null VINs are in doubt.
+    flagged = read("after_sales_clean").where(F.col("is_orphan_vin") == 1)
+    without_vin = sales.where(F.isnull("vin"))
     reports = {
         "duplicate_sales_report": lambda: findings.duplicate_sales(sales, rules),
-        "orphan_tickets_report": lambda: findings.orphan_tickets(read("after_sales_raw"), sales, rules),
+        "orphan_tickets_report": lambda: findings.orphan_tickets(flagged, without_vin, rules),
         "rejected_values": lambda: findings.rejected_values(read("customers_raw"), sales, rules),
     }
     replace_together(warehouse, reports)

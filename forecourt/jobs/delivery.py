@@ -78,12 +78,12 @@ def read_delivery(
 def set_aside(warehouse: Warehouse, delivery: Delivery) -> None:
     """Record incomplete files and malformed records, in place of earlier findings on those files."""
     looked_at = [*delivery.files, *delivery.refused]
-    refused = list(delivery.refused.items())
+    refused = literal_table(
+        warehouse.spark, list(delivery.refused.items()), "source_file string, missing_columns string"
+    )
     findings = {
         REJECTED_RECORDS: lambda: malformed(delivery.records),
-        REFUSED_FILES: lambda: literal_table(
-            warehouse.spark, refused, "source_file string, missing_columns string"
-        ),
+        REFUSED_FILES: lambda: refused.coalesce(1),
     }
     for name, written in write_together(warehouse, findings).items():
         warehouse.replace_where(name, written, "source_file", looked_at)

@@ -47,8 +47,7 @@ class Landing:
 
     def stored_rows(self) -> DataFrame:
         """All rows that the table holds for the run's files; ``is_new`` is 1 on the added ones."""
-        earlier, added = self.earlier.withColumn("is_new", F.lit(0)), self.added
-        return earlier.union(added.withColumn("is_new", F.lit(1)))
+        return self.earlier.withColumn("is_new", F.lit(0)).union(self.added.withColumn("is_new", F.lit(1)))
 
 
 def land_day(
@@ -89,13 +88,14 @@ def backfill(warehouse: Warehouse, folder: str, now: datetime | None = None) ->
 def append_files(warehouse: Warehouse, folder: str, now: datetime | None = None) -> Landing:
     """Add every well-formed record without any key check, keeping each delivery as history."""
     delivery = read_delivery(warehouse.spark, folder)
-    return _land(warehouse, delivery, well_formed(delivery.records), now)
+    stored = _stored_from(warehouse, delivery.files)
+    return _land(warehouse, delivery, well_formed(delivery.records), stored, now)
 
 
 def reload_files(warehouse: Warehouse, folder: str, now: datetime | None = None) -> Landing:
     """Make each complete file's stored rows match the file, so that withdrawn records vanish."""
     delivery = read_delivery(warehouse.spark, folder)
-    return _land(warehouse, delivery, first_per_id(delivery.records), now, replace_stored=True)
+    return _land(warehouse, delivery, first_per_id(delivery.records), kept=None, now=now)
 
 
 def account_for_restart(stopped: Landing, resumed: Landing) -> DataFrame:
@@ -118,20 +118,15 @@ def _stored_from(warehouse: Warehouse, files: Sequence[str]) -> DataFrame:
 
 
 def _add_new_rows(warehouse: Warehouse, delivery: Delivery, now: datetime | None) -> Landing:
-    rows = not_yet_stored(first_per_id(delivery.records), _stored_from(warehouse, delivery.files))
-    return _land(warehouse, delivery, rows, now)
+    stored = _stored_from(warehouse, delivery.files)
+    return _land(warehouse, delivery, not_yet_stored(first_per_id(delivery.records), stored), stored, now)
 
 
 def _land(
-    warehouse: Warehouse,
-    delivery: Delivery,
-    rows: DataFrame,
-    now: datetime | None,
-    *,
-    replace_stored: bool = False,
+    warehouse: Warehouse, delivery: Delivery, rows: DataFrame, kept: DataFrame | None, now: datetime | None
 ) -> Landing:
+    """Store rows beside those ``kept`` from earlier loads of their files; with None, in their place."""
     spark, stamp = warehouse.spark, run_stamp(now)
-    earlier = _stored_from(warehouse, [] if replace_stored else delivery.files)
 
     def write() -> tuple[Written, Written]:
         stamped = rows.withColumn("ingested_at", stamp).select(ADDRESSES_RAW.columns)
@@ -141,11 +136,12 @@ def _land(
 
     steps = {LANDING_TABLE: write, "set_aside": lambda: set_aside(warehouse, delivery)}
     added, report = run_together(spark, steps)[LANDING_TABLE]
-    if replace_stored:
+    if kept is None:
         warehouse.replace_where(LANDING_TABLE, added, "source_file", delivery.files)
     else:
         warehouse.append(LANDING_TABLE, added)
     warehouse.append(LANDING_LOG, report)
+    earlier = Written(added.schema).read(spark) if kept is None else kept
     return Landing(added.read(spark), earlier, report.read(spark), delivery.refused)
 
 
@@ -153,7 +149,7 @@ def _count_per_file(delivery: Delivery, added: DataFrame) -> DataFrame:
     names = [(name,) for name in delivery.files]
     events = stack(
         [
-            literal_table(added.sparkSession, names, "source_file string"),
+            literal_table(added.sparkSession, names, "source_file string").coalesce(1),
             delivery.records.select("source_file", "reason", F.lit(1).alias("read")),
             added.select("source_file", F.lit(1).alias("inserted")),
         ]

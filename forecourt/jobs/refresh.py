@@ -26,14 +26,15 @@ def refresh_datamart(warehouse: Warehouse, now: datetime | None = None) -> None:
 
 
 def refresh_everything(warehouse: Warehouse, folder: str, now: datetime | None = None) -> DataFrame:
-    """Land the dropped files, report on quality, rebuild clean layer and marts, and audit them.
+    """Land the dropped files, rebuild the clean layer, its reports and the marts, and audit them.
 
     A failure raises ``StepFailedError`` and stops all later steps. Every step can be repeated, so
     the cure is to run the job again. Returns the ``control_totals``.
     """
     run_step("landing", lambda: land_files(warehouse, folder, now=now))
+    run_step("clean_layer", lambda: refresh_clean_layer(warehouse))
     run_step("quality_reports", lambda: refresh_quality_reports(warehouse))
-    refresh_datamart(warehouse, now)
+    run_step("marts", lambda: refresh_marts(warehouse, now=now))
     return control_totals(warehouse)
 
 
