@@ -88,14 +88,13 @@ def backfill(warehouse: Warehouse, folder: str, now: datetime | None = None) ->
 def append_files(warehouse: Warehouse, folder: str, now: datetime | None = None) -> Landing:
     """Add every well-formed record without any key check, keeping each delivery as history."""
     delivery = read_delivery(warehouse.spark, folder)
-    stored = _stored_from(warehouse, delivery.files)
-    return _land(warehouse, delivery, well_formed(delivery.records), stored, now)
+    return _land(warehouse, delivery, well_formed(delivery.records), now)
 
 
 def reload_files(warehouse: Warehouse, folder: str, now: datetime | None = None) -> Landing:
     """Make each complete file's stored rows match the file, so that withdrawn records vanish."""
     delivery = read_delivery(warehouse.spark, folder)
-    return _land(warehouse, delivery, first_per_id(delivery.records), kept=None, now=now)
+    return _land(warehouse, delivery, first_per_id(delivery.records), now, replace_stored=True)
 
 
 def account_for_restart(stopped: Landing, resumed: Landing) -> DataFrame:
@@ -112,20 +111,20 @@ def account_for_restart(stopped: Landing, resumed: Landing) -> DataFrame:
     )
 
 
-def _stored_from(warehouse: Warehouse, files: Sequence[str]) -> DataFrame:
-    warehouse.create_if_absent(LANDING_TABLE, ADDRESSES_RAW.struct)
-    return warehouse.read(LANDING_TABLE).where(F.col("source_file").isin(files))
-
-
 def _add_new_rows(warehouse: Warehouse, delivery: Delivery, now: datetime | None) -> Landing:
-    stored = _stored_from(warehouse, delivery.files)
-    return _land(warehouse, delivery, not_yet_stored(first_per_id(delivery.records), stored), stored, now)
+    warehouse.create_if_absent(LANDING_TABLE, ADDRESSES_RAW.struct)
+    stored = warehouse.read(LANDING_TABLE).where(F.col("source_file").isin(delivery.files))
+    return _land(warehouse, delivery, not_yet_stored(first_per_id(delivery.records), stored), now)
 
 
 def _land(
-    warehouse: Warehouse, delivery: Delivery, rows: DataFrame, kept: DataFrame | None, now: datetime | None
+    warehouse: Warehouse,
+    delivery: Delivery,
+    rows: DataFrame,
+    now: datetime | None,
+    *,
+    replace_stored: bool = False,
 ) -> Landing:
-    """Store rows beside those ``kept`` from earlier loads of their files; with None, in their place."""
     spark, stamp = warehouse.spark, run_stamp(now)
 
     def write() -> tuple[Written, Written]:
@@ -136,12 +135,14 @@ def _land(
 
     steps = {LANDING_TABLE: write, "set_aside": lambda: set_aside(warehouse, delivery)}
     added, report = run_together(spark, steps)[LANDING_TABLE]
-    if kept is None:
+    if replace_stored:
         warehouse.replace_where(LANDING_TABLE, added, "source_file", delivery.files)
     else:
         warehouse.append(LANDING_TABLE, added)
     warehouse.append(LANDING_LOG, report)
-    earlier = Written(added.schema).read(spark) if kept is None else kept
+
+    others = (warehouse.version(LANDING_TABLE).content - added).read(spark)
+    earlier = others.where(F.col("source_file").isin(delivery.files))
     return Landing(added.read(spark), earlier, report.read(spark), delivery.refused)
 
 

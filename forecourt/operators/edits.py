@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
+from forecourt.operators.skew import fits_broadcast
+from forecourt.sources.scratch import materialize
 
 _NO_SLOT = -1
 
@@ -63,8 +65,10 @@ def nearest_within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
     probes = wildcard_keys(texts, "text").select(
         "text", F.explode(F.array(F.xxhash64(slot, rest), as_whole_entry)).alias("key")
     )
+    # The planner takes exploded rows to be as few as before, and might broadcast far too many.
+    probes = materialize(probes.dropna())
     per_distance = (
-        probes.join(index, "key")
+        index.join(probes.hint("broadcast" if fits_broadcast(probes) else "merge"), "key")
         .groupBy("text", F.levenshtein("text", "entry").alias("distance"))
         .agg(F.count_distinct("entry").alias("candidates"), F.min("entry").alias("entry"))
         .where(F.col("distance") <= 1)
@@ -99,7 +103,7 @@ def dictionary_matches(texts: DataFrame, dictionary: DataFrame, max_edits: int)
         .distinct()
     )
     return (
-        lookup(pieces, index, key, "inner")
+        lookup(pieces, materialize(index), key, "inner")
         .select("text", *dictionary.columns, F.levenshtein("text", "entry").alias("distance"))
         .where(F.col("distance") <= max_edits)
         .distinct()

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from forecourt.sources.scratch import materialize
 
@@ -78,10 +79,13 @@ class HotKeys:
 
     @classmethod
     def _search(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        # The cast gives equal keys equal hashes even if the other side of a join has another type.
-        key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in columns])
+        types = {name: rows.schema[name].dataType for name in columns}
+        # Equal keys must have equal hashes. The cast sees to that if the other side of a join has
+        # another type; under a collation nothing does, so such keys are left to adaptive execution.
+        key_hash = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in types.items()])
+        is_collated = any(isinstance(kind, StringType) and kind != StringType() for kind in types.values())
         by_slices = defaultdict(list)
-        if not fits_broadcast(rows):
+        if not is_collated and not fits_broadcast(rows):
             share = min(0.5 / _shuffle_partitions(rows.sparkSession), 0.1)
             for hot in frequent_values(rows, key_hash, share).collect():
                 slices = _SLICE_STEP

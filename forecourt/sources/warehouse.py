@@ -68,6 +68,10 @@ class Written:
             )
         return Written(self.schema, self.parts + later.parts)
 
+    def __sub__(self, other: Written) -> Written:
+        paths = {part.path for part in other.parts}
+        return Written(self.schema, tuple(part for part in self.parts if part.path not in paths))
+
     def without(self, column: str, values: Sequence) -> Written:
         """The same files without the rows that have one of the values; nothing is rewritten."""
         hidden = (column, tuple(values))
@@ -145,10 +149,10 @@ class Warehouse:
 
     def appended_since(self, name: str, earlier: Version) -> DataFrame:
         """The rows that were added to a table that has only grown since an earlier version."""
-        content = self.version(name).content
-        return Written(content.schema, content.parts[len(earlier.content.parts) :]).read(self.spark)
+        return (self.version(name).content - earlier.content).read(self.spark)
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
+        """Publish an empty table, unless there is one of that name."""
         if not self.exists(name):
             self.replace(name, Written(schema))
 
