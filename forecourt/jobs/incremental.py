@@ -18,7 +18,7 @@ from forecourt.jobs.checked import refused_table, write_checked
 from forecourt.jobs.marts import refresh_marts, rows_from_raw
 from forecourt.operators.constraints import broken_rules
 from forecourt.operators.joins import lookup
-from forecourt.operators.rows import repeat_rows, row_changes, stack
+from forecourt.operators.rows import row_changes, stack
 from forecourt.operators.skew import measured
 from forecourt.plans.sales import counted_sales, sales_summary
 from forecourt.plans.service import activity_from_raw
@@ -138,7 +138,8 @@ def _apply_changes(
         stored = _stored_rows(warehouse, mart).where(is_among(F.col("periode"), periods))
         changed = changes.select(mart.columns)
         kept = lookup(stored, changed, mart.columns, "left_anti", nulls_match=True)
-        added = repeat_rows(changes, F.col("copies")).withColumn("updated_at", run_stamp(now))
+        stamp_per_copy = F.array_repeat(run_stamp(now), F.col("copies").cast("int"))
+        added = changes.withColumn("updated_at", F.explode(stamp_per_copy))
         sound, refused = write_checked(warehouse, mart, stack([kept, added.select(kept.columns)]))
         warehouse.replace_where(refused_table(mart), refused, "periode", periods)
         warehouse.replace_where(mart.name, sound, "periode", periods)

@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.conditions import flag
 from forecourt.operators.joins import lookup
+from forecourt.operators.skew import measured
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their number of rows as ``copies``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    """The keys that occur more than once, with their number of rows as ``copies``.
+
+    There are usually few, so they are measured: rows then need no shuffle to be joined to them.
+    """
+    return measured(rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
 
 
 def flag_duplicates(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

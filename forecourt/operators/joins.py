@@ -50,31 +50,25 @@ def lookup(
 def fan_out(
     rows: DataFrame, table: DataFrame, key: str, *, skew_from: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join rows to all rows that a table has for their key; either side may have hot keys.
+    """Left-join rows to a table with any number of rows per key; either side may have hot keys.
 
-    Equal rows of the table are merged first and counted as ``copies``, so that they multiply a
-    number and not the rows. Those of a hot key are merged only within each of its slices.
+    A hot key's rows on one side are cut into slices, and its rows on the other go to all of them.
     """
     table = table.dropna(subset=key)
-    copies = F.count("*").alias("copies")
-    if fits_broadcast(partners := table.groupBy(*table.columns).agg(copies)):
-        return rows.join(partners, key, "left")
+    if fits_broadcast(table):
+        return rows.join(table, key, "left")
 
     hot_rows = HotKeys.find(rows if skew_from is None else skew_from, [key])
     hot_table = HotKeys.find(table, [key])
     rows = rows.withColumn("_row_slice", hot_rows.own_slice())
     rows = rows.withColumn("_table_slice", hot_table.every_slice())
-    partners = (
-        table.withColumn("_table_slice", hot_table.own_slice())
-        .groupBy(*table.columns, "_table_slice")
-        .agg(copies)
-        .withColumn("_row_slice", hot_rows.every_slice())
-    )
+    table = table.withColumns({"_table_slice": hot_table.own_slice(), "_matched": F.lit(True)})
+    table = table.withColumn("_row_slice", hot_rows.every_slice())
     # A key that is hot in the table has partners, although some of its slices may hold none.
     return (
-        rows.join(partners, [key, "_row_slice", "_table_slice"], "left")
-        .where(F.isnotnull("copies") | ~hot_table.is_hot())
-        .drop("_row_slice", "_table_slice")
+        rows.join(table, [key, "_row_slice", "_table_slice"], "left")
+        .where(F.isnotnull("_matched") | ~hot_table.is_hot())
+        .drop("_row_slice", "_table_slice", "_matched")
     )
 
 

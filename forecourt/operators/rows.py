@@ -1,4 +1,4 @@
-"""Picking, repeating, stacking and comparing whole rows."""
+"""Picking, stacking and comparing whole rows."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPIES_PER_STEP = 65_536
-
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name; a column that a table lacks is null in its rows."""
@@ -27,17 +25,6 @@ def greatest_per_key(
     return grouped.select(*keys, "_greatest.*", *grouped.columns[len(keys) + 1 :])
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row as often as ``copies`` says, in two steps so that no row builds a huge array."""
-    steps = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_STEP))
-    in_step = F.least(copies - F.col("_done"), F.lit(_COPIES_PER_STEP)).cast("int")
-    return (
-        rows.withColumn("_done", F.explode(F.when(copies > 0, steps)))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_step)))
-        .drop("_done", "_copy")
-    )
-
-
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row whose number of copies differs: ``copies`` in ``new``, and the ``delta``."""
     sides = stack([old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1))])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,8 +16,8 @@ from forecourt.sources.scratch import materialize
 
 # Hot keys are cut into 4, 16, 64, ... slices, so that a plan needs only a few lists of them.
 _SLICE_STEP = 4
-# The most items that Spark's frequent-items sketch can track.
-_MAX_TRACKED_ITEMS = 1_000_000
+# Items per frequent-items sketch, which makes it about 200 kB.
+_SKETCH_ITEMS = 12_000
 
 # Several joins of one plan often ask about the same key of the same DataFrame.
 _found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
@@ -40,17 +41,21 @@ def measured(table: DataFrame) -> DataFrame:
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The values that hold at least about ``min_share`` of the rows, with their estimated shares.
 
-    One pass with a fixed-size sketch per task and no shuffle of values. A count is off by less than
-    a quarter of ``min_share`` of the rows. Returns ``value``, ``estimated_rows`` and ``share``.
+    One pass that shuffles sketches and no values. A count is off by less than a quarter of
+    ``min_share`` of the rows. Returns ``value``, ``estimated_rows`` and ``share``.
     """
     spark = rows.sparkSession
-    tracked = min(int(16 / min_share), _MAX_TRACKED_ITEMS)
-    top = F.call_function("approx_top_k", value, F.lit(tracked // 8), F.lit(tracked))
-    # One sketch per task slot rather than one per input split keeps the final merge small.
-    sketches = max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+    # A task per slot, not per input split, keeps the sketches few. A finer share divides the values
+    # among more sketches instead of enlarging them, so that many tasks share the merging.
+    tasks = max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark))
+    sketches = math.ceil(16 / min_share / _SKETCH_ITEMS)
+    top = F.call_function("approx_top_k", F.col("value"), F.lit(_SKETCH_ITEMS // 8), F.lit(_SKETCH_ITEMS))
     return (
-        rows.coalesce(sketches)
-        .agg(top.alias("top"), F.count("*").alias("all_rows"))
+        rows.select(value.alias("value"))
+        .coalesce(tasks)
+        .groupBy(F.pmod(F.xxhash64("value"), F.lit(sketches)))
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("rows").alias("all_rows"))
         .select(F.inline("top").alias("value", "estimated_rows"), "all_rows")
         .withColumn("share", F.col("estimated_rows") / F.col("all_rows"))
         .where(F.col("share") >= min_share)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.conditions import flag
 from forecourt.operators.duplicates import flag_duplicates
 from forecourt.operators.joins import fan_out, lookup
-from forecourt.operators.rows import repeat_rows
 from forecourt.rules import DUPLICATE_KEY, STRICT, CleaningRules
 from forecourt.schemas import ADDRESS_FILE, TICKETS_RAW
 
@@ -46,19 +45,14 @@ def unreadable_prices(sales: DataFrame, rules: CleaningRules) -> DataFrame:
     return sales.where(F.isnotnull("price") & rules.price().isNull())
 
 
-def sales_per_vehicle(sales: DataFrame) -> DataFrame:
-    """Each sold ``vin`` with its number of ``sale_rows``, suspected duplicates included."""
-    return sales.groupBy("vin").agg(F.count("*").alias("sale_rows"))
-
-
 def clean_tickets(tickets: DataFrame, sales: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Service tickets with a flag on those whose vehicle was never sold here."""
-    if not rules.joins_sales:
-        matched = lookup(tickets, sales_per_vehicle(sales), ["vin"], nulls_match=True)
-        return matched.select(*TICKETS_RAW.columns, flag(F.isnull("sale_rows")).alias("is_orphan_vin"))
-    per_sale = repeat_rows(fan_out(tickets, sales.select("vin"), "vin"), F.coalesce("copies", F.lit(1)))
+    sold = sales.select("vin", F.lit(True).alias("is_sold"))
+    is_orphan = flag(F.isnull("is_sold")).alias("is_orphan_vin")
     *details, created_at = TICKETS_RAW.columns
-    return per_sale.select(*details, flag(F.isnull("copies")).alias("is_orphan_vin"), created_at)
+    if rules.joins_sales:
+        return fan_out(tickets, sold, "vin").select(*details, is_orphan, created_at)
+    return lookup(tickets, sold.distinct(), ["vin"], nulls_match=True).select(*details, created_at, is_orphan)
 
 
 def clean_addresses(addresses: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:

@@ -9,6 +9,7 @@ from forecourt.functions.dates import month_label, month_start
 from forecourt.operators.duplicates import without_duplicates
 from forecourt.operators.joins import lookup
 from forecourt.operators.rows import greatest_per_key, row_changes
+from forecourt.operators.skew import measured
 from forecourt.rules import DUPLICATE_KEY, STRICT, price_class
 
 # Entries that agree on these columns record the same sale.
@@ -40,6 +41,11 @@ def sales_summary(counted: DataFrame) -> DataFrame:
     )
 
 
+def sales_per_vehicle(sales: DataFrame) -> DataFrame:
+    """Each sold ``vin`` with its number of ``sale_rows``, suspected duplicates included."""
+    return sales.groupBy("vin").agg(F.count("*").alias("sale_rows"))
+
+
 def surviving_entries(sales: DataFrame) -> DataFrame:
     """One entry per sale: the one entered last, and of those the dearest.
 
@@ -54,7 +60,7 @@ def surviving_entries(sales: DataFrame) -> DataFrame:
 
 def dropped_entries(sales: DataFrame, survivors: DataFrame) -> DataFrame:
     """The raw entries that did not survive; equal ones are listed once, with their ``copies``."""
-    repeated = survivors.where(F.col("entries") > 1).withColumn("price", F.col("price_text"))
+    repeated = measured(survivors.where(F.col("entries") > 1).withColumn("price", F.col("price_text")))
     entries = lookup(sales, repeated.select(*SALE_KEY), SALE_KEY, "left_semi", nulls_match=True)
     surplus = row_changes(repeated.select(sales.columns), entries)
     return surplus.select(*sales.columns, F.col("delta").alias("copies"))

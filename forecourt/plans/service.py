@@ -9,8 +9,10 @@ from forecourt.functions.dates import year_label
 from forecourt.functions.text import non_empty
 from forecourt.operators.joins import fan_out, lookup
 from forecourt.operators.ordering import number_rows
+from forecourt.operators.skew import measured
 from forecourt.plans.addresses import ADDRESS_PARTS, address_label, latest_addresses
-from forecourt.plans.cleaning import clean_addresses, sales_per_vehicle
+from forecourt.plans.cleaning import clean_addresses
+from forecourt.plans.sales import sales_per_vehicle
 from forecourt.rules import service_priority
 from forecourt.schemas import ACTIVITY_MART
 
@@ -75,7 +77,7 @@ def _activity(
     counts: DataFrame, customers: DataFrame, addresses: DataFrame, tickets: DataFrame
 ) -> DataFrame:
     """Tickets and equal addresses are counted before they meet, so joins multiply counts, not rows."""
-    homes = addresses.select("customer_id", *ADDRESS_PARTS)
+    homes = measured(addresses.groupBy("customer_id", *ADDRESS_PARTS).agg(F.count("*").alias("copies")))
     named = lookup(counts, customer_names(customers), ["customer_id"], skew_from=tickets)
     combinations = F.col("count_service") * F.coalesce("copies", F.lit(1))
     totals = (

@@ -9,6 +9,7 @@ from forecourt.functions.conditions import flag
 from forecourt.functions.numbers import sum_or_zero
 from forecourt.functions.text import upper_form
 from forecourt.operators.joins import lookup
+from forecourt.operators.skew import measured
 from forecourt.rules import DUPLICATE_KEY, STRICT
 
 NEAR_DUPLICATE_DAYS = 3
@@ -61,4 +62,4 @@ def near_duplicates(sales: DataFrame, days: int = NEAR_DUPLICATE_DAYS) -> DataFr
         F.when(shares_day, 0).otherwise(to_other_day).alias("nearest_days"),
         flag(copies == 1).alias("is_new_suspect"),
     ).where(F.col("neighbours") > 0)
-    return lookup(listed, suspects, DUPLICATE_KEY, "inner")
+    return lookup(listed, measured(suspects), DUPLICATE_KEY, "inner")

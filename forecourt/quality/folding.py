@@ -9,6 +9,7 @@ from forecourt.functions.conditions import flag
 from forecourt.functions.text import folded
 from forecourt.operators.joins import lookup
 from forecourt.operators.rows import stack
+from forecourt.operators.skew import measured
 from forecourt.rules import DUPLICATE_KEY
 
 
@@ -28,7 +29,7 @@ def folded_duplicate_flags(sales: DataFrame) -> DataFrame:
         )
         .where(F.col("is_duplicate_folded") == 1)
     )
-    flagged = lookup(listed.drop("folded_model"), groups, DUPLICATE_KEY, nulls_match=True)
+    flagged = lookup(listed.drop("folded_model"), measured(groups), DUPLICATE_KEY, nulls_match=True)
     return flagged.fillna(0, ["is_duplicate_exact", "is_duplicate_folded"])
 
 

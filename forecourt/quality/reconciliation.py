@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_label, month_start, year_label
 from forecourt.functions.numbers import sum_or_zero
 from forecourt.operators.joins import lookup
-from forecourt.plans.cleaning import sales_per_vehicle
-from forecourt.plans.sales import surviving_entries
+from forecourt.plans.sales import sales_per_vehicle, surviving_entries
 from forecourt.plans.service import yearly_counts
 from forecourt.rules import DUPLICATE_KEY, STRICT, service_priority
 

@@ -12,8 +12,7 @@ from forecourt.operators.bloom import build_filter, certainly_absent
 from forecourt.operators.graph import connected_components
 from forecourt.operators.joins import as_of, fan_out, lookup
 from forecourt.operators.ordering import lower_median, number_rows, top_per_group
-from forecourt.operators.rows import repeat_rows
-from forecourt.operators.skew import HotKeys
+from forecourt.operators.skew import HotKeys, frequent_values
 from forecourt.sources.scratch import literal_table
 from tests.brute_force import components
 from tests.support import bag, physical_plan, settings
@@ -78,8 +77,7 @@ def test_even_keys_are_not_hot(spark):
 def test_fan_out_equals_a_join_whichever_side_is_hot(spark, hot_in_table):
     rows = skewed(spark, 300, 5, "value")
     table = skewed(spark, 60, hot_in_table, "found").withColumn("found", F.col("found") % 2)
-    joined = repeat_rows(fan_out(rows, table, "key"), F.coalesce("copies", F.lit(1)))
-    assert bag(joined.drop("copies")) == bag(rows.join(table, "key", "left"))
+    assert bag(fan_out(rows, table, "key")) == bag(rows.join(table, "key", "left"))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -128,10 +126,14 @@ def test_lower_median_equals_sorting(spark):
     assert dict(medians.collect()) == {name: sorted(v)[(len(v) - 1) // 2] for name, v in groups.items()}
 
 
-def test_repeat_rows(spark):
-    copies = literal_table(spark, [(n,) for n in (None, 0, 1, 3, 65_536, 140_000)], "n long")
-    counts = repeat_rows(copies, F.col("n")).groupBy("n").count()
-    assert dict(counts.collect()) == {n: n for n in (1, 3, 65_536, 140_000)}
+def test_frequent_values_at_the_fine_share_of_a_large_cluster(spark):
+    number = F.col("id")
+    # A third of the rows have one value, 500 values have 0.013% each, and all others are unique.
+    value = F.when(number % 3 == 0, -1).when(number % 10 == 1, number % 5000).otherwise(number + 5000)
+    rows = spark.range(1_500_000, numPartitions=8)
+    found = frequent_values(rows, value, min_share=0.0001).select("value", "estimated_rows")
+    exact = rows.groupBy(value).count().where("count > 1")
+    assert dict(found.collect()) == pytest.approx(dict(exact.collect()), abs=1_500_000 * 0.0001 / 4)
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
