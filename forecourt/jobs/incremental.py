@@ -87,7 +87,7 @@ def update_activity_mart(
         matched = lookup(rows, vehicles, ["vin"], "inner", nulls_match=True)
         return matched.where(F.isnull("from_year") | (year >= F.col("from_year"))).drop("from_year")
 
-    tickets = read("after_sales_raw")
+    tickets = read("after_sales_raw").select("service_ticket", "vin", "customer_id", "service_date")
     fresh = activity_from_raw(
         touched(tickets, F.year("service_date")),
         read("sales_raw"),

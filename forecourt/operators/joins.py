@@ -34,7 +34,7 @@ def lookup(
     keys = list(on)
     if not fits_broadcast(table):
         if hot := HotKeys.find(rows if skew_from is None else skew_from, on):
-            rows = rows.withColumn("_slice", hot.own_slice())
+            rows = rows.withColumn("_slice", hot.own_slice(rows))
             table = table.withColumn("_slice", hot.every_slice())
             keys.append("_slice")
 
@@ -60,9 +60,9 @@ def fan_out(
 
     hot_rows = HotKeys.find(rows if skew_from is None else skew_from, [key])
     hot_table = HotKeys.find(table, [key])
-    rows = rows.withColumn("_row_slice", hot_rows.own_slice())
+    rows = rows.withColumn("_row_slice", hot_rows.own_slice(rows))
     rows = rows.withColumn("_table_slice", hot_table.every_slice())
-    table = table.withColumns({"_table_slice": hot_table.own_slice(), "_matched": F.lit(True)})
+    table = table.withColumns({"_table_slice": hot_table.own_slice(table), "_matched": F.lit(True)})
     table = table.withColumn("_row_slice", hot_rows.every_slice())
     # A key that is hot in the table has partners, although some of its slices may hold none.
     return (
@@ -95,7 +95,7 @@ def as_of(
         .agg(F.max("version").alias("version"))
     )
     hot = HotKeys.find(rows if skew_from is None else skew_from, [key])
-    events = rows.withColumns({"_slice": hot.own_slice(), "_is_row": F.lit(True)}).unionByName(
+    events = rows.withColumns({"_slice": hot.own_slice(rows), "_is_row": F.lit(True)}).unionByName(
         versions.withColumn("_slice", hot.every_slice()).withColumn("_is_row", F.lit(False)),
         allowMissingColumns=True,
     )

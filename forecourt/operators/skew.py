@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, StringType
 
 from forecourt.sources.scratch import materialize
 
@@ -112,13 +112,16 @@ class HotKeys:
     def is_hot(self) -> Column:
         return self.slices() > 1
 
-    def own_slice(self) -> Column:
-        """The slice that a row goes to.
+    def own_slice(self, rows: DataFrame) -> Column:
+        """The slice that each of the rows goes to.
 
-        It follows the row's input partition: a hash would keep identical rows together, and a
+        It follows from the row's values and, to part identical rows, from its input partition. A
         random number would send a row elsewhere when a lost task is run again.
         """
-        return F.spark_partition_id() % self.slices() if self else F.lit(0)
+        if not self:
+            return F.lit(0)
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        return F.pmod(F.hash(*plain).cast("long") + F.spark_partition_id(), self.slices()).cast("int")
 
     def every_slice(self) -> Column:
         """Repeats a row for each slice of its key."""

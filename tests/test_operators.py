@@ -67,6 +67,13 @@ def test_identical_rows_of_a_hot_key_are_spread(spark):
         assert largest_task_share(fan_out(table, skewed(spark, 30_000, 5, "value"), "key")) < 1 / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_from_a_single_partition_is_spread(spark):
+    rows = skewed(spark, 30_000, 5, "value").coalesce(1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_task_share(lookup(rows, spark.range(97).toDF("key"), ["key"])) < 1 / 6
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_even_keys_are_not_hot(spark):
     assert not HotKeys.find(spark.range(10_000).select((F.col("id") % 500).alias("key")), ["key"])
