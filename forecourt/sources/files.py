@@ -49,13 +49,13 @@ class Folder:
             lines.readLine(line)
         return line.toString()
 
-    def create(self, name: str, text: str) -> bool:
-        """Make a new file appear with its whole text at once. False if the name is taken."""
+    def create(self, name: str, content: str | bytes) -> bool:
+        """Make a new file appear with its whole content at once. False if the name is taken."""
         if self.exists(name):
             return False
         draft = self._child(f"_draft-{uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         return self._fs.rename(draft, self._child(name))
 
     def _child(self, name: str):

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Sequence
-from functools import cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,27 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt.errors import ForecourtError
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, in a folder named for this application."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.split("[")[0] != "local":
-            raise ForecourtError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        shared = _local_mode_folder()
+    """An unused path under ``spark.checkpoint.dir``, in a folder named for this application.
+
+    A session without a checkpoint folder uses its warehouse folder, which executors share as well.
+    """
+    shared = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/forecourt-scratch"
+    )
     application = spark.sparkContext.applicationId
     return f"{shared.rstrip('/')}/forecourt-{application}/{purpose}-{uuid4().hex}"
 
 
-@cache
-def _local_mode_folder() -> str:
-    return tempfile.mkdtemp(prefix="forecourt-")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from Parquet.
 
