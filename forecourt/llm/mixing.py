@@ -69,10 +69,11 @@ class Mix:
         taken = (F.col("epochs") * size + in_last_epoch).alias("taken")
         return self._planned(self.sizes).select("doc_id", "size", "source_size", "target", taken, "source")
 
-    def documents(self) -> DataFrame:
+    def documents(self, recount: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
         """The mixed corpus: each row, with all its columns, once for every epoch that takes it.
 
         The one document per source in which the budget runs out ends there in its last epoch.
+        ``recount`` names columns that are functions of the text; they are worked out anew for it.
         """
         text = F.col("row.text").cast("string")
         planned = self._planned(boxed(self.docs, _source(), _key(self.seed))).withColumn(
@@ -84,6 +85,10 @@ class Mix:
         opening = F.regexp_substr(text, F.format_string(r"^(?:\s*+\S++){%d}+", "last_words"))
         is_cut = (F.col("pos") == F.col("epochs")) & (F.col("last_words") > 0)
         drawn = F.col("row").withField("text", F.when(is_cut, opening).otherwise(text))
+        for field in self.docs.schema:
+            if derive := (recount or {}).get(field.name):
+                value = F.when(is_cut, derive(opening).cast(field.dataType))
+                drawn = drawn.withField(field.name, value.otherwise(F.col("row")[field.name]))
         return planned.select("*", F.posexplode(copies)).select(drawn.alias("row")).select("row.*")
 
     def _planned(self, rows: DataFrame) -> DataFrame:
