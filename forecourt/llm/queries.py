@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.exact_dedup import find_copies
+from forecourt.llm.language_id import fit_languages, identify_languages
+from forecourt.llm.licenses import COMMON_NOTICES, distinct_labels, scan_licenses
+from forecourt.llm.masked_lm import fit_masked_model, score_documents
 from forecourt.llm.mixing import Mix, cyclic_weights, plan_mix
+from forecourt.llm.near_dedup import find_near_copies
+from forecourt.llm.neighbours import nearest_neighbours
+from forecourt.llm.packing import pack, split_into_pieces
+from forecourt.llm.resemblance import Resemblance
+from forecourt.llm.substring_dedup import remove_repeats
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.tokens import Vocabulary
 from forecourt.sources.scratch import new_scratch_path
 
+SEQUENCE_LENGTH = 2048
+
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -21,6 +31,45 @@ def training_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, cyclic_weights([3, 1, 2]), volume=1.5, max_epochs=2)
 
 
+def training_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = split_into_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=0), SEQUENCE_LENGTH)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens, as a row per piece."""
+    return training_layout(read_documents(spark, sf_dir))
+
+
+def declared_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licence labels and freedom of reuse, and where it names the four common licences."""
+    common = F.filter("findings", lambda finding: finding["phrase"].isin(*COMMON_NOTICES))
+    return scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(common).cast("long").alias("n_base"),
+        F.array_min(common["word"]).alias("first_word"),
+        F.array_max(common["word"]).alias("last_word"),
+        F.array_join(distinct_labels(common), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the third of them that is ``held_out``."""
+    docs = read_documents(spark, sf_dir)
+    predicted = identify_languages(docs, fit_languages(docs.where(~_is_held_out())))
+    return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the first one that has the same text, apart from white space."""
     return find_copies(read_documents(spark, sf_dir))
@@ -31,9 +80,35 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training_mix(read_documents(spark, sf_dir)).allocation()
 
 
+def pseudo_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under a masked model of the whole corpus."""
+    docs = read_documents(spark, sf_dir)
+    return score_documents(docs, fit_masked_model(docs))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document once every occurrence of a repeated 400-byte string is cut out."""
+    return remove_repeats(read_documents(spark, sf_dir), 400, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their four-word shingles."""
+    return find_near_copies(read_documents(spark, sf_dir), Resemblance(shingle_words=4, percent=80))
+
+
 def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token files, and list each document's place and checksum as read back."""
     path = new_scratch_path(spark, "tokens")
     write_token_files(read_documents(spark, sf_dir), Vocabulary.load("byte_bpe_50k.json", end_id=2), path)
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
