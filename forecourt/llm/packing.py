@@ -67,8 +67,8 @@ def pack(
     # The size of the plan depends on the capacity alone.
     slots = F.broadcast(literal_table(pieces.sparkSession, list(_slots(sequences)), _SLOTS))
 
-    plain = [stored[n] for n, field in enumerate(stored.schema) if isinstance(field.dataType, AtomicType)]
-    keyed = boxed(stored, length.alias("length"), F.xxhash64(*plain).alias("key"))
+    plain = [F.col("row")[field.name] for field in stored.schema if isinstance(field.dataType, AtomicType)]
+    keyed = boxed(stored, length.alias("length")).withColumn("key", F.xxhash64(*plain))
     place = F.col("rank") - F.col("first_rank")
     sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("each"))
     offset = F.col("first_offset") + place % F.col("each") * F.col("length")
