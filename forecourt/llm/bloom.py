@@ -71,6 +71,11 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def texts_for(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each ``doc`` among the stored rows, once, and of a few others."""
+    return BloomFilter.of(rows, "doc").split(texts, "doc")[0].dropDuplicates(["doc"])
+
+
 def _power_of_two(at_least: int) -> int:
     return 1 << max(at_least - 1, 0).bit_length()
 

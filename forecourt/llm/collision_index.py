@@ -47,7 +47,9 @@ class CollisionIndex:
         self._pages = np.empty(projected.shape, np.uint8)
         np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_size, axis=1)
 
-    def search(self, query: np.ndarray, k: int, excluded: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, query: np.ndarray, k: int, excluded: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and inner products of the ``k`` best found, best first, and how many were verified."""
         length = _lengths(query)
         centres = (self._directions[:, :-1] @ (query / length))[:, None]
@@ -70,12 +72,15 @@ class CollisionIndex:
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """For each vector, the number of arrays in which it lies within the query's window."""
-        first = (self._page_starts < centres - _HALF_WIDTH * radius).sum(axis=1, dtype=np.uint8, keepdims=True)
-        last = (self._page_starts <= centres + _HALF_WIDTH * radius).sum(axis=1, dtype=np.uint8, keepdims=True)
+        first = self._page_of(centres - _HALF_WIDTH * radius)
+        last = self._page_of(centres + _HALF_WIDTH * radius)
         # A page before the first wraps around to a large number.
         inside = self._pages - first <= last - first
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
+    def _page_of(self, projections: np.ndarray) -> np.ndarray:
+        return (self._page_starts < projections).sum(axis=1, dtype=np.uint8, keepdims=True)
+
 
 @cache
 def collision_threshold(projections: int, miss_rate: float) -> int:

@@ -81,7 +81,8 @@ def fit_languages(docs: DataFrame, *, centroids: int = 4, texts_per_language: in
             spelt = spell(row.text)
             texts.append(vectorize(spelt, idf))
             starts = [row.key % max(len(spelt) - length, 1) for length in _LENGTHS]
-            excerpts.append([vectorize(spelt[n : n + size], idf) for n, size in zip(starts, _LENGTHS, strict=True)])
+            stretches = (spelt[start:][:length] for start, length in zip(starts, _LENGTHS, strict=True))
+            excerpts.append([vectorize(stretch, idf) for stretch in stretches])
         membership, sums = cluster(texts, np.clip(len(texts) // _TEXTS_PER_CENTROID, 1, centroids))
         floors = _usual_cosines(texts, excerpts, membership, sums)
         yield from ((row.lang, column, sums[:, column], floors) for column in np.unique(membership))

@@ -135,7 +135,8 @@ def fit_masked_model(
     for turn in range(epochs * merges):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == turn % merges)
         rate = learning_rate / math.sqrt(1 + turn)
-        network = _train(part.coalesce(context.defaultParallelism), shared, network, masked_share, rate, (seed, turn))
+        per_core = part.coalesce(context.defaultParallelism)
+        network = _train(per_core, shared, network, masked_share, rate, (seed, turn))
     return MaskedModel(shared, counts.where(~is_listed), network)
 
 
@@ -154,7 +155,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         lexicon = shared.value
         for block in text_blocks(batches):
             reading = lexicon.read(block["text"], network.shape.radius)
-            terms = lexicon.log_counts.take(reading.ranks) - np.log(lexicon.class_counts).take(reading.classes)
+            terms = lexicon.log_counts.take(reading.ranks)
+            terms -= np.log(lexicon.class_counts).take(reading.classes)
             for start in range(0, len(terms), _SCORING_BATCH):
                 chosen = slice(start, start + _SCORING_BATCH)
                 terms[chosen] += network.log_probabilities(*reading.masked(chosen))
@@ -239,7 +241,8 @@ def _train(
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         for block in text_blocks(batches):
             reading = lexicon.value.read(block["text"], network.shape.radius)
-            targets = random.choice(len(reading.tokens), math.ceil(masked_share * len(reading.tokens)), replace=False)
+            size = len(reading.tokens)
+            targets = random.choice(size, math.ceil(masked_share * size), replace=False)
             for start in range(0, len(targets), _TRAINING_BATCH):
                 trainer.step(*reading.masked(targets[start : start + _TRAINING_BATCH]))
         if trainer.examples:

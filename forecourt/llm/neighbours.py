@@ -55,7 +55,8 @@ def nearest_neighbours(
         index = CollisionIndex(*_as_matrix(stored.sort_by("vec_id")), projections, miss_rate, seed)
         query_ids, matrix = _as_matrix(asking)
         answers = [
-            index.search(query, k, own if skip_own_id else None) for own, query in zip(query_ids, matrix, strict=True)
+            index.search(query, k, own_id if skip_own_id else None)
+            for own_id, query in zip(query_ids, matrix, strict=True)
         ]
         ids, scores, _ = zip(*answers, strict=True)
         repeated = np.repeat(query_ids, [len(some) for some in ids])

@@ -40,7 +40,8 @@ def split_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) ->
             owner = np.repeat(np.arange(len(block)), counts)
             piece = np.arange(len(owner)) - bounds_of(counts)[owner]
             cuts = np.append(bounds[owner] + piece * capacity, len(ids))
-            yield [block["doc_id"].take(owner), piece, piece * capacity, np.diff(cuts), binary_slices(ids, cuts)]
+            owner_ids = block["doc_id"].take(owner)
+            yield [owner_ids, piece, piece * capacity, np.diff(cuts), binary_slices(ids, cuts)]
 
     texts = docs.select(doc_id(), text_bytes())
     return map_batches(texts, split, "doc_id long, piece int, start long, length long, ids binary")

@@ -35,7 +35,11 @@ def plan_sequences(lengths: Mapping[int, int], capacity: int, groups: int, small
     for configuration, copies in _whole_configurations(sizes, demand, capacity):
         runs = [((), copies)]
         for size in np.repeat(sizes, configuration):
-            runs = [(_add(held, length, 1), n) for held, count in runs for length, n in _take(members[size], count)]
+            runs = [
+                (_add(held, length, 1), taken)
+                for held, count in runs
+                for length, taken in _take(members[size], count)
+            ]
         for held, count in runs:
             sequences[held] += count
 
@@ -46,7 +50,9 @@ def plan_sequences(lengths: Mapping[int, int], capacity: int, groups: int, small
     return best_fit(sequences, rest, capacity)
 
 
-def best_fit(sequences: Mapping[Contents, int], lengths: Mapping[int, int], capacity: int) -> Counter[Contents]:
+def best_fit(
+    sequences: Mapping[Contents, int], lengths: Mapping[int, int], capacity: int
+) -> Counter[Contents]:
     """Put each piece, longest first, into the fullest sequence that has room, or else into a new one."""
     by_room: dict[int, Counter[Contents]] = defaultdict(Counter)
     for held, count in sequences.items():
@@ -111,7 +117,9 @@ def _whole_configurations(
                 yield configurations[row], copies
 
 
-def _fractional_packing(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _fractional_packing(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The revised simplex method: a configuration per size, and how often to use each."""
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))

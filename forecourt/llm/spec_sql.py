@@ -24,7 +24,9 @@ WITH RECURSIVE split AS (
     FROM split
     WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ), links AS (
     SELECT one, other
     FROM (

@@ -22,10 +22,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.bloom import BloomFilter, sparse_join
+from forecourt.llm.bloom import BloomFilter, sparse_join, texts_for
 from forecourt.llm.columns import identity, text_bytes
 from forecourt.llm.suffix_array import longest_previous_factors, sort_suffixes
-from forecourt.llm.tasks import BLOCK_BYTES, Batches, bounds_of, map_batches, map_groups, map_rows, text_blocks
+from forecourt.llm.tasks import (
+    BLOCK_BYTES,
+    Batches,
+    bounds_of,
+    map_batches,
+    map_groups,
+    map_rows,
+    text_blocks,
+)
 from forecourt.llm.words import eight_bytes
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
@@ -88,7 +96,7 @@ class _Search:
         def with_bytes(wanted: DataFrame) -> DataFrame:
             # A list per document, so that a long text is not copied for each of its passages.
             lists = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("*")).alias("wanted")))
-            joined = BloomFilter.of(lists, "doc").split(texts, "doc")[0].dropDuplicates(["doc"]).join(lists, "doc")
+            joined = texts_for(lists, texts).join(lists, "doc")
             filled = F.transform(
                 "wanted",
                 lambda p: p.withField("bytes", F.col("text").substr(p.start + 1, self._length(p.windows))),
@@ -112,7 +120,9 @@ class _Search:
 
         return map_batches(texts, find_passages, f"doc struct<doc_id: long, version: int>, {_PASSAGE}")
 
-    def _marks(self, passages: DataFrame, with_bytes: Callable[[DataFrame], DataFrame], most: int) -> DataFrame:
+    def _marks(
+        self, passages: DataFrame, with_bytes: Callable[[DataFrame], DataFrame], most: int
+    ) -> DataFrame:
         """The marks of each ``owner``, given passages of at ``most`` that many windows."""
         shared = [name for name in ("windows", "phase", "anchor", "bytes") if name in passages.columns]
         distinct = materialize(
@@ -158,6 +168,7 @@ class _Search:
         shift = F.greatest(F.col("line") - (most - 1), F.lit(0))
         windows = F.least("line", last_window) - shift + 1
         content = F.col("bytes").substr(shift + 1, self._length(windows))
+        in_every_window = F.col("bytes").substr(F.col("line") + 1, F.lit(self.min_length - most + 1))
         return passages.withColumn("line", F.explode(grid)).select(
             F.col("fingerprint").alias("owner"),
             shift.alias("shift"),
@@ -165,7 +176,7 @@ class _Search:
             (F.col("start") + shift).alias("start"),
             windows.alias("windows"),
             (F.col("line") - shift).alias("phase"),
-            F.xxhash64(F.col("bytes").substr(F.col("line") + 1, F.lit(self.min_length - most + 1))).alias("anchor"),
+            F.xxhash64(in_every_window).alias("anchor"),
             F.unhex(F.md5(content)).alias("fingerprint"),
             content.alias("bytes"),
         )
@@ -181,7 +192,8 @@ class _Search:
             .agg(F.collect_list("mark").alias("marks"), F.min("earliest").alias("earliest"))
         )
         goes_whole = place != F.col("earliest") if self.keep_first else F.isnotnull("earliest")
-        marks = F.when(goes_whole, F.array(F.struct(F.lit(0), "windows")).cast(_MARKS)).otherwise(F.col("marks"))
+        whole = F.array(F.struct(F.lit(0), "windows")).cast(_MARKS)
+        marks = F.when(goes_whole, whole).otherwise(F.col("marks"))
         return (
             lookup(passages.drop("bytes", "anchor", "phase"), verdicts, ["fingerprint"], "inner")
             .select("owner", "shift", F.inline(marks))

@@ -31,7 +31,7 @@ class Shape:
     def split(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of a flat vector: embeddings, hidden weights and biases, output weights and biases."""
         ends = np.cumsum([math.prod(layer) for layer in self.layers()])
-        return [part.reshape(layer) for part, layer in zip(np.split(flat, ends[:-1]), self.layers(), strict=True)]
+        return list(map(np.reshape, np.split(flat, ends[:-1]), self.layers()))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,8 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 def byte_classes(*apart: str) -> bytes:
     """A table that gives white space class 0, each of the sets a class, and all other bytes a last one."""
     sets = [members.encode() for members in (string.whitespace, *apart)]
-    return bytes(next((n for n, members in enumerate(sets) if code in members), len(sets)) for code in range(256))
+    listed = {code: number for number, members in enumerate(sets) for code in members}
+    return bytes(listed.get(code, len(sets)) for code in range(256))
 
 
 class Words(NamedTuple):

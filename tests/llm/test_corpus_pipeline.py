@@ -12,14 +12,16 @@ COLUMNS = "doc_id long, text string, lang string, source string"
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
-    clean = [(n, prose(n, 150, lang), lang, f"site{n % 3}") for n, lang in enumerate(["north", "south"] * 30, 100)]
+    languages = enumerate(["north", "south"] * 30, 100)
+    clean = [(n, prose(n, 150, lang), lang, f"site{n % 3}") for n, lang in languages]
     planted = [
         (200, "το γρήγορο καφέ σκυλί πηδά πάνω από τον φράχτη", None, "site0"),
         (201, prose(100, 150).replace(" ", "\n "), "north", "site1"),
         (202, edited(prose(102, 150), 1, 2), "north", None),
     ]
     odd = [(doc_id, text, None, None) for doc_id, text in odd_rows()[:-1]]
-    tables = [corpus(spark, [*clean, *planted, *odd], COLUMNS).withColumn("n_chars", F.length("text").cast("long"))]
+    docs = corpus(spark, [*clean, *planted, *odd], COLUMNS)
+    tables = [docs.withColumn("n_chars", F.length("text").cast("long"))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], "unused")))
     *documents, packed = tables

@@ -25,7 +25,8 @@ def brute_force(rows):
 
 
 def test_the_query_matches_its_sql(spark, larger_sample_dir):
-    assert_matches_sql(queries.exact_copies(spark, larger_sample_dir), larger_sample_dir, spec_sql.EQUAL_TEXTS)
+    found = queries.exact_copies(spark, larger_sample_dir)
+    assert_matches_sql(found, larger_sample_dir, spec_sql.EQUAL_TEXTS)
 
 
 @pytest.mark.parametrize("words", [1, MAX_WORDS])

@@ -17,9 +17,10 @@ COLUMNS = "doc_id long, text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     """One language in two scripts, with a tenth of its texts mislabelled, and a second one."""
-    kinds = [("north", "twin")] * 60 + [("east", "twin")] * 60 + [("south", "twin")] * 12 + [("south", "south")] * 60
+    kinds = [("north", "twin"), ("east", "twin"), ("south", "south")] * 60 + [("south", "twin")] * 12
     rows = [(n, prose(n, 20 + 3 * (n % 50), script), lang) for n, (script, lang) in enumerate(kinds)]
-    return fit_languages(corpus(spark, [*rows, (None, "1234", "digits"), (1, "abc", None), (2, None, "x")], COLUMNS))
+    useless = [(None, "1234", "digits"), (1, "abc", None), (2, None, "x")]
+    return fit_languages(corpus(spark, rows + useless, COLUMNS))
 
 
 def test_held_out_documents_are_recognised_without_their_labels(spark, larger_sample_dir, tmp_path):
@@ -56,7 +57,8 @@ def test_odd_rows(spark, model):
     docs = corpus(spark, rows)
     has_letter = [any(map(str.isalpha, text or "")) for _, text in rows]
     assert bag(identify_languages(docs, model), "doc_id", "lang_pred", "rejected") == bag(
-        (doc_id, "twin" if known else "und", not known) for (doc_id, _), known in zip(rows, has_letter, strict=True)
+        (doc_id, "twin" if known else "und", not known)
+        for (doc_id, _), known in zip(rows, has_letter, strict=True)
     )
     assert bag(drop_rejected(docs, model)) == bag(docs.where(F.col("text").rlike("[a-z]")))
 
@@ -70,7 +72,8 @@ def test_a_long_text_is_counted_alike_in_chunks(monkeypatch):
 
 
 def test_one_text_per_language_is_enough_and_ties_go_to_the_first(spark):
-    tiny = fit_languages(corpus(spark, [(1, "kari sto", "b"), (2, "kari sto", "a"), (3, "lami", "c")], COLUMNS))
+    rows = [(1, "kari sto", "b"), (2, "kari sto", "a"), (3, "lami", "c")]
+    tiny = fit_languages(corpus(spark, rows, COLUMNS))
     assert [tiny.classify(text, 0.4)[::2] for text in ("kari", "lamicho")] == [("a", False), ("c", False)]
 
 

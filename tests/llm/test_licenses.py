@@ -89,7 +89,8 @@ def test_labels_and_scores(spark):
 def test_the_query_counts_every_place(spark, sample_dir, tmp_path):
     dice = random.Random(5)
     pieces = ["CC", "by", "mit", "License", "apache", "gnu general", "PUBLIC", "é", "K", "cc by"]
-    noise = ["".join(dice.choice(pieces) + dice.choice([" ", "-", "_\n", ""]) for _ in range(300)) for _ in range(20)]
+    joined = [piece + gap for piece in pieces for gap in (" ", "-", "_\n", "")]
+    noise = ["".join(dice.choices(joined, k=300)) for _ in range(20)]
     rows = [(doc["doc_id"], doc["text"]) for doc in read_export(sample_dir, "documents")]
     rows += [*odd_rows(), *enumerate(noise, 1000), (2000, "cc by cc by mit license")]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

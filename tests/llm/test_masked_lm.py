@@ -21,7 +21,8 @@ VERBS = [f"{stem}{n}ed" for n, stem in enumerate(["ven", "dag"] * 20)]
 
 def sentences(seed, count=20):
     dice = random.Random(seed)
-    return " ".join(f"the {dice.choice(NOUNS)} {dice.choice(VERBS)} a {dice.choice(NOUNS)} ." for _ in range(count))
+    slots = [["the"], NOUNS, VERBS, ["a"], NOUNS, ["."]]
+    return " ".join(map(dice.choice, slots * count))
 
 
 def shuffled(text):

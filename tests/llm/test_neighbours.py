@@ -21,9 +21,10 @@ def recall(found, vectors, query_ids, k):
     for query_id in query_ids:
         exact = dict(zip(ids.tolist(), matrix @ vectors[query_id], strict=True))
         del exact[query_id]
-        answer = sorted((row for row in found if row.query_id == query_id), key=lambda row: (-row.score, row.vec_id))
+        answer = [row for row in found if row.query_id == query_id]
+        answer.sort(key=lambda row: (-row.score, row.vec_id))
         assert [row.rank for row in answer] == list(range(1, k + 1))
-        assert [row.score for row in answer] == pytest.approx([exact[row.vec_id] for row in answer], rel=1e-12)
+        assert all(row.score == pytest.approx(exact[row.vec_id], rel=1e-12) for row in answer)
         hits += sum(row.score >= sorted(exact.values())[-k] - 1e-9 for row in answer)
     return hits / k / len(query_ids)
 
@@ -31,7 +32,7 @@ def recall(found, vectors, query_ids, k):
 def test_the_query_finds_the_true_neighbours(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_export(sample_dir, "embeddings")}
     found = queries.nearest_embeddings(spark, sample_dir)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
     assert recall(found.collect(), vectors, [n for n in vectors if n % 20 == 0], 20) >= 0.95
 
 
@@ -59,13 +60,15 @@ def test_on_clustered_vectors_few_are_verified():
 def test_odd_rows_ties_and_too_few_candidates(spark):
     usable = [(1, [1, 0]), (2, [2, 5]), (3, [2, -1]), (3, [2, -1]), (4, [-3, 0]), (5, [0, 1]), (5, [1, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [-math.inf, 1]]
-    rows = [*usable, *enumerate(unusable, 10), (None, [9, 9]), (20, [1, 2, 3]), (21, [1e-200, 0, 0]), (30, [1])]
+    other_lengths = [(20, [1, 2, 3]), (21, [1e-200, 0, 0]), (30, [1])]
+    rows = [*usable, *enumerate(unusable, 10), (None, [9, 9]), *other_lengths]
     table = corpus(spark, rows, COLUMNS)
     found = nearest_neighbours(table.where("vec_id = 1 OR vec_id >= 10 OR vec_id IS NULL"), table, 20)
     assert bag(found) == bag(
         [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 5, 1.0), (1, 4, 4, -3.0), (20, 1, 21, 0.0), (21, 1, 20, 0.0)]
     )
-    assert bag(nearest_neighbours(table.where("vec_id = 30"), table, 1, skip_own_id=False)) == bag([(30, 1, 30, 1.0)])
+    itself = nearest_neighbours(table.where("vec_id = 30"), table, 1, skip_own_id=False)
+    assert bag(itself) == bag([(30, 1, 30, 1.0)])
 
 
 def test_an_empty_side_gives_no_rows(spark):

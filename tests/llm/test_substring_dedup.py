@@ -31,7 +31,8 @@ def brute_force(rows, length, keep_first):
                     removed[start : start + length] = b"\1" * length
                 seen.add(window)
         spans = tuple(match.span() for match in re.finditer(b"\1+", removed))
-        yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, removed, strict=True) if not gone)
+        kept = bytes(byte for byte, gone in zip(text, removed, strict=True) if not gone)
+        yield doc_id, len(text), spans, kept
 
 
 def results(docs, *args, **options):
@@ -44,7 +45,7 @@ def tangled_rows():
     dice = random.Random(2)
     passages = [prose(seed, 40)[:size] for seed, size in enumerate([20, 23, 24, 25, 40, 90])]
     texts = [
-        "".join(dice.choice([*passages, *(prose(dice.getrandbits(30), 2) for _ in range(6))]) for _ in range(6))
+        "".join(dice.choice([dice.choice(passages), prose(dice.getrandbits(30), 2)]) for _ in range(6))
         for _ in range(60)
     ]
     texts += ["".join(dice.choices("ab", weights=[9, 1], k=150)) for _ in range(8)]
@@ -53,7 +54,11 @@ def tangled_rows():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=8, max_size=60).map(bytes), st.integers(1, 8), st.integers(1, 8))
+@given(
+    st.lists(st.sampled_from([0, 1, 255]), min_size=8, max_size=60).map(bytes),
+    st.integers(1, 8),
+    st.integers(1, 8),
+)
 def test_longest_previous_factors(data, depth, floor):
     suffixes = [data[n : n + depth] for n in range(len(data) - depth + 1)]
     order, common = sort_suffixes(data, np.arange(len(suffixes)), depth)
