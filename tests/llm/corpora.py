@@ -53,7 +53,7 @@ def odd_rows() -> list[tuple]:
         (6, prose(6, 90)),
         (6, prose(7, 90)),
         (None, prose(8, 90)),
-        (-(2**63), "É \x00 🏠 <|endoftext|> x"),
+        (-(2**63), "É\u00a0\x00 🏠 <|endoftext|> x"),
     ]
 
 

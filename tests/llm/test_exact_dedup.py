@@ -31,7 +31,7 @@ def test_the_query_matches_its_sql(spark, larger_sample_dir):
 
 @pytest.mark.parametrize("words", [1, MAX_WORDS])
 def test_odd_rows_and_a_hot_group_whatever_the_filter_size(spark, as_if_large, words):
-    spellings = ["a b", "a \t\r\nb", "a\x0bb", " a b", "a b ", "a b", "A b", "a\x1cb"]
+    spellings = ["a b", "a \t\r\nb", "a\x0bb", " a b", "a b ", "a\u00a0b", "A b", "a\x1cb"]
     rows = [*odd_rows(), (None, "a b"), *enumerate(spellings, 10), *((n, "hot") for n in range(100, 400))]
     assert bag(find_copies(corpus(spark, rows), max_filter_words=words)) == bag(brute_force(rows))
 

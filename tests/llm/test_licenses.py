@@ -88,7 +88,7 @@ def test_labels_and_scores(spark):
 
 def test_the_query_counts_every_place(spark, sample_dir, tmp_path):
     dice = random.Random(5)
-    pieces = ["CC", "by", "mit", "License", "apache", "gnu general", "PUBLIC", "é", "K", "cc by"]
+    pieces = ["CC", "by", "mit", "License", "apache", "gnu general", "PUBLIC", "é", "K", "cc\u00a0by"]
     joined = [piece + gap for piece in pieces for gap in (" ", "-", "_\n", "")]
     noise = ["".join(dice.choices(joined, k=300)) for _ in range(20)]
     rows = [(doc["doc_id"], doc["text"]) for doc in read_export(sample_dir, "documents")]

@@ -67,7 +67,8 @@ def test_longest_previous_factors(data, depth, floor):
         max((len(os.path.commonprefix([suffix, earlier])) for earlier in suffixes[:n]), default=0)
         for n, suffix in enumerate(suffixes)
     ]
-    assert longest_previous_factors(order, common, floor).tolist() == [n if n >= floor else 0 for n in longest]
+    factors = longest_previous_factors(order, common, floor)
+    assert factors.tolist() == [n if n >= floor else 0 for n in longest]
 
 
 @pytest.mark.parametrize("keep_first", [True, False])

@@ -19,7 +19,7 @@ from tests.llm.corpora import corpus, odd_rows, plain_ids, prose
 from tests.support import bag, read_export
 
 FRAGMENTS = [
-    *"ab'ééİΣ×7,.!<| \t\n\r  \u0085字🏠\x00",
+    *"ab'ée\u0301İΣ×7,.!<| \t\n\r\u00a0\u2003\u0085字🏠\x00",
     *("'s", "'ll", "The", "  ", "<|endoftext|>", "<|startoftext|>"),
 ]
 
