@@ -7,20 +7,22 @@
 4. The links are joined into connected components.
 
 No task holds a whole large bucket, and pairs are never rows. The unit of work is a tile, which has a
-bounded number of members and returns at most one link for each. A small bucket is one tile. A large one is
+bounded amount of text and returns at most one link per member. A small bucket is one tile. A large one is
 dealt into blocks, differently in each band, and comparing within a few of those already connects a crowd
-of near copies. Only the members outside a bucket's largest component then meet all of its blocks.
+of near copies. Members with too many shingles of their own, such as pages that share only a template, are
+then ruled out by counting. Only what still lies outside a bucket's largest component meets all its blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.bloom import BloomFilter, sparse_join
+from forecourt.llm.bloom import BloomFilter, sparse_join, texts_for
 from forecourt.llm.columns import boxed, identity, text_bytes
 from forecourt.llm.resemblance import BAND_BYTES, Resemblance
 from forecourt.llm.set_sketch import sketch
@@ -30,14 +32,14 @@ from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
 _DOC = "doc struct<doc_id: long, version: int>"
-# A document weighs one more for each so many shingles, which bounds the text in a tile as well.
-_SHINGLES_PER_WEIGHT = 8192
+# A document weighs its shingles and this much more, which bounds the members of a block as well.
+_BASE_WEIGHT = 1024
 # The number of large buckets in whose blocks a document is compared at first.
 _TRIAL_BUCKETS = 3
 
 
 def find_near_copies(
-    docs: DataFrame, resemblance: Resemblance = Resemblance(), *, block_size: int = 128
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), *, block_shingles: int = 1 << 20
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -45,20 +47,20 @@ def find_near_copies(
     anything but ASCII white space, with A to Z lower-cased. A null text or one without words has no
     shingle and no link, and neither has a row without an id any link. Rows that share an id are compared
     each by its own text, and may join each other's components. Other columns are ignored, and no rows give
-    no rows. ``block_size``, the documents per block, does not change the result.
+    no rows. ``block_shingles``, the size of a block, does not change the result.
     """
-    return _components(docs, resemblance, block_size).drop("doc")
+    return _components(docs, resemblance, block_shingles).drop("doc")
 
 
 def drop_near_copies(
-    docs: DataFrame, resemblance: Resemblance = Resemblance(), *, block_size: int = 128
+    docs: DataFrame, resemblance: Resemblance = Resemblance(), *, block_shingles: int = 1 << 20
 ) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns; repeats of such a row stay too."""
-    dropped = materialize(_components(docs, resemblance, block_size).where("NOT kept").select("doc"))
+    dropped = materialize(_components(docs, resemblance, block_shingles).where("NOT kept").select("doc"))
     return sparse_join(boxed(docs, identity()), dropped, "doc", "left_anti").select("row.*")
 
 
-def _components(docs: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
+def _components(docs: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
     texts = docs.select(identity(), text_bytes())
     sketches = materialize(_sketch_texts(texts, resemblance))
     can_link = F.isnotnull("doc.doc_id") & (F.col("n_shingles") > 0)
@@ -67,14 +69,16 @@ def _components(docs: DataFrame, resemblance: Resemblance, block_size: int) -> D
         .groupBy("fingerprint", "n_shingles")
         .agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch"))
     )
-    members = _bucket_members(nodes, resemblance, block_size)
+    members = _bucket_members(nodes, resemblance, block_shingles)
     groups = _connect(_compare(_tiles_within_blocks(members), nodes, texts, resemblance))
 
-    unsettled = _unsettled_members(members.where("blocks > 1"), groups, block_size)
-    if not unsettled.isEmpty():
-        links = _compare(_tiles_across_blocks(unsettled), nodes, texts, resemblance)
-        if not links.isEmpty():
-            groups = _connect(links.union(groups))
+    if not (crowds := members.where("blocks > 1").drop("blocks")).isEmpty():
+        unsettled = _unsettled_members(_with_group(crowds, groups), block_shingles)
+        if not unsettled.isEmpty():
+            unsettled = _unsettled_members(_without_loners(unsettled, texts, resemblance), block_shingles)
+        if not unsettled.isEmpty():
+            links = _compare(_tiles_across_blocks(unsettled), nodes, texts, resemblance)
+            groups = groups if links.isEmpty() else _connect(links.union(groups))
 
     firsts = _with_group(nodes.select("fingerprint", "doc"), groups).select("fingerprint", "group")
     linkable = sketches.where(can_link).select("doc", "n_shingles", "fingerprint")
@@ -99,15 +103,16 @@ def _sketch_texts(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     return map_batches(texts, sketch_texts, f"{_DOC}, n_shingles long, fingerprint binary, sketch binary")
 
 
-def _bucket_members(nodes: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
+def _bucket_members(nodes: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
     """A row per document and ``bucket`` that it shares with another, and the ``blocks`` that this needs."""
     band = F.explode(F.sequence(F.lit(0), F.lit(resemblance.bands - 1))).alias("band")
     registers = F.col("sketch").substr(F.col("band") * BAND_BYTES + 1, F.lit(BAND_BYTES))
-    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(block_size)).alias("weight")
-    banded = nodes.select("*", band).select("doc", "band", weight, F.xxhash64("band", registers).alias("bucket"))
+    bucket = F.xxhash64("band", registers).alias("bucket")
+    banded = nodes.select("*", band).select("doc", "n_shingles", "band", bucket)
+    blocks = F.ceil(_total_weight(block_shingles) / block_shingles)
     shared = materialize(
         banded.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.ceil(F.sum("weight") / block_size).alias("blocks"))
+        .agg(F.count("*").alias("members"), blocks.alias("blocks"))
         .where("members > 1")
         .drop("members")
     )
@@ -115,6 +120,10 @@ def _bucket_members(nodes: DataFrame, resemblance: Resemblance, block_size: int)
     return materialize(lookup(possible, shared, ["bucket"], "inner"))
 
 
+def _total_weight(block_shingles: int) -> Column:
+    return F.sum(F.least(F.col("n_shingles") + _BASE_WEIGHT, F.lit(block_shingles)))
+
+
 def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc"), blocks)
 
@@ -127,7 +136,8 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     return (
         members.where(is_whole)
         .unionByName(trials.drop("turn"))
-        .groupBy("bucket", _block("blocks"), F.when(is_whole, F.col("band")).otherwise(0).alias("earlier_bands"))
+        .withColumn("earlier_bands", F.when(is_whole, F.col("band")).otherwise(0))
+        .groupBy("bucket", _block("blocks"), "earlier_bands")
         .agg(F.sort_array(F.collect_list("doc")).alias("docs"))
         .groupBy("docs")
         .agg(F.min("earlier_bands").alias("earlier_bands"))
@@ -137,23 +147,50 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled_members(members: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
-    """The members of buckets that span several components, with the ``main`` one and the others' blocks."""
-    if members.isEmpty():
-        return members
-    grouped = materialize(_with_group(members, groups))
-    stray_weight = F.sum("weight") - F.max("weight")
+def _unsettled_members(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of buckets that span several groups.
+
+    Adds the bucket's ``main`` group, the size of its ``smallest`` set, and the blocks that it needs for all
+    members and for the strays, which are those outside the main group.
+    """
+    members, weight = materialize(members), F.col("weight")
     mixed = (
-        grouped.groupBy("bucket", "group")
-        .agg(F.sum("weight").alias("weight"))
+        members.groupBy("bucket", "group")
+        .agg(_total_weight(block_shingles).alias("weight"), F.min("n_shingles").alias("smallest"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "group"))["group"].alias("main"),
-            F.ceil(stray_weight / block_size).alias("stray_blocks"),
+            F.max(F.struct(weight, "group"))["group"].alias("main"),
+            F.min("smallest").alias("smallest"),
+            F.ceil(F.sum(weight) / block_shingles).alias("blocks"),
+            F.ceil((F.sum(weight) - F.max(weight)) / block_shingles).alias("stray_blocks"),
         )
         .where("stray_blocks > 0")
     )
-    return materialize(lookup(grouped, materialize(mixed), ["bucket"], "inner"))
+    return lookup(members, materialize(mixed), ["bucket"], "inner")
+
+
+def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Drop the members that cannot have a link even if one other had every shingle that any other has."""
+
+    def list_shingles(batches: Batches) -> Iterator[list]:
+        for block in text_blocks(batches):
+            sets = list(resemblance.shingle_sets(block["text"]))
+            owners = block["doc"].take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            yield [*owners.flatten(), np.concatenate(sets).view(np.int64)]
+
+    own = (
+        map_batches(texts_for(members, texts), list_shingles, "doc_id long, version int, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "version")))
+        .where("holders = 1")
+        .groupBy(F.struct("doc_id", "version").alias("doc"))
+        .agg(F.count("*").alias("own"))
+    )
+    size = F.col("n_shingles")
+    common = size - F.coalesce("own", F.lit(0))
+    least_union = size + F.greatest(F.col("smallest") - common, F.lit(0))
+    viable = members.join(own, "doc", "left").where(100 * common >= resemblance.percent * least_union)
+    return viable.select("doc", "n_shingles", "band", "bucket", "group")
 
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
@@ -180,19 +217,19 @@ def _compare(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, resemblance:
 
     def screen(rows: Iterator) -> Iterator[tuple]:
         members = list(rows)
-        partners = {one: others.tolist() for one, others in resemblance.candidates(members)}
-        for place in set(partners).union(*partners.values()):
-            member = members[place]
-            yield member.tile, place, member.doc, member.group, partners.get(place, [])
+        yield from (
+            (members[place].tile, place, members[place].doc, members[place].group, partners)
+            for place, partners in resemblance.candidates(members)
+        )
 
     def verify(rows: Iterator) -> Iterator[tuple]:
         return resemblance.links(list(rows))
 
     sketched = sparse_join(nodes.drop("fingerprint"), materialize(tiles), "doc", "inner")
-    ddl = f"tile binary, place int, {_DOC}, group long, partners array<int>"
+    ddl = f"tile binary, place int, {_DOC}, group long, partners binary"
     candidates = materialize(map_groups(sketched, "tile", ["sought", "doc"], screen, ddl))
-    needed = BloomFilter.of(candidates, "doc").split(texts, "doc")[0].dropDuplicates(["doc"])
-    return materialize(map_groups(candidates.join(needed, "doc"), "tile", ["place"], verify, "a long, b long"))
+    with_texts = candidates.join(texts_for(candidates, texts), "doc")
+    return materialize(map_groups(with_texts, "tile", ["place"], verify, "a long, b long"))
 
 
 def _connect(links: DataFrame) -> DataFrame:

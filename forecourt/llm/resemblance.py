@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 from forecourt.llm.set_sketch import REGISTER_TYPE, estimate_jaccard
-from forecourt.llm.tasks import text_blocks
-from forecourt.llm.words import Words, byte_classes, scramble
+from forecourt.llm.tasks import bounds_of, text_blocks
+from forecourt.llm.words import Words, byte_classes
 
 # Four 16-bit registers make a band, which is then a 64-bit number.
 BAND_REGISTERS = 4
@@ -59,8 +59,8 @@ class Resemblance:
             shingles = np.sort(by_length[length - 1][first : end - length + 1])
             yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
-    def candidates(self, members: Sequence) -> Iterator[tuple[int, np.ndarray]]:
-        """Each seeking member of a tile, by position, with the positions of those that it may be linked to.
+    def candidates(self, members: Sequence) -> Iterator[tuple[int, bytes]]:
+        """The place of each member of a tile that may have a link, and a bitmap of the partners it seeks.
 
         Seekers come first. Pairs are left out if they are already in one ``group``, if their sizes or the
         estimate rule out a link by six standard errors, or if they share one of the ``earlier_bands``,
@@ -75,32 +75,38 @@ class Resemblance:
         share = self.percent / 100
         least = share - _STANDARD_ERRORS * math.sqrt(share * (1 - share) / self.registers) - 1e-9
 
+        likely = np.zeros((len(members), len(members)), bool)
         for one in (place for place, member in enumerate(members) if member.seeks):
             is_sought[one] = False
             fits = 100 * np.minimum(sizes, sizes[one]) >= self.percent * np.maximum(sizes, sizes[one])
             others = np.flatnonzero(is_sought & fits & (groups != groups[one]))
             if len(others := others[(earlier[others] != earlier[one]).all(axis=1)]):
                 estimates = estimate_jaccard(sketches[one], sizes[one], sketches[others], sizes[others])
-                if len(likely := others[estimates >= least]):
-                    yield one, likely
+                likely[one, others] = estimates >= least
+        for place in np.flatnonzero(likely.any(axis=0) | likely.any(axis=1)).tolist():
+            yield place, np.packbits(likely[place]).tobytes()
 
-    def links(self, members: Sequence) -> Iterator[tuple[int, int]]:
+    def links(self, members: Sequence) -> set[tuple[int, int]]:
         """Compare members with their ``partners`` on full sets; each group with the least one it joins.
 
         A pair that earlier links already connect is not compared.
         """
         texts = pa.record_batch([pa.array([member.text for member in members], pa.large_binary())], ["text"])
-        sets = [found for block in text_blocks([texts]) for found in self.shingle_sets(block["text"])]
-        position = {member.place: n for n, member in enumerate(members)}
-        groups = np.array([member.group for member in members])
+        hashed = [found for block in text_blocks([texts]) for found in self.shingle_sets(block["text"])]
+        sizes = np.array([len(shingles) for shingles in hashed])
+        shingles, numbers = np.unique(np.concatenate(hashed), return_inverse=True)
+        sets, is_held = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(shingles), bool)
+
+        places, groups = np.array([(member.place, member.group) for member in members]).T
         merged = groups.copy()
         for one, member in enumerate(members):
-            for other in (position[place] for place in member.partners):
-                if merged[one] != merged[other] and self._are_linked(sets[one], sets[other]):
-                    low, high = sorted(merged[[one, other]])
-                    merged[merged == high] = low
-        return iter({pair for pair in zip(groups.tolist(), merged.tolist(), strict=True) if pair[0] != pair[1]})
-
-    def _are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        common = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
-        return 100 * common >= self.percent * (len(one) + len(other) - common)
+            is_partner = np.unpackbits(np.frombuffer(member.partners, np.uint8)).view(bool)[places]
+            if len(others := np.flatnonzero(is_partner & (merged != merged[one]))):
+                is_held[sets[one]] = True
+                hits = is_held[np.concatenate([sets[other] for other in others.tolist()])]
+                is_held[sets[one]] = False
+                common = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
+                is_linked = 100 * common >= self.percent * (sizes[one] + sizes[others] - common)
+                joined = merged[[one, *others[is_linked]]]
+                merged[np.isin(merged, joined)] = joined.min()
+        return {pair for pair in zip(groups.tolist(), merged.tolist(), strict=True) if pair[0] != pair[1]}

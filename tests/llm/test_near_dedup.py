@@ -35,7 +35,7 @@ def crowded_rows():
     texts += [prose(2, 40).upper(), *[prose(2, 40)] * 40]
     texts += [f"{prose(3, 80)} {prose(seed, 11)}" for seed in range(100, 140)]
     texts += [" ".join(prose(4, 300).split()[start : start + 100]) for start in range(0, 200, 10)]
-    texts += [" ".join(prose(seed, 104).split()[:kept]) for seed, short in ((5, 84), (6, 83)) for kept in (104, short)]
+    texts += [prose(5, 104), prose(5, 84), prose(6, 104), prose(6, 83)]
     texts += ["a b", "A\tb", "b a", "É", "é", "", " "]
     return [(n * 7919 % 1009 - 500, text) for n, text in enumerate(texts)]
 
@@ -49,18 +49,25 @@ def test_the_query_matches_its_sql(spark, larger_sample_dir):
     assert_matches_sql(found, larger_sample_dir, spec_sql.SHINGLE_COMPONENTS)
 
 
-@pytest.mark.parametrize(("block_size", "trials"), [(128, 3), (8, 3), (8, 0)])
-def test_no_link_is_lost_however_buckets_are_split(spark, monkeypatch, block_size, trials):
+@pytest.mark.parametrize(("block_shingles", "trials"), [(1 << 20, 3), (9000, 3), (9000, 0)])
+def test_no_link_is_lost_however_buckets_are_split(spark, monkeypatch, block_shingles, trials):
     monkeypatch.setattr(near_dedup, "_TRIAL_BUCKETS", trials)
-    found = find_near_copies(corpus(spark, crowded_rows()), block_size=block_size)
+    found = find_near_copies(corpus(spark, crowded_rows()), block_shingles=block_shingles)
     assert bag(found) == bag(brute_force(crowded_rows()))
 
 
+def test_pages_that_share_only_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_tiles_across_blocks", pytest.fail)
+    rows = [(seed, f"{prose(3, 200)} {prose(seed, 35)}") for seed in range(100, 160)]
+    assert bag(find_near_copies(corpus(spark, rows), block_shingles=9000)) == bag(brute_force(rows))
+
+
 def test_odd_rows(spark, as_if_large):
     rows = [*odd_rows(), (20, edited(prose(4, 200_000), 1, 50)), (21, prose(7, 90)), (22, prose(8, 90))]
     docs, leads_to = corpus(spark, rows), {20: 4, 21: 6}
     assert bag(find_near_copies(docs)) == bag(
-        (doc_id, len(shingles(text)), leads_to.get(doc_id, doc_id), doc_id not in leads_to) for doc_id, text in rows
+        (doc_id, len(shingles(text)), leads_to.get(doc_id, doc_id), doc_id not in leads_to)
+        for doc_id, text in rows
     )
     assert bag(drop_near_copies(docs)) == bag(docs) - bag(docs.where("doc_id IN (20, 21)"))
 
@@ -70,7 +77,8 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_shingles_tell_long_words_and_their_order_apart():
-    long = ["x" * 8, "x" * 9, "x" * 16, "x" * 8 + "y" * 8, "y" * 8 + "x" * 8, "x" * 40 + "a", "x" * 40 + "b", "x\0", "x"]
+    x, y = "x" * 8, "y" * 8
+    long = [x, x + "x", x + x, x + y, y + x, 5 * x + "a", 5 * x + "b", "x\0", "x"]
     texts = [" ".join(long), "", "a b a b a", "b a"]
     sets = list(Resemblance(shingle_words=2).shingle_sets(pa.array(texts)))
     assert list(map(len, sets)) == [8, 0, 2, 1] and sets[3][0] in sets[2]
@@ -84,14 +92,17 @@ def test_sketches_merge_into_that_of_the_union():
 
 
 def test_registers_and_bands_agree_as_often_as_independent_ones():
-    pairs = [[set_sketch.sketch(s, 124) for s in (e[:90], e[10:])] for e in (random_hashes(n, 100) for n in range(1500))]
+    unions = (random_hashes(seed, 100) for seed in range(1500))
+    pairs = [(set_sketch.sketch(union[:90], 124), set_sketch.sketch(union[10:], 124)) for union in unions]
     equal = np.array([one == other for one, other in pairs])
     assert equal.mean() == pytest.approx(0.8, abs=0.005)
     assert equal.mean(axis=1).std() == pytest.approx((0.8 * 0.2 / 124) ** 0.5, rel=0.1)
     assert equal.reshape(-1, 4).all(axis=1).mean() == pytest.approx(0.8**4, abs=0.01)
 
 
-@pytest.mark.parametrize(("only_one", "common", "only_other"), [(100, 800, 100), (10, 500, 300), (400, 90, 700)])
+@pytest.mark.parametrize(
+    ("only_one", "common", "only_other"), [(100, 800, 100), (10, 500, 300), (400, 90, 700)]
+)
 def test_the_estimate_maximises_the_exact_likelihood(only_one, common, only_other):
     elements = random_hashes(2, only_one + common + only_other)
     sets = elements[: only_one + common], elements[only_one:]
@@ -100,7 +111,7 @@ def test_the_estimate_maximises_the_exact_likelihood(only_one, common, only_othe
 
     base, (u, v) = set_sketch.BASE, (len(part) / sum(map(len, sets)) for part in sets)
     grid = np.linspace(0, min(u / v, v / u), 5000)[1:-1]
-    greater, smaller = (-np.log1p(-x * (base - 1) / base) / np.log(base) for x in (u - v * grid, v - u * grid))
+    greater, smaller = -np.log1p(np.array([u - v * grid, v - u * grid]) * (1 / base - 1)) / np.log(base)
     counts = [(one > other).sum(), (one < other).sum(), (one == other).sum()]
     likelihood = counts @ np.log([greater, smaller, 1 - greater - smaller])
     assert estimate == pytest.approx(grid[likelihood.argmax()], abs=0.001)
