@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _both_directions(edges: DataFrame) -> DataFrame:
     node, other = F.col("node"), F.col("other")
     directions = F.array(F.struct(node, other), F.struct(other.alias("node"), node.alias("other")))
-    return materialize(edges.where(node != other).select(F.inline(directions)).distinct())
+    return materialize_summary(edges.where(node != other).select(F.inline(directions)).distinct())
 
 
 def _merger(edges: DataFrame, seed: int) -> DataFrame:
@@ -51,7 +51,7 @@ def _merger(edges: DataFrame, seed: int) -> DataFrame:
 
     one_hop = least(edges.select("node", F.explode(F.array("node", "other")).alias("label")))
     passed_on = lookup(edges, one_hop, ["node"], "inner")
-    return materialize(
+    return materialize_summary(
         least(passed_on.select(F.explode(F.array("node", "other")).alias("node"), "label"))
     )
 

@@ -38,6 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_summary(rows: DataFrame) -> DataFrame:
+    """``materialize`` for an aggregate that is far smaller than its input: a file per core at most."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows of metadata as a DataFrame; going through Arrow spares a Python worker."""
     schema = StructType.fromDDL(ddl)
