@@ -16,11 +16,6 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
-def split_records(text: Column | str) -> Column:
-    """The records of a whole file. One whose quote is never closed ends with its line."""
-    return F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}|[^\n]*+)(?:\n|\z)"), 1)
-
-
 def split_fields(record: Column | str) -> Column:
     """The fields of a record, each still in its quotes."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
@@ -37,6 +32,13 @@ def leaves_quote_open(text: Column) -> Column:
     return text.contains('"') & ~text.rlike(rf"\A{_RECORD}\z")
 
 
-def keeps_quote_open(text: Column) -> Column:
-    """Whether text that starts inside a quoted field also ends inside one."""
-    return ~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text))
+def completes_record(line: Column) -> Column:
+    """What a line does to a record whose last field is still in quotes.
+
+    True if it ends that record, and null if the record goes on. False if the line cannot belong to it,
+    because the quote that would close the field is followed by neither a comma nor the line's end.
+    """
+    goes_on = leaves_quote_open(F.concat(F.lit('"'), line))
+    closes_field = line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
+    has_lone_quote = line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"')
+    return F.when(has_lone_quote, F.when(~closes_field, False).when(~goes_on, True))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from forecourt.plans.address_files import (
     malformed,
     parse_records,
 )
-from forecourt.sources.csv_folder import peek_files, read_records
+from forecourt.sources.csv_folder import CsvFiles
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import literal_table, materialize
 from forecourt.sources.warehouse import Warehouse
@@ -26,18 +27,32 @@ REJECTED_RECORDS = "address_rejected_records"
 REFUSED_FILES = "address_refused_files"
 
 
+class Refusal(NamedTuple):
+    """Why a file was not used; ``missing_columns`` is null if its header could not even be read."""
+
+    reason: str
+    missing_columns: str | None = None
+
+    def __str__(self) -> str:
+        return {
+            "missing_columns": f"lacks the columns {self.missing_columns}",
+            "unclosed_quote": "has a header whose quote is never closed",
+            "unreadable_name": "has a name that this file system cannot open",
+        }[self.reason]
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Address files as read.
 
     Attributes:
         files: the names of the complete files.
-        refused: the missing columns of each incomplete file.
+        refused: what is wrong with each other file.
         records: the parsed records of the complete files, malformed ones included.
     """
 
     files: list[str]
-    refused: dict[str, str]
+    refused: dict[str, Refusal]
     records: DataFrame
 
 
@@ -50,37 +65,39 @@ def read_delivery(
 ) -> Delivery:
     """Read the named files, by default all address files, in one scan whatever their column order.
 
-    With ``stop_at_incomplete``, files that follow an incomplete one by name are not looked at.
+    With ``stop_at_incomplete``, files that follow an incomplete one by name are neither used nor refused.
     """
-    if names is None:
-        names = [name for name in Folder(spark, folder).file_sizes() if is_address_file(name)]
-    files = peek_files(spark, folder, sorted(set(names)))
-    header_lines = [(file.name, file.header_line) for file in files]
+    drop = Folder(spark, folder)
+    names = sorted(set(filter(is_address_file, drop.file_sizes()) if names is None else names))
+    files = CsvFiles(spark, drop.path, list(filter(drop.can_open, names)))
     headers = describe_headers(
-        literal_table(spark, header_lines, "file_name string, header_line string")
+        literal_table(spark, list(files.header_lines.items()), "file_name string, header_line string")
     )
-    missing = dict(headers.select("file_name", "missing_columns").collect())
+    findings = {row.file_name: row for row in headers.collect()}
 
     complete, refused = [], {}
-    for file in files:
-        if not missing[file.name]:
-            complete.append(file)
-            continue
-        log.warning("%s lacks the columns %s", file.name, missing[file.name])
-        refused[file.name] = missing[file.name]
-        if stop_at_incomplete:
-            break
-
-    records = materialize(parse_records(read_records(spark, complete), headers))
-    return Delivery([file.name for file in complete], refused, records)
+    for name in names:
+        if (header := findings.get(name)) is None:
+            refused[name] = Refusal("unreadable_name")
+        elif header.missing_columns:
+            reason = "unclosed_quote" if header.is_open else "missing_columns"
+            refused[name] = Refusal(reason, header.missing_columns)
+            if stop_at_incomplete:
+                break
+        else:
+            complete.append(name)
+    for name, refusal in refused.items():
+        log.warning("%s %s", name, refusal)
+
+    return Delivery(complete, refused, materialize(parse_records(files.records(complete), headers)))
 
 
 def set_aside(warehouse: Warehouse, delivery: Delivery) -> None:
-    """Record incomplete files and malformed records, in place of earlier findings on those files."""
+    """Record refused files and malformed records, in place of earlier findings on those files."""
     looked_at = [*delivery.files, *delivery.refused]
-    refused = literal_table(
-        warehouse.spark, list(delivery.refused.items()), "source_file string, missing_columns string"
-    )
+    refusals = [(name, *refusal) for name, refusal in delivery.refused.items()]
+    columns = "source_file string, reason string, missing_columns string"
+    refused = literal_table(warehouse.spark, refusals, columns)
     findings = {
         REJECTED_RECORDS: lambda: malformed(delivery.records),
         REFUSED_FILES: lambda: refused.coalesce(1),

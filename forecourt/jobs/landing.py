@@ -1,7 +1,8 @@
 """Landing address files in ``customer_addresses_raw``.
 
 Every run publishes its rows in one step, so a file is landed wholly or not at all. It also records
-what it set aside, and adds a line per file to the landing log.
+what it set aside, and adds a line per file to the landing log. Each file's rows are a partition of
+the table, so landing a day opens nothing that was landed for another.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import IncompleteFileError, MissingFileError
 from forecourt.functions.dates import run_stamp
 from forecourt.functions.numbers import sum_or_zero
-from forecourt.jobs.delivery import Delivery, read_delivery, set_aside
+from forecourt.jobs.delivery import Delivery, Refusal, read_delivery, set_aside
 from forecourt.jobs.steps import run_together
 from forecourt.operators.rows import stack
 from forecourt.plans.address_files import daily_file_name, first_per_id, not_yet_stored, well_formed
@@ -37,13 +38,13 @@ class Landing:
         added: the rows that it stored, read back.
         earlier: the rows that the table still holds from earlier loads of the same files.
         report: per complete file, its rows read, malformed, inserted and skipped.
-        refused: the missing columns of each incomplete file that it met.
+        refused: what is wrong with each file that it could not use.
     """
 
     added: DataFrame
     earlier: DataFrame
     report: DataFrame
-    refused: dict[str, str]
+    refused: dict[str, Refusal]
 
     def stored_rows(self) -> DataFrame:
         """All rows that the table holds for the run's files; ``is_new`` is 1 on the added ones."""
@@ -59,7 +60,7 @@ def land_day(
         raise MissingFileError(f"{name} is not in {folder}")
     landing = land_files(warehouse, folder, [name], now)
     if landing.refused:
-        raise IncompleteFileError(f"{name} lacks the columns {landing.refused[name]}")
+        raise IncompleteFileError(f"{name} {landing.refused[name]}")
     return landing
 
 
@@ -113,7 +114,7 @@ def account_for_restart(stopped: Landing, resumed: Landing) -> DataFrame:
 
 def _add_new_rows(warehouse: Warehouse, delivery: Delivery, now: datetime | None) -> Landing:
     warehouse.create_if_absent(LANDING_TABLE, ADDRESSES_RAW.struct)
-    stored = warehouse.read(LANDING_TABLE).where(F.col("source_file").isin(delivery.files))
+    stored = warehouse.content(LANDING_TABLE).read_where(warehouse.spark, "source_file", delivery.files)
     return _land(warehouse, delivery, not_yet_stored(first_per_id(delivery.records), stored), now)
 
 
@@ -127,23 +128,23 @@ def _land(
 ) -> Landing:
     spark, stamp = warehouse.spark, run_stamp(now)
 
-    def write() -> tuple[Written, Written]:
+    def write() -> tuple[Written, DataFrame, Written]:
         stamped = rows.withColumn("ingested_at", stamp).select(ADDRESSES_RAW.columns)
-        added = warehouse.write(LANDING_TABLE, stamped)
-        report = _count_per_file(delivery, added.read(spark)).withColumn("ingested_at", stamp)
-        return added, warehouse.write(LANDING_LOG, report)
+        added = warehouse.write_partitioned(LANDING_TABLE, stamped, "source_file")
+        read_back = added.read(spark)
+        report = _count_per_file(delivery, read_back).withColumn("ingested_at", stamp)
+        return added, read_back, warehouse.write(LANDING_LOG, report)
 
     steps = {LANDING_TABLE: write, "set_aside": lambda: set_aside(warehouse, delivery)}
-    added, report = run_together(spark, steps)[LANDING_TABLE]
+    added, read_back, report = run_together(spark, steps)[LANDING_TABLE]
     if replace_stored:
         warehouse.replace_where(LANDING_TABLE, added, "source_file", delivery.files)
     else:
         warehouse.append(LANDING_TABLE, added)
     warehouse.append(LANDING_LOG, report)
 
-    others = (warehouse.version(LANDING_TABLE).content - added).read(spark)
-    earlier = others.where(F.col("source_file").isin(delivery.files))
-    return Landing(added.read(spark), earlier, report.read(spark), delivery.refused)
+    earlier = (warehouse.content(LANDING_TABLE) - added).read_where(spark, "source_file", delivery.files)
+    return Landing(read_back, earlier, report.read(spark), delivery.refused)
 
 
 def _count_per_file(delivery: Delivery, added: DataFrame) -> DataFrame:

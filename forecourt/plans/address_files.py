@@ -50,16 +50,18 @@ def describe_headers(files: DataFrame) -> DataFrame:
     """Compare each file's ``header_line`` with the required column names, which match exactly.
 
     Adds ``field_count``, the required columns' ``positions`` (from 1, or 0 if absent),
-    ``missing_columns`` as a comma-separated text, ``extra_columns`` and ``is_reordered``.
+    ``missing_columns`` as a comma-separated text, ``extra_columns`` and ``is_reordered``. A header
+    whose last quote ``is_open`` names no column at all.
     """
     line = F.regexp_replace("header_line", r"\A\ufeff|\r\z", "")
-    names = F.when(line != "", F.transform(split_fields(line), unquote)).otherwise(F.array())
+    is_open = leaves_quote_open(line)
+    names = F.when((line != "") & ~is_open, F.transform(split_fields(line), unquote)).otherwise(F.array())
     required = F.lit(ADDRESS_FILE.columns)
     header, positions = F.col("header"), F.col("positions")
     missing = F.array_except(required, header)
     extras = F.filter(header, lambda name: ~F.array_contains(required, name))
     return (
-        files.withColumn("header", names)
+        files.withColumns({"header": names, "is_open": is_open})
         .withColumn(
             "positions", F.transform(required, lambda name: F.array_position(header, name).cast("int"))
         )

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets a task write sound and refused rows side by side, without sorting them apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Listing a month or two of daily files takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # No row is ever too late, so stream state grows with the keys and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

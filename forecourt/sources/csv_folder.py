@@ -1,189 +1,146 @@
 """Raw records of CSV files, read in parallel although quoted fields may hold line breaks.
 
-A small file is one task's work. A large one would stall Spark's ``multiLine`` reader, so it is read
-as splittable text. A task cannot know whether its block of the file starts inside a quoted field,
-so it follows the quotes under both assumptions; chaining the outcomes of the file's blocks then
-settles which one holds.
+Spark's ``multiLine`` reader gives a whole file to one task, so files of every size are read as splittable
+lines instead. Each block of a file is summed up by what it does to an open quote. Chaining those summaries
+tells every block how it starts, and the lines of a record are then joined, also across blocks.
+
+No line is ever lost. The first is the header. Where a quote is not closed properly, its line is a record
+of its own, and the lines after it are read as if it were not there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import keeps_quote_open, leaves_quote_open, split_records
-from forecourt.sources.files import Folder, literal_path
-from forecourt.sources.scratch import materialize
-
-# The largest file that a task takes into memory at once.
-MAX_WHOLE_FILE_BYTES = 4 * 2**20
-
-# Whether a quote is open after a line or a block, had none or one been open at the start.
-_OUTCOMES = ("open_from_outside", "open_from_inside")
-
-
-class CsvFile(NamedTuple):
-    name: str
-    path: str
-    size: int
-    header_line: str
-
-
-def peek_files(spark: SparkSession, folder: str, names: Sequence[str]) -> list[CsvFile]:
-    """The size and the first line of each named file, without reading the rest."""
-    files = Folder(spark, folder)
-    return [
-        CsvFile(name, f"{files.path}/{name}", files.size(name), files.first_line(name))
-        for name in names
-    ]
-
-
-def read_records(
-    spark: SparkSession, files: Sequence[CsvFile], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The non-empty records that follow the files' headers.
-
-    Returns ``file_name``, ``record_text`` as delivered but without its final line end, and
-    ``position``, which sorts a file's records. A file's line end is its header's, LF or CR LF.
-    """
-    records = _read_whole(spark, [file for file in files if file.size <= max_whole_file_bytes])
-    if large := [file for file in files if file.size > max_whole_file_bytes]:
-        records = records.union(_read_in_blocks(spark, large))
-
-    text = F.col("record_text")
-    if crlf_files := [file.name for file in files if file.header_line.endswith("\r")]:
-        without_cr = F.regexp_replace(text, r"\r\z", "")
-        is_crlf = F.col("file_name").isin(crlf_files)
-        records = records.withColumn("record_text", F.when(is_crlf, without_cr).otherwise(text))
-    return records.where(text != "")
-
-
-def _read_text(spark: SparkSession, files: Sequence[CsvFile], **options) -> DataFrame:
-    """The files' ``text``, with its ``file_name`` and the offset of the ``block`` that it is from."""
+from forecourt.functions.csv_text import completes_record, leaves_quote_open
+from forecourt.operators.joins import lookup
+from forecourt.sources.files import literal_path
+from forecourt.sources.scratch import literal_table, materialize
+
+# A quote that stays open for more lines than this counts as not closed, which bounds a task's memory.
+MAX_RECORD_LINES = 10_000
+
+_BLOCK = ["file_name", "block"]
+_CONTEXT = (
+    "file_name string, block long, is_crlf boolean, shift long, starts_open int,"
+    " later_end long, later_completes boolean"
+)
+
+
+class CsvFiles:
+    """The named files of a folder, scanned once. ``header_lines`` has the first line of each."""
+
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str]):
+        # Stored, because a second scan might cut the files into other blocks.
+        self._lines = materialize(_scan(spark, [f"{folder}/{name}" for name in names]))
+        self._blocks: dict[str, list[Row]] = {name: [] for name in names}
+        # A row per input split, as many as Spark itself has just listed to plan the scan.
+        for block in sorted(_summarise(self._lines).collect()):
+            self._blocks[block.file_name].append(block)
+        self.header_lines = {name: found[0].header if found else "" for name, found in self._blocks.items()}
+
+    def records(self, names: Sequence[str]) -> DataFrame:
+        """The non-empty records that follow these files' headers.
+
+        Returns ``file_name``, ``record_text`` as delivered but without its final line end, and
+        ``position``, the number of its last line. A file's line end is its header's, LF or CR LF.
+        """
+        contexts = [context for name in names for context in _chain(self._blocks[name])]
+        blocks = literal_table(self._lines.sparkSession, contexts, _CONTEXT)
+        joined = _join_lines(_find_record_ends(lookup(self._lines, blocks, _BLOCK, "inner")))
+        text = F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+        records = joined.select("file_name", "position", text.alias("record_text"))
+        return records.where(F.col("record_text") != "")
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each line, and what it does to the state of the quotes: it ``forces``, ``flips`` or keeps it."""
     # Spark percent-encodes file names but leaves "+" alone, which url_decode takes for a space.
     encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return spark.read.text([literal_path(file.path) for file in files], **options).select(
+    lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").select(
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("text"),
+        leaves_quote_open(F.col("value")).alias("opens"),
+        completes_record(F.col("value")).alias("completes"),
     )
-
-
-def _read_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    numbered = F.posexplode(split_records("text")).alias("line_no", "record_text")
-    return (
-        _read_text(spark, files, wholetext=True)
-        .select("file_name", "block", numbered)
-        .where(F.col("line_no") > 0)
-        .select("file_name", F.struct("block", "line_no").alias("position"), "record_text")
-    )
-
-
-def _read_in_blocks(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    line = F.col("text")
-    lines = _read_text(spark, files, lineSep="\n").withColumns(
-        {
-            # Unique over all files, and rising by one within a block.
-            "line_no": F.monotonically_increasing_id(),
-            "open_from_outside": leaves_quote_open(line).cast("int"),
-            "open_from_inside": keeps_quote_open(line).cast("int"),
-        }
+    opens, completes = F.col("opens"), F.col("completes")
+    flips = opens & completes.eqNullSafe(True)
+    forces = F.when(~flips & (opens | completes.isNotNull()), opens.cast("int"))
+    return lines.withColumns({"flips": flips, "forces": forces}).drop("opens")
+
+
+def _summarise(lines: DataFrame) -> DataFrame:
+    serial = F.col("serial")
+    forcing, ending = F.when(F.isnotnull("forces"), serial), F.when(F.isnotnull("completes"), serial)
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.min_by(F.when(F.col("block") == 0, F.col("text")), serial).alias("header"),
+        F.count("*").alias("lines"),
+        F.min(serial).alias("first_serial"),
+        F.min(ending).alias("first_end"),
+        F.min_by("completes", ending).alias("first_completes"),
+        F.max_by("forces", forcing).alias("forces"),
+        F.coalesce(F.max(forcing), F.lit(-1)).alias("forced_at"),
+        F.collect_list(F.when(F.col("flips"), serial)).alias("flips"),
     )
-    # Stored, because a second scan might cut the files into other blocks.
-    lines = materialize(_follow_quotes_within_blocks(lines))
-    entries = materialize(_block_entries(lines))
-    return _join_lines(lines.join(entries, ["file_name", "block"]))
-
-
-def _chain_outcomes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each step's own two outcomes into those of all steps up to and including it.
-
-    A step keeps the state, flips it, or forces it. So the state after it is the last forced one,
-    or else the starting one, flipped once for each flip since.
-    """
-    from_outside, from_inside = map(F.col, _OUTCOMES)
+    return blocks.withColumn("flips", F.size(F.filter("flips", lambda flip: flip > F.col("forced_at"))))
+
+
+def _chain(blocks: Sequence[Row]) -> Iterator[tuple]:
+    """For each block of a file: how to number its lines, how it starts, and the next record end after it."""
+    earlier_lines = accumulate((block.lines for block in blocks), initial=0)
+    shifts = [before - block.first_serial for block, before in zip(blocks, earlier_lines, strict=False)]
+    states = [0]
+    for block in blocks:
+        states.append(((states[-1] if block.forces is None else block.forces) + block.flips) % 2)
+    later = (None, None)
+    for block, shift, state in reversed(list(zip(blocks, shifts, states, strict=False))):
+        yield block.file_name, block.block, blocks[0].header.endswith("\r"), shift, state, *later
+        if block.first_end is not None:
+            later = (block.first_end + shift, block.first_completes)
+
+
+def _find_record_ends(lines: DataFrame) -> DataFrame:
+    """Number the lines, and give those of a record with several the number of its last as ``record_end``."""
+    order = Window.partitionBy(*_BLOCK).orderBy("serial")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flips = F.col("flips")
-    forced = F.last(F.when(from_outside == from_inside, from_outside + flips), True).over(so_far)
-    return (
-        steps.withColumn("flips", F.count_if(from_outside > from_inside).over(so_far))
-        .withColumns(
-            {
-                outcome: (F.coalesce(forced, F.lit(start)) + flips) % 2
-                for start, outcome in enumerate(_OUTCOMES)
-            }
-        )
-        .drop("flips")
-    )
-
-
-def _last_record_end(outcome: str) -> Column:
-    return F.max(F.when(F.col(outcome) == 0, F.col("line_no")))
-
-
-def _follow_quotes_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add, under both assumptions, the state after each line and the last record end before it."""
-    order = Window.partitionBy("file_name", "block").orderBy("line_no")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return _chain_outcomes(lines, order).withColumns(
-        {
-            "end_from_outside": _last_record_end("open_from_outside").over(before),
-            "end_from_inside": _last_record_end("open_from_inside").over(before),
-        }
-    )
-
-
-def _as_entered(prefix: str) -> Column:
-    """Of the columns for the two assumptions, the one that holds for the block."""
-    inside, outside = F.col(f"{prefix}_from_inside"), F.col(f"{prefix}_from_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
-
-
-def _block_entries(lines: DataFrame) -> DataFrame:
-    """Per block: its starting state, and the last record end before it and in its file."""
-    blocks = lines.groupBy("file_name", "block").agg(
-        *[F.max_by(outcome, "line_no").alias(outcome) for outcome in _OUTCOMES],
-        _last_record_end("open_from_outside").alias("end_from_outside"),
-        _last_record_end("open_from_inside").alias("end_from_inside"),
-    )
-    order = Window.partitionBy("file_name").orderBy("block")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_end = F.last(_as_entered("end"), ignorenulls=True)
+    position, flipped = F.col("position"), F.col("flipped")
+    # The state is the last forced one, or else the block's first, flipped once for each flip since.
+    is_open = (F.coalesce(F.last(F.col("forces") + flipped, True).over(so_far), "starts_open") + flipped) % 2
+    was_open = F.coalesce(F.lag("is_open").over(order), "starts_open")
+    end = F.when(F.isnotnull("completes"), F.struct(position, "completes"))
+    after_block = F.struct(F.col("later_end").alias("position"), F.col("later_completes").alias("completes"))
+    backwards = Window.partitionBy(*_BLOCK).orderBy(F.desc("serial"))
+    following = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    next_end = F.coalesce(F.last(end, True).over(following), after_block)
+    ends_here = (F.col("was_open") == 1) & F.col("completes")
+    ends_later = (F.col("is_open") == 1) & F.col("next_end.completes")
+    record_end = F.when(ends_here, position).when(ends_later, F.col("next_end.position"))
     return (
-        _chain_outcomes(blocks, order)
-        .withColumn("starts_inside", F.lag("open_from_outside", 1, 0).over(order) == 1)
-        .select(
-            "file_name",
-            "block",
-            "starts_inside",
-            last_end.over(before).alias("end_before_block"),
-            last_end.over(whole_file).alias("last_end_in_file"),
-        )
+        lines.withColumn("position", F.col("serial") + F.col("shift"))
+        .where(position > 0)
+        .withColumn("flipped", F.count_if("flips").over(so_far))
+        .withColumn("is_open", is_open)
+        .withColumn("was_open", was_open)
+        .withColumn("next_end", next_end)
+        .select("file_name", "is_crlf", "position", "text", record_end.alias("record_end"))
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines that follow the same record end; the header follows none and is left out."""
-    follows, line_no = F.col("follows"), F.col("line_no")
-    lines = lines.withColumns(
-        {
-            "follows": F.coalesce(_as_entered("end"), "end_before_block"),
-            "position": F.struct("block", "line_no"),
-        }
-    ).where(follows.isNotNull())
-
-    is_whole_record = (follows == line_no - 1) & (_as_entered("open") == 0)
-    # A quote that is never closed must not swallow the rest of its file.
-    stands_alone = is_whole_record | (follows == F.col("last_end_in_file"))
-    pieces = F.sort_array(F.collect_list(F.struct("position", "text")))
+    is_part = (F.col("record_end") - F.col("position") <= MAX_RECORD_LINES).eqNullSafe(True)
+    parts = F.col("parts")
+    whole = F.struct(F.col("record_end").alias("position"), F.array_join(parts["text"], "\n").alias("text"))
+    records = F.when(F.size(parts) > MAX_RECORD_LINES, parts).otherwise(F.array(whole))
     joined = (
-        lines.where(~stands_alone)
-        .groupBy("file_name", "follows")
-        .agg(F.min("position").alias("position"), F.array_join(pieces["text"], "\n").alias("text"))
+        lines.where(is_part)
+        .groupBy("file_name", "is_crlf", "record_end")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "text"))).alias("parts"))
+        .select("file_name", "is_crlf", F.inline(records))
     )
-    columns = ["file_name", "position", F.col("text").alias("record_text")]
-    return lines.where(stands_alone).select(columns).union(joined.select(columns))
+    return lines.where(~is_part).drop("record_end").union(joined)

@@ -6,6 +6,7 @@ import re
 from contextlib import closing
 from uuid import uuid4
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -26,8 +27,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getLen()
+    def can_open(self, name: str) -> bool:
+        """False for a name with a colon where Hadoop takes that for a scheme, as on a local disk."""
+        if ":" in name:
+            try:
+                self._fs.open(self._child(name)).close()
+            except IllegalArgumentException:
+                return False
+        return True
 
     def file_sizes(self) -> dict[str, int]:
         """Bytes per file directly in the folder, by name; nothing if the folder is absent."""
@@ -36,10 +43,14 @@ class Folder:
         files = (entry for entry in self._fs.listStatus(self._root) if entry.isFile())
         return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in files))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those that match a glob pattern."""
-        matches = self._fs.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        entries = self._glob(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def first_line(self, name: str) -> str:
         """The file's text before its first line feed."""
@@ -58,10 +69,23 @@ class Folder:
             stream.write(content.encode() if isinstance(content, str) else content)
         return self._fs.rename(draft, self._child(name))
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}")) or []
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
 
+class NewFolder(Folder):
+    """A folder under a fresh random name. Only such a folder can be removed, and only by its maker."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,17 +7,17 @@ write goes to a new folder, and a small version file then names the folders that
     <root>/<table>/version-0000000007.json
 
 A job that fails or is refused leaves the previous version readable, and a job may read the table
-that it replaces. Nothing is ever deleted. Each table should have one writer at a time.
+that it replaces. Files of earlier runs are never deleted. Each table should have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +26,33 @@ from pyspark.sql.types import StructType
 from forecourt.errors import ConcurrentWriteError, ConstraintError, MissingTableError
 from forecourt.functions.conditions import is_among
 from forecourt.schemas import SOURCE_TABLES
-from forecourt.sources.files import Folder, literal_path
+from forecourt.sources.files import Folder, NewFolder, literal_path
 from forecourt.sources.scratch import new_scratch_path
 
 # After this many partial replacements a table is rewritten, so that reading it stays simple.
 MAX_REPLACEMENTS = 16
 
+# The folder name under which Spark files the rows whose partition value is null or empty.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 # A column, and the values of it whose rows have been replaced.
 Replacement = tuple[str, tuple]
 
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder, less the rows that later parts have replaced."""
+    """A Parquet folder, less the rows that later parts have replaced.
+
+    If it is a ``partition``, all its rows have that value in that column.
+    """
 
     path: str
     replaced: tuple[Replacement, ...] = ()
+    partition: tuple[str, str] | None = None
+
+    def has_one_of(self, column: str, values: Collection) -> bool | None:
+        """Whether all its rows have one of the values or none has; None if only reading them can tell."""
+        return self.partition[1] in values if self.partition and self.partition[0] == column else None
 
 
 @dataclass(frozen=True)
@@ -72,11 +83,25 @@ class Written:
         paths = {part.path for part in other.parts}
         return Written(self.schema, tuple(part for part in self.parts if part.path not in paths))
 
+    def read_where(self, spark: SparkSession, column: str, values: Sequence) -> DataFrame:
+        """The rows that have one of the values; partitions of other values are not even listed."""
+        wanted = set(values)
+        parts = tuple(part for part in self.parts if part.has_one_of(column, wanted) is not False)
+        return Written(self.schema, parts).read(spark).where(is_among(F.col(column), values))
+
     def without(self, column: str, values: Sequence) -> Written:
-        """The same files without the rows that have one of the values; nothing is rewritten."""
-        hidden = (column, tuple(values))
-        parts = tuple(Part(part.path, (*part.replaced, hidden)) for part in self.parts)
-        return Written(self.schema, parts)
+        """The same without the rows that have one of the values; nothing is rewritten.
+
+        Their partitions are left out, and in parts with mixed values they are hidden.
+        """
+        unwanted, parts = set(values), []
+        for part in self.parts:
+            match part.has_one_of(column, unwanted):
+                case False:
+                    parts.append(part)
+                case None:
+                    parts.append(replace(part, replaced=(*part.replaced, (column, tuple(values)))))
+        return Written(self.schema, tuple(parts))
 
     def drop(self, *columns: str) -> Written:
         """The same files without some columns; nothing is rewritten."""
@@ -98,7 +123,7 @@ class Version:
     batch_id: int = -1
 
     def to_json(self) -> str:
-        parts = [{"path": part.path, "replaced": part.replaced} for part in self.content.parts]
+        parts = list(map(asdict, self.content.parts))
         schema = self.content.schema.jsonValue()
         return json.dumps(
             {"number": self.number, "batch_id": self.batch_id, "schema": schema, "parts": parts}
@@ -108,7 +133,11 @@ class Version:
     def from_json(text: str) -> Version:
         stored = json.loads(text)
         parts = tuple(
-            Part(part["path"], tuple((name, tuple(values)) for name, values in part["replaced"]))
+            Part(
+                part["path"],
+                tuple((name, tuple(values)) for name, values in part["replaced"]),
+                tuple(part["partition"]) if part.get("partition") else None,
+            )
             for part in stored["parts"]
         )
         content = Written(StructType.fromJson(stored["schema"]), parts)
@@ -126,6 +155,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).qualified_path()
         self._base = base
+        self._scans: dict[str, tuple[Written, DataFrame]] = {}
+        self._made: dict[str, NewFolder] = {}
 
     def version(self, name: str) -> Version | None:
         """The table's current version, or None if there is no such table."""
@@ -142,14 +173,23 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later versions do not change the returned DataFrame."""
+        content = self.content(name)
+        # Steps that read the same version share its file listing, and what is known of its hot keys.
+        scan = self._scans.get(name)
+        if scan is None or scan[0] != content:
+            scan = self._scans[name] = (content, content.read(self.spark))
+        return scan[1]
+
+    def content(self, name: str) -> Written:
+        """The files of the table's current version. A missing table is an error."""
         version = self.version(name)
         if version is None:
             raise MissingTableError(f"no table {name} in {self.root}")
-        return version.content.read(self.spark)
+        return version.content
 
     def appended_since(self, name: str, earlier: Version) -> DataFrame:
         """The rows that were added to a table that has only grown since an earlier version."""
-        return (self.version(name).content - earlier.content).read(self.spark)
+        return (self.content(name) - earlier.content).read(self.spark)
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Publish an empty table, unless there is one of that name."""
@@ -174,6 +214,18 @@ class Warehouse:
         )
         return main, set_aside
 
+    def write_partitioned(self, name: str, rows: DataFrame, column: str) -> Written:
+        """Store rows with a partition per value of a text column; null and empty share a mixed part."""
+        path = self._new_data_path(name)
+        # Rebalancing gathers a rare value's rows in one task, and still spreads those of a frequent one.
+        balanced = rows.hint("rebalance", column)
+        balanced.withColumn("_value", F.col(column)).write.partitionBy("_value").parquet(path)
+        parts = []
+        for child in Folder(self.spark, path).matches("_value=*"):
+            value = unquote(child.removeprefix("_value="))
+            parts.append(Part(f"{path}/{child}", partition=None if value == _NO_VALUE else (column, value)))
+        return Written(rows.schema, tuple(parts))
+
     def replace(self, name: str, rows: DataFrame | Written, batch_id: int | None = None) -> None:
         """Publish the rows as the whole table."""
         self._publish(name, self.version(name), self._stored(name, rows), batch_id)
@@ -199,6 +251,22 @@ class Warehouse:
             content = self.write(name, content.read(self.spark))
         self._publish(name, current, content, None)
 
+    def discard_superseded(self, name: str) -> list[str]:
+        """Remove the folders that this very object wrote for a table and that are no longer part of it.
+
+        DataFrames of earlier versions stop working. Returns the superseded folders and exports of other
+        runs, which are left for their owner to expire.
+        """
+        folder, parts = self._folder(name), self.content(name).parts
+        stored = [f"{folder.path}/{child}" for child in folder.matches("data-*")]
+        stored += [f"{self.root}/{file}" for file in Folder(self.spark, self.root).matches(f"{name}.parquet")]
+        in_use = {path for part in parts for path in (part.path, part.path.rpartition("/")[0])}
+        superseded = [path for path in stored if path not in in_use]
+        foreign = [path for path in superseded if path not in self._made]
+        for path in self._made.keys() & superseded:
+            self._made.pop(path).remove()
+        return foreign
+
     def _publish(
         self, name: str, current: Version | None, content: Written, batch_id: int | None
     ) -> None:
@@ -219,7 +287,9 @@ class Warehouse:
         return Folder(self.spark, f"{self.root}/{name}")
 
     def _new_data_path(self, name: str) -> str:
-        return f"{self.root}/{name}/data-{uuid4().hex}"
+        folder = NewFolder(self.spark, f"{self.root}/{name}", "data")
+        self._made[folder.path] = folder
+        return folder.path
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:

@@ -1,27 +1,25 @@
-"""Records are found alike whether a file is read whole or in blocks. Broken files are made up."""
+"""Records are found alike however a file is split into blocks. Broken files are made up."""
 
 import random
+import re
 
 import pytest
 
-from forecourt.sources.csv_folder import MAX_WHOLE_FILE_BYTES, peek_files, read_records
+from forecourt.sources import csv_folder
+from forecourt.sources.csv_folder import CsvFiles
 from tests.support import settings
 
-# Per way of reading: the largest file that is read whole, and the size of a block.
-WAYS = {"whole": (MAX_WHOLE_FILE_BYTES, "1m"), "blocks": (0, "997"), "tiny_blocks": (0, "61")}
 
-
-@pytest.fixture(params=WAYS)
+@pytest.fixture(params=["1m", "997", "61"])
 def read(spark, drop, request):
     """Writes files and returns the records that are read from each, in order."""
-    whole_bytes, block_size = WAYS[request.param]
-    splitting = {"spark.sql.files.maxPartitionBytes": block_size, "spark.sql.files.openCostInBytes": "0"}
+    splitting = {f"spark.sql.files.{key}": request.param for key in ("maxPartitionBytes", "openCostInBytes")}
 
     def run(contents):
         for name, content in contents.items():
             (drop / name).write_bytes(content.encode())
         with settings(spark, splitting):
-            rows = read_records(spark, peek_files(spark, drop, contents), whole_bytes).collect()
+            rows = CsvFiles(spark, drop, contents).records(contents).collect()
         rows.sort(key=lambda row: row.position)
         return {name: [row.record_text for row in rows if row.file_name == name] for name in contents}
 
@@ -51,8 +49,29 @@ def test_line_ends_and_damage(read):
         "no_final_line_end.csv": ('a\n1\n"2\n3"', ["1", '"2\n3"']),
         "windows.csv": ('\ufeff"a",b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n', ['1,"x\r\ny"', "2,z"]),
         "never_closed.csv": ('a\n1\n2,"cut off\n3\n4\n', ["1", '2,"cut off', "3", "4"]),
+        "closed_by_another.csv": (
+            'a\n1,"cut off\n2\n3,"x,y"\n4,"x\ny"\n',
+            ['1,"cut off', "2", '3,"x,y"', '4,"x\ny"'],
+        ),
+        "marked.csv": ('\ufeff"a,",b\n1\n"2, 3"\n4\n', ["1", '"2, 3"', "4"]),
         "blank_record.csv": ("a\n\n \n", [" "]),
         "empty.csv": ("", []),
     }
     contents = {name: content for name, (content, _) in cases.items()}
     assert read(contents) == {name: records for name, (_, records) in cases.items()}
+
+
+def test_any_mess_of_quotes_is_read_as_one_reader_would_from_the_start(read):
+    field = r'(?:"(?:[^"]|"")*+"(?=[,\n])|"(?:[^"\n]|"")*+"[^,\n]*|(?!")[^,\n]*)'
+    dice = random.Random(9)
+    lines = ["plain", '"', 'a,"', '",b', '","', '"x",y', 'a,"b', 'b"', 'say ""hi""', '"x"y,"z']
+    content = "".join(f"{dice.choice(lines)}\n" for _ in range(400))
+    expected = re.findall(rf"({field}(?:,{field})*|.*)\n", content)
+    assert read({"mess.csv": f"a\n{content}"}) == {"mess.csv": expected}
+
+
+def test_a_quote_that_stays_open_too_long_costs_no_line(read, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_RECORD_LINES", 3)
+    lines = ['1,"stray', *map(str, range(40)), 'end",2']
+    records = [*lines, '"x\ny\nz"']
+    assert read({"long.csv": "\n".join(["a", *records])}) == {"long.csv": records}

@@ -1,6 +1,8 @@
 """Landing address files. All addresses, and the faults in them, are made up."""
 
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -8,7 +10,7 @@ from forecourt.errors import IncompleteFileError, MissingFileError, StepFailedEr
 from forecourt.jobs import address_book, landing
 from forecourt.jobs.delivery import REFUSED_FILES, REJECTED_RECORDS
 from forecourt.jobs.landing import LANDING_LOG, LANDING_TABLE
-from tests.support import bag, drop_file
+from tests.support import HEADER, bag, drop_file
 
 DAY = date(2026, 3, 2)
 RECORDED = datetime(2026, 3, 1, 8)
@@ -53,7 +55,7 @@ def test_an_incomplete_day_is_refused_by_name(warehouse, drop):
     with pytest.raises(IncompleteFileError, match=f"{name} lacks the columns id,province"):
         landing.land_day(warehouse, drop, DAY)
     assert warehouse.read(LANDING_TABLE).isEmpty()
-    assert bag(warehouse.read(REFUSED_FILES)) == bag([(name, "id,province")])
+    assert bag(warehouse.read(REFUSED_FILES)) == bag([(name, "missing_columns", "id,province")])
 
     drop_file(drop, "20260302", record(1))
     landing.land_day(warehouse, drop, DAY)
@@ -79,6 +81,46 @@ def test_a_rerun_adds_nothing_and_bad_records_cost_no_others(warehouse, drop):
     assert bag(second.stored_rows(), "is_new") == bag([(0,), (0,)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("records", [7, 1000])
+def test_every_record_of_a_damaged_file_lands_or_is_reported(warehouse, drop, records):
+    plain = [record(number) for number in range(2, records)]
+    quoted = record(records, '"A, b"')
+    open_header = drop_file(drop, "open", record(1), *plain, quoted, header=f'{HEADER},"note')
+    noted = [f"x,{text}" for text in (record(1), quoted, *plain)]
+    marked = drop_file(drop, "marked", *noted, header=f'\ufeff"note,",{HEADER}')
+    cut_off = drop_file(drop, "cut", '1,7,"cut off', *plain, quoted)
+
+    report = landing.land_files(warehouse, drop).report
+    assert bag(report, "source_file", *COUNTS) == bag(
+        [(marked, records, 0, records, 0), (cut_off, records, 1, records - 1, 0)]
+    )
+    assert bag(warehouse.read(REFUSED_FILES)) == bag([(open_header, "unclosed_quote", HEADER)])
+    assert bag(warehouse.read(REJECTED_RECORDS)) == bag([(cut_off, '1,7,"cut off', "unclosed_quote")])
+
+
+def test_a_name_that_cannot_be_opened_is_reported_and_stops_nothing(warehouse, drop):
+    with_colon = drop_file(drop, "20260101 10:30", record(1))
+    odd = drop_file(drop, "a=b%20 [é]+#", record(2))
+    for _ in range(2):
+        landing.backfill(warehouse, drop)
+    assert bag(warehouse.read(LANDING_TABLE), "id", "source_file") == bag([(2, odd)])
+    assert bag(warehouse.read(REFUSED_FILES)) == bag([(with_colon, "unreadable_name", None)])
+
+
+def test_landing_a_day_opens_no_stored_file_of_another(warehouse, drop):
+    other_day = drop_file(drop, "20260301", record(1))
+    drop_file(drop, "20260302", record(1))
+    landing.backfill(warehouse, drop)
+    (stored,) = (path for path in warehouse.read(LANDING_TABLE).inputFiles() if other_day in path)
+    Path(urlsplit(stored).path).write_bytes(b"spoilt on purpose, so that any read of it fails")
+
+    drop_file(drop, "20260302", record(1), record(2))
+    assert bag(landing.land_day(warehouse, drop, DAY).stored_rows(), "id", "is_new") == bag([(1, 0), (2, 1)])
+    landing.reload_files(warehouse, drop)
+    assert stored not in warehouse.read(LANDING_TABLE).inputFiles()
+
+
 def test_a_backfill_stops_and_is_resumed(warehouse, drop):
     early = drop_file(drop, "20260301", record(1), record(1))
     broken = drop_file(drop, "20260302", record(2), header="id")

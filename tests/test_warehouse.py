@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt import Warehouse
-from forecourt.errors import ConcurrentWriteError, ConstraintError, ForecourtError, MissingTableError
+from forecourt.errors import ConcurrentWriteError, ConstraintError, MissingTableError
 from forecourt.sources import warehouse as warehouse_module
 from forecourt.sources.scratch import literal_table, materialize, new_scratch_path
 from forecourt.sources.warehouse import working_copy
@@ -101,8 +101,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_needs_a_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(ForecourtError, match="spark.checkpoint.dir"):
-        new_scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")
+def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse_folder():
+    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables/"}, sparkContext=context)
+    assert new_scratch_path(session, "rows").startswith("hdfs:///tables/forecourt-scratch/forecourt-app/")
+
+
+def test_only_superseded_folders_of_the_same_run_are_removed(spark, warehouse):
+    def publish(run, value):
+        run.replace("t", run.write_partitioned("t", pairs(spark, ("a", value)), "part"))
+        return run.content("t").parts[0].path.rpartition("/")[0]
+
+    paths = [publish(Warehouse(spark, warehouse.root), 1), publish(warehouse, 2), publish(warehouse, 3)]
+    assert warehouse.discard_superseded("t") == paths[:1]
+    assert [Path(path.removeprefix("file:")).exists() for path in paths] == [True, False, True]
+    assert bag(warehouse.read("t")) == bag([("a", 3)])
