@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,10 @@ from forecourt.operators.joins import lookup
 from forecourt.rules import DUPLICATE_KEY, LENIENT
 from forecourt.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# Training ends when it converges, normally within a tenth of this.
+MAX_ITERATIONS = 200
 # A typing error leaves one end of a VIN intact, while two vehicles rarely share this much of it.
 VIN_END_LENGTH = 4
 
@@ -41,9 +47,11 @@ def score_duplicate_groups(sales: DataFrame, customers: DataFrame, reviews: Data
     if {0, 1} <= {label for labelled_year, label in seen if labelled_year != test_year}:
         features = _features()
         examples = groups.where((split == "train") & F.col("label").isin(0, 1))
-        model = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-3).fit(
+        model = LogisticRegression(regParam=0.02, maxIter=MAX_ITERATIONS, tol=1e-3).fit(
             examples.select(feature_vector(features), "label")
         )
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            log.warning("the classifier has not converged after %d iterations", MAX_ITERATIONS)
         score = 1 / (1 + F.exp(-linear_score(model, features)))
     return groups.select(*DUPLICATE_KEY, "sale_rows", "label", split.alias("split"), score.alias("score"))
 

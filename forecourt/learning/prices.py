@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from forecourt.operators.skew import measured
 from forecourt.rules import STRICT
 from forecourt.sources.scratch import materialize
 
-# Prices further than this factor from their model's median are typing errors and teach nothing.
-PLAUSIBLE_FACTOR = 2.0
-# The trend changes a price by at most this factor, whatever date was typed.
+# A price this factor away from its model's median counts half, and a typing error next to nothing.
+HALF_WEIGHT_FACTOR = 1.6
+# An estimate follows the trend by at most this factor, which keeps it finite whatever date was typed.
 MAX_DRIFT = 10.0
 
 
@@ -41,19 +43,27 @@ def impute_prices(sales: DataFrame) -> DataFrame:
 
 
 def _fit_families(examples: DataFrame) -> DataFrame:
-    """Per family of spellings, the sums that least squares needs of its plausible prices."""
+    """Per family of spellings, the sums that weighted least squares needs of all its prices."""
     medians = measured(lower_median(examples, ["family"], "price", "median"))
-    ratio, log_price = F.col("price") / F.col("median"), F.log("price")
+    day, excess = F.col("day").cast("double"), F.log(F.col("price") / F.col("median"))
+    weight = 1 / (1 + F.pow(excess / math.log(HALF_WEIGHT_FACTOR), 6))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    def moment_with_day(value: Column) -> Column:
+        spread = F.sum(weight) * (mean(value * day) - mean(value) * mean(day))
+        return F.when(F.min(day) < F.max(day), spread).otherwise(0.0)
+
     return (
         lookup(examples, medians, ["family"], "inner")
-        .where(ratio.between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR))
         .groupBy("family")
         .agg(
-            F.count("*").alias("sales"),
-            F.avg(log_price).alias("level"),
-            F.avg("day").alias("mean_day"),
-            F.regr_sxy(log_price, "day").alias("covariation"),
-            F.regr_sxx(log_price, "day").alias("variation"),
+            F.sum(weight).alias("sales"),
+            (F.log(F.max("median")) + mean(excess)).alias("level"),
+            mean(day).alias("mean_day"),
+            moment_with_day(excess).alias("covariation"),
+            moment_with_day(day).alias("variation"),
         )
     )
 

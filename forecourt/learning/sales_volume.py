@@ -12,10 +12,11 @@ from forecourt.plans.sales import counted_sales
 from forecourt.sources.scratch import materialize
 
 MONTHS = 12
-# Trend and season are learned from at most this many years.
-HISTORY_YEARS = 6
-# How much a sale still counts towards its model's share of the market a year later.
+# How much a month still counts a year later, towards the trend and towards a model's share of the market.
 YEARLY_DECAY = 0.7
+# A month's weight falls smoothly to nothing at this many standard deviations from the fit (Tukey's biweight).
+OUTLIER_DEVIATIONS = 4.685
+_REFITS = 30
 
 
 def forecast_units(sales: DataFrame) -> DataFrame:
@@ -35,12 +36,13 @@ def forecast_units(sales: DataFrame) -> DataFrame:
     step, units = F.col("step"), F.col("units")
     monthly = monthly.withColumn("step", F.months_between("month", first_test_month).cast("int"))
 
-    age = F.least(-step, F.lit(HISTORY_YEARS * MONTHS + 1))
+    age = -step
     weight = F.when(step < 0, units * F.pow(F.lit(YEARLY_DECAY), age / MONTHS))
+    # A row per calendar month.
     history = monthly.where(step < 0).groupBy(age.alias("age"))
     history = sorted(history.agg(F.sum(units).alias("units"), F.sum(weight).alias("weight")).collect())
     market = F.lit(_market_forecast({month.age: month.units for month in history}))
-    share = F.col("weight") / sum(month.weight for month in history)
+    share = F.col("weight") / (sum(month.weight for month in history) or 1)
 
     return (
         monthly.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(MONTHS - 1))))
@@ -64,17 +66,34 @@ def forecast_units(sales: DataFrame) -> DataFrame:
 def _market_forecast(units_by_age: dict[int, int]) -> list[float]:
     """The next twelve months' units of all models, from the units so many months ago.
 
-    The yearly totals are continued in a straight line and spread as the months were on average.
+    Units are a straight line times a factor per calendar month, fitted to every month of the history. The
+    fit starts from the months in which most sales were made and is reweighted by its own residuals. So
+    mistyped dates, and the empty months before the records begin, do not bend it.
     """
-    months = max(units_by_age, default=1)
-    years = min(months // MONTHS, HISTORY_YEARS)
-    past = np.array([units_by_age.get(age, 0) for age in range(years * MONTHS, 0, -1)], dtype=float)
-    if not past.any():
-        return [sum(units_by_age.values()) / months] * MONTHS
+    steps = np.arange(-max(units_by_age, default=1), 0)
+    units = np.array([units_by_age.get(-step, 0) for step in steps], dtype=float)
+    month, recency = steps % MONTHS, YEARLY_DECAY ** (-steps / MONTHS)
+    level = _typical(units, units, 0.5)
+    if not level:
+        return [0.0] * MONTHS
 
-    by_year = past.reshape(years, MONTHS)
-    totals = by_year.sum(axis=1)
-    # Years with next to no sales come from mistyped dates, or from before the records begin.
-    in_business = np.flatnonzero(totals >= totals.max() / 10)
-    line = np.polyfit(in_business, totals[in_business], deg=min(1, len(in_business) - 1))
-    return (max(np.polyval(line, years), 0.0) * by_year.sum(axis=0) / past.sum()).tolist()
+    line = np.array([0.0, level])
+    season = np.array([_typical(units[month == m], units[month == m], 0.5) / level for m in range(MONTHS)])
+    for _ in range(_REFITS):
+        trend = np.polyval(line, steps).clip(0)
+        # On this scale, the chance variation of a count has a standard deviation of 1.
+        misses = 2 * np.abs(np.sqrt(units) - np.sqrt(trend * season[month]))
+        limit = OUTLIER_DEVIATIONS * max(_typical(misses, units, 0.68), 1)
+        weights = recency * (trend > 0) * (1 - (misses / limit).clip(max=1) ** 2) ** 2
+        seen, expected = (np.bincount(month, weights * values, MONTHS) for values in (units, trend))
+        season = (seen + 1) / (expected + 1)
+        if np.count_nonzero(weights * units) > MONTHS:
+            line = np.polyfit(steps, units / season[month], 1, w=np.sqrt(weights) * season[month])
+    return (np.polyval(line, np.arange(MONTHS)).clip(0) * season).tolist()
+
+
+def _typical(values: np.ndarray, units: np.ndarray, quantile: float) -> float:
+    """A quantile of monthly values in which each month counts by its units; 0 without months."""
+    order = values.argsort()
+    reached = units[order].cumsum() >= quantile * units.sum()
+    return float(values[order][reached.argmax()]) if len(values) else 0.0

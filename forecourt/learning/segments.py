@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from forecourt.operators.rows import stack
 from forecourt.rules import STRICT
 from forecourt.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("sale_rows", "spend", "ticket_rows")
 # Customers are clustered as the cells of a grid with this spacing, in standard deviations.
 CELL_SIZE = 0.05
@@ -87,4 +91,7 @@ def _fit_centres(
         fits.append((model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
         if model.summary.trainingCost <= GOOD_FIT * total_variance:
             break
+    else:
+        unexplained = min(fits)[0] / total_variance
+        log.warning("%d segments leave %.0f%% of the variance unexplained", segments, 100 * unexplained)
     return min(fits)[1]

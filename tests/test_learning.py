@@ -2,18 +2,20 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from statistics import fmean, median
 from typing import NamedTuple
 
 import numpy as np
 import pytest
 
-from forecourt.learning import queries
+from forecourt.learning import double_entries, queries, segments
+from forecourt.learning.sales_volume import forecast_units
 from forecourt.plans.spec_sql import COUNTED_SALES, STRICT_PRICE
 from forecourt.schemas import SOURCE_TABLES
 from tests import dealer
-from tests.simulated import simulated_tables
-from tests.support import assert_matches_sql, bag, read_export, run_sql, write_exports
+from tests.simulated import SALES_BY_MONTH, simulated_tables
+from tests.support import assert_matches_sql, bag, read_export, run_sql, source_table, write_exports
 
 pytestmark = pytest.mark.usefixtures("plans_that_scale")
 
@@ -93,6 +95,38 @@ def test_units_are_forecast_better_than_by_last_year(spark, history):
     assert bag(again.drop("actual_units")) == bag(months.drop("actual_units"))
 
 
+@pytest.mark.parametrize(
+    ("months", "strays"),
+    [
+        (51, []),
+        (54, [date(2012, 5, 1)]),
+        (51, [date(1900, 1, 1), date(2019, 3, 3), date(2022, 1, 9)]),
+        (132, []),
+    ],
+    ids=["partial_first_year", "stray_old_date", "several_strays", "ten_years"],
+)
+def test_the_forecast_beats_last_year_however_the_history_begins(spark, months, strays):
+    dice, days = np.random.default_rng(months), list(strays)
+    for step in range(-months, 0):
+        year, month = LAST_YEAR + 1 + step // 12, step % 12
+        days += [date(year, month + 1, 15)] * dice.poisson(SALES_BY_MONTH[month] * (16 + step / 10))
+    rows = [dealer.sale(None, n, f"M{dice.integers(6)}", str(day), None) for n, day in enumerate(days)]
+    forecast = forecast_units(source_table(spark, "sales_raw", rows))
+    actual, previous, predicted = np.array(forecast.drop("model", "periode").collect()).T
+    assert abs(predicted - actual).sum() < 0.9 * abs(previous - actual).sum()
+    assert predicted.sum() == pytest.approx(actual.sum(), rel=0.07)
+
+
+def test_a_fit_that_falls_short_says_so(spark, sample_dir, larger_sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "GOOD_FIT", 0.0)
+    monkeypatch.setattr(segments, "MAX_STARTS", 1)
+    monkeypatch.setattr(double_entries, "MAX_ITERATIONS", 1)
+    queries.customer_segments(spark, sample_dir)
+    queries.duplicate_sale_classifier(spark, larger_sample_dir)
+    assert "variance unexplained" in caplog.text
+    assert "not converged" in caplog.text
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "larger_sample_dir", "awkward_dir"])
 def test_segments_explain_most_of_the_variance(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -106,9 +140,9 @@ def test_segments_explain_most_of_the_variance(spark, request, folder):
     assert_matches_sql(customers.drop("segment"), data_dir, behaviour)
 
     rows = np.array(customers.drop("id").collect(), dtype=float)
-    logs, segments = np.log1p(rows[:, :3]), rows[:, 3]
+    logs, numbers = np.log1p(rows[:, :3]), rows[:, 3]
     positions = (logs - logs.mean(axis=0)) / logs.std(axis=0)
-    members = [positions[segments == number] for number in range(5)]
+    members = [positions[numbers == number] for number in range(5)]
     assert sum(map(len, members)) == len(rows)
     assert sum(group.var(axis=0).sum() * len(group) for group in members) <= 0.3 * positions.size
     assert len(np.unique(rows, axis=0)) == len(np.unique(logs, axis=0))
