@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, StringType
 
 from forecourt.sources.scratch import materialize
 
@@ -18,6 +18,8 @@ from forecourt.sources.scratch import materialize
 _SLICE_STEP = 4
 # Items per frequent-items sketch, which makes it about 200 kB.
 _SKETCH_ITEMS = 12_000
+# No key under this share of the rows counts as hot, so a task sends at most eight sketches.
+_MIN_HOT_SHARE = 1 / 6000
 
 # Several joins of one plan often ask about the same key of the same DataFrame.
 _found: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], HotKeys]] = WeakKeyDictionary()
@@ -67,6 +69,24 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _key_hash(rows: DataFrame, columns: Sequence[str], share: float) -> Column:
+    """A hash that is the same for equal keys on either side of a join, or null for a key that is not hot.
+
+    Texts that are equal under a collation hash differently. Such a text is replaced by the place of its
+    first equal among the column's frequent spellings, which the collation itself finds.
+    """
+    parts, can_be_hot = [], F.lit(True)
+    for name in columns:
+        kind = rows.schema[name].dataType
+        part = F.col(name).try_cast(kind)
+        if isinstance(kind, StringType) and kind != StringType():
+            frequent = frequent_values(rows, F.collate(name, "UTF8_BINARY"), share).dropna().collect()
+            part = F.array_position(F.lit([row.value for row in frequent]).cast(ArrayType(kind)), part)
+            can_be_hot &= ~part.eqNullSafe(0)
+        parts.append(part)
+    return F.when(can_be_hot, F.xxhash64(*parts))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that would overload a shuffle partition, as hashes, by the slices that each needs."""
@@ -84,19 +104,16 @@ class HotKeys:
 
     @classmethod
     def _search(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-        types = {name: rows.schema[name].dataType for name in columns}
-        # Equal keys must have equal hashes. The cast sees to that if the other side of a join has
-        # another type; under a collation nothing does, so such keys are left to adaptive execution.
-        key_hash = F.xxhash64(*[F.col(name).try_cast(kind) for name, kind in types.items()])
-        is_collated = any(isinstance(kind, StringType) and kind != StringType() for kind in types.values())
+        share = min(max(0.5 / _shuffle_partitions(rows.sparkSession), _MIN_HOT_SHARE), 0.1)
+        if fits_broadcast(rows):
+            return cls(F.lit(0), {})
+        key_hash = _key_hash(rows, columns, share)
         by_slices = defaultdict(list)
-        if not is_collated and not fits_broadcast(rows):
-            share = min(0.5 / _shuffle_partitions(rows.sparkSession), 0.1)
-            for hot in frequent_values(rows, key_hash, share).collect():
-                slices = _SLICE_STEP
-                while hot.share / slices > share / 2:
-                    slices *= _SLICE_STEP
-                by_slices[slices].append(hot.value)
+        for hot in frequent_values(rows, key_hash, share).dropna().collect():
+            slices = _SLICE_STEP
+            while hot.share / slices > share / 2:
+                slices *= _SLICE_STEP
+            by_slices[slices].append(hot.value)
         return cls(key_hash, dict(by_slices))
 
     def __bool__(self) -> bool:

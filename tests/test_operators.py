@@ -67,6 +67,19 @@ def test_identical_rows_of_a_hot_key_are_spread(spark):
         assert largest_task_share(fan_out(table, skewed(spark, 30_000, 5, "value"), "key")) < 1 / 5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_collated_hot_key_is_spread_and_still_matches_every_spelling(spark):
+    spelling = F.lit(["straße", "STRASSE"])[(F.col("value") % 2).cast("int")]
+    key = F.when(F.col("key") == 5, spelling).otherwise(F.col("key").cast("string"))
+    rows = skewed(spark, 30_000, 5, "value").withColumn("key", F.collate(key, "UNICODE_CI_AI"))
+    table = literal_table(spark, [("Strásse", 1), ("7", 2)], "key string, id int")
+    table = table.withColumn("key", F.collate("key", "UNICODE_CI_AI"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup(rows, table, ["key"])
+        assert largest_task_share(joined) < 1 / 6
+        assert joined.dropna().count() == rows.join(table, "key").count() > 10_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_key_from_a_single_partition_is_spread(spark):
     rows = skewed(spark, 30_000, 5, "value").coalesce(1)
