@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +56,18 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: str, months: Sequence[date | None]) -> Column:
+    """Whether a day lies in one of the months, each given by its first day; None stands for a null day.
+
+    Unlike a test of ``month_start``, these ranges on the column itself reach the scan.
+    """
+    if len(months) > 1:
+        return in_months(day, months[::2]) | in_months(day, months[1::2])
+    if not months:
+        return F.lit(False)
+    return F.col(day).between(months[0], F.last_day(F.lit(months[0]))) if months[0] else F.isnull(day)
+
+
 def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 

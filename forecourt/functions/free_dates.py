@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import squeezed_form
@@ -30,6 +30,7 @@ FILLER_WORDS = (
 )
 
 _TIME_OF_DAY = r"(?<=[0-9])(t|,? (at )?)\d\d?:\d\d(:\d\d(\.\d+)?)? ?([ap]m)? ?(z|utc|[+-]\d\d:?\d\d)?\z"
+_DAY_OF_MONTH = r"\A(0?[1-9]|[12]\d|3[01])\z"
 _ORDINAL_ENDING = r"(?<=[0-9])(st|nd|rd|th)\b"
 _NOISE = rf"{_TIME_OF_DAY}|{_ORDINAL_ENDING}|\b({'|'.join(FILLER_WORDS.split())})\b"
 
@@ -39,17 +40,33 @@ _COMPACT_FORMS = (
     r"\A(\d\d)(\d\d)(\d\d|\d{4})\z",
 )
 
-# Which of the three parts are year, month and day, in order of preference.
-_READINGS = {"day_first": (2, 1, 0), "month_first": (2, 0, 1), "year_first": (0, 1, 2)}
 
+def free_date(text: Column, not_after: Column) -> Column:
+    """A struct of the ``date`` that a text stands for and the ``reading`` that gave it, or null.
 
-def read_free_dates(rows: DataFrame, text: Column, not_after: Column) -> DataFrame:
-    """Add the ``date`` that a text stands for and the ``reading`` that gave it, or nulls.
-
-    A text needs a day, a month and a year; missing parts are not made up. Day first is preferred.
-    A two-digit year is the latest such year that is not after the year of ``not_after``.
+    A text needs a day, a month and a year; missing parts are not made up. Day first is preferred, then
+    month first. The year comes first only if that part cannot be a day, so an impossible date stays
+    unread. A two-digit year is the latest such year that is not after the year of ``not_after``.
     """
-    written, parts = F.col("_written"), F.col("_parts")
+
+    def read(parts: Column) -> Column:
+        first, second, third = (F.get(parts, index) for index in range(3))
+        named_month_last = F.when(third.rlike(r"\A\p{L}"), _date(first, third, second, not_after))
+        year_first = F.coalesce(_date(first, second, third, not_after), named_month_last)
+        readings = {
+            "day_first": _date(third, second, first, not_after),
+            "month_first": _date(third, first, second, not_after),
+            "year_first": F.when(~first.rlike(_DAY_OF_MONTH), year_first),
+        }
+        found = [F.struct(day.alias("date"), F.lit(name).alias("reading")) for name, day in readings.items()]
+        real = F.filter(F.array(*found), lambda reading: reading["date"].isNotNull())
+        return F.when(F.size(parts) == 3, F.get(real, 0))
+
+    # A one-element array hands each step's result to the next, which would otherwise compute it at every use.
+    return F.transform(F.transform(F.array(squeezed_form(text)), _parts), read)[0]
+
+
+def _parts(written: Column) -> Column:
     spaced_out = written
     for form in _COMPACT_FORMS:
         spaced_out = F.regexp_replace(spaced_out, form, "$1 $2 $3")
@@ -58,17 +75,7 @@ def read_free_dates(rows: DataFrame, text: Column, not_after: Column) -> DataFra
         .when(written.rlike(r"\A\d+\z"), spaced_out)
         .otherwise(written)
     )
-    dates = {
-        f"_{reading}": F.when(F.size(parts) == 3, _date(*[parts[index] for index in order], not_after))
-        for reading, order in _READINGS.items()
-    }
-    chosen = F.coalesce(*[F.when(F.isnotnull(f"_{reading}"), reading) for reading in _READINGS])
-    return (
-        rows.withColumn("_written", squeezed_form(text))
-        .withColumn("_parts", F.regexp_extract_all(bare, F.lit(r"\p{N}+|\p{L}+"), 0))
-        .withColumns(dates)
-        .select(*rows.columns, F.coalesce(*dates).alias("date"), chosen.alias("reading"))
-    )
+    return F.regexp_extract_all(bare, F.lit(r"\p{N}+|\p{L}+"), 0)
 
 
 def _date(year: Column, month: Column, day: Column, not_after: Column) -> Column:

@@ -21,6 +21,13 @@ WHITE_SPACE = (
 # No code point from here on has a canonical decomposition.
 _DECOMPOSABLE_END = 0x30000
 
+# The leading consonants, vowels and final consonants of Hangul syllables; there need not be a final one.
+_JAMO = (
+    [*map(chr, range(0x1100, 0x1113))],
+    [*map(chr, range(0x1161, 0x1176))],
+    ["", *map(chr, range(0x11A8, 0x11C3))],
+)
+
 
 def trimmed(text: Column | str) -> Column:
     """Remove Unicode white space at both ends; ``F.trim`` only knows the plain space."""
@@ -67,14 +74,26 @@ def folded(text: Column | str) -> Column:
     """Drop accents and case, as a case- and accent-insensitive database collation does.
 
     Unlike Spark's ``UNICODE_CI_AI`` collation, this keeps the kinds of white space apart.
-    Hangul syllables have no marks to drop, and are not taken apart into their letters.
     """
     accented, plain = _accent_table()
-    unaccented = F.regexp_replace(F.translate(text, accented, plain), r"\p{M}", "")
+    unaccented = F.regexp_replace(F.translate(_spelt_out(text), accented, plain), r"\p{M}", "")
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.lower(unaccented))
 
 
+def _spelt_out(text: Column | str) -> Column:
+    """The text with each Hangul syllable as its two or three letters, which follow from its code point."""
+
+    def letters(piece: Column) -> Column:
+        index = F.ascii(piece) - ord("가")
+        places = (F.floor(index / (21 * 28)), F.floor(index / 28) % 21, index % 28)
+        alphabets = (F.split(F.lit(" ".join(row)), " ") for row in _JAMO)
+        found = [F.get(row, place.cast("int")) for row, place in zip(alphabets, places, strict=True)]
+        return F.when(piece.rlike("[가-힣]"), F.concat(*found)).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("[가-힣]|[^가-힣]+"), 0), letters), "")
+
+
 @cache
 def _accent_table() -> tuple[str, str]:
     """All characters that decompose into one base character plus marks, and their bases."""
@@ -103,8 +122,11 @@ def starts_with_word(text: Column | str, words: Sequence[str]) -> Column:
 
 
 def standard_spelling(
-    text: Column | str, spellings: Sequence[str], fallback: Callable[[Column | str], Column]
+    text: Column | str,
+    spellings: Sequence[str],
+    fallback: Callable[[Column | str], Column],
+    form: Callable[[Column | str], Column] = F.lower,
 ) -> Column:
-    """The listed spelling that equals the text but for case, else ``fallback(text)``."""
-    listed = F.create_map(*[F.lit(form) for name in spellings for form in (name.lower(), name)])
-    return F.coalesce(F.try_element_at(listed, F.lower(text)), fallback(text))
+    """The listed spelling that, in lower case, equals this ``form`` of the text, else ``fallback(text)``."""
+    listed = F.create_map(*[F.lit(part) for name in spellings for part in (name.lower(), name)])
+    return F.coalesce(F.try_element_at(listed, form(text)), fallback(text))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import ConstraintError
 from forecourt.jobs.steps import replace_together
 from forecourt.operators.rows import stack
+from forecourt.operators.skew import measured
 from forecourt.plans.cleaning import (
     clean_addresses,
     clean_customers,
@@ -18,7 +19,7 @@ from forecourt.plans.cleaning import (
     unreadable_prices,
 )
 from forecourt.quality import findings
-from forecourt.rules import LENIENT, STRICT, CleaningRules
+from forecourt.rules import DUPLICATE_KEY, LENIENT, STRICT, CleaningRules
 from forecourt.sources.warehouse import Warehouse
 
 CLEAN_TABLES = ("customers_clean", "sales_clean", "after_sales_clean", "customer_addresses_clean")
@@ -53,16 +54,33 @@ def refresh_clean_layer(
     replace_together(warehouse, chosen)
 
 
-def refresh_quality_reports(warehouse: Warehouse, rules: CleaningRules = LENIENT) -> None:
-    """After cleaning, publish the lists of suspected duplicates, orphans and rejected values."""
+def refresh_quality_reports(
+    warehouse: Warehouse, rules: CleaningRules = LENIENT, cleaned_by: CleaningRules = STRICT
+) -> None:
+    """After cleaning, publish the lists of suspected duplicates, orphans and rejected values.
+
+    The clean tables have found the duplicates and orphans already, whichever rules they were ``cleaned_by``.
+    """
     read = warehouse.read
     sales = read("sales_raw")
-    # The clean table has found the orphans; whatever its rules were, only null VINs are in doubt.
-    flagged = read("after_sales_clean").where(F.col("is_orphan_vin") == 1)
-    without_vin = sales.where(F.isnull("vin"))
+
+    def duplicates() -> DataFrame:
+        flagged = read("sales_clean").where(F.col("is_duplicate_flag") == 1)
+        if rules == cleaned_by:
+            return flagged.select(findings.LISTED_SALE)
+        # Other rules read other prices, and only the raw rows have their text.
+        return findings.duplicate_sales(sales, rules, measured(flagged.select(*DUPLICATE_KEY).distinct()))
+
+    def orphans() -> DataFrame:
+        is_orphan = F.col("is_orphan_vin") == 1
+        if rules.joins_sales != cleaned_by.joins_sales:
+            null_is_orphan = rules.joins_sales or sales.where(F.isnull("vin")).isEmpty()
+            is_orphan = is_orphan | F.isnull("vin") if null_is_orphan else is_orphan & F.isnotnull("vin")
+        return read("after_sales_clean").where(is_orphan).select(findings.LISTED_TICKET)
+
     reports = {
-        "duplicate_sales_report": lambda: findings.duplicate_sales(sales, rules),
-        "orphan_tickets_report": lambda: findings.orphan_tickets(flagged, without_vin, rules),
+        "duplicate_sales_report": duplicates,
+        "orphan_tickets_report": orphans,
         "rejected_values": lambda: findings.rejected_values(read("customers_raw"), sales, rules),
     }
     replace_together(warehouse, reports)

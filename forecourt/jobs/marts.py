@@ -16,10 +16,15 @@ from forecourt.operators.constraints import count_violations
 from forecourt.operators.rows import stack
 from forecourt.plans import service
 from forecourt.plans.sales import counted_sales, sales_summary
+from forecourt.rules import STRICT, CleaningRules
 from forecourt.schemas import ACTIVITY_MART, SALES_MART, Table
 from forecourt.sources.warehouse import Warehouse
 
 MARTS = (SALES_MART, ACTIVITY_MART)
+CLEAN_INPUTS = {
+    SALES_MART: ("sales_clean",),
+    ACTIVITY_MART: ("after_sales_clean", "customers_clean", "customer_addresses_clean"),
+}
 LATEST_ADDRESS_MART = "dm_aftersales_activity_latest_address"
 WORKLIST = "service_worklist"
 
@@ -36,13 +41,11 @@ def rows_from_raw(mart: Table, read: Reader) -> DataFrame:
     )
 
 
-def rows_from_clean(mart: Table, read: Reader) -> DataFrame:
-    """A mart's candidate rows, from the stored clean tables."""
+def rows_from_clean(mart: Table, read: Reader, rules: CleaningRules = STRICT) -> DataFrame:
+    """A mart's candidate rows, from the stored tables that were cleaned under these rules."""
     if mart == SALES_MART:
-        return sales_summary(read("sales_clean").where(F.col("is_duplicate_flag") == 0))
-    return service.activity_from_clean(
-        read("after_sales_clean"), read("customers_clean"), read("customer_addresses_clean")
-    )
+        return sales_summary(read("sales_clean").where(F.col("is_duplicate_flag") == 0), rules)
+    return service.activity_from_clean(*map(read, CLEAN_INPUTS[ACTIVITY_MART]), rules)
 
 
 def refresh_marts(

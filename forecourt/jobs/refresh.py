@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,27 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import sum_or_zero
 from forecourt.jobs.clean_layer import CLEAN_TABLES, refresh_clean_layer, refresh_quality_reports
 from forecourt.jobs.landing import land_files
-from forecourt.jobs.marts import MARTS, refresh_marts
-from forecourt.jobs.steps import run_step
+from forecourt.jobs.marts import CLEAN_INPUTS, MARTS, refresh_marts, rows_from_clean
+from forecourt.jobs.steps import run_step, run_together
 from forecourt.operators.rows import stack
+from forecourt.rules import STRICT, CleaningRules
+from forecourt.schemas import Table
 from forecourt.sources.warehouse import Warehouse
 
 DERIVED_TABLES = (*CLEAN_TABLES, *(mart.name for mart in MARTS))
 
 
-def refresh_datamart(warehouse: Warehouse, now: datetime | None = None) -> None:
-    """Rebuild the clean layer under the strict rules, and then both marts from it."""
-    run_step("clean_layer", lambda: refresh_clean_layer(warehouse))
-    run_step("marts", lambda: refresh_marts(warehouse, now=now))
+def refresh_datamart(
+    warehouse: Warehouse,
+    now: datetime | None = None,
+    *,
+    marts: Sequence[Table] = MARTS,
+    rules: CleaningRules = STRICT,
+) -> None:
+    """Rebuild the clean tables that the marts need, and then the marts from them."""
+    tables = [name for mart in marts for name in CLEAN_INPUTS[mart]]
+    run_step("clean_layer", lambda: refresh_clean_layer(warehouse, rules, tables))
+    run_step("marts", lambda: refresh_marts(warehouse, marts, partial(rows_from_clean, rules=rules), now))
 
 
 def refresh_everything(warehouse: Warehouse, folder: str, now: datetime | None = None) -> DataFrame:
@@ -33,8 +43,11 @@ def refresh_everything(warehouse: Warehouse, folder: str, now: datetime | None =
     """
     run_step("landing", lambda: land_files(warehouse, folder, now=now))
     run_step("clean_layer", lambda: refresh_clean_layer(warehouse))
-    run_step("quality_reports", lambda: refresh_quality_reports(warehouse))
-    run_step("marts", lambda: refresh_marts(warehouse, now=now))
+    from_clean_layer = {
+        "quality_reports": lambda: refresh_quality_reports(warehouse),
+        "marts": lambda: refresh_marts(warehouse, now=now),
+    }
+    run_together(warehouse.spark, from_clean_layer)
     return control_totals(warehouse)
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import non_empty, trimmed
-from forecourt.operators.free_dates import read_free_dates
-from forecourt.rules import FILLER_BIRTH_DATE
+from forecourt.rules import FILLER_BIRTH_DATE, free_form_birth_date
 
 
 def free_form_birth_dates(customers: DataFrame) -> DataFrame:
@@ -18,15 +17,14 @@ def free_form_birth_dates(customers: DataFrame) -> DataFrame:
     is not after the year of registration or, if that is unknown, the current year.
     """
     text = non_empty(trimmed("dob"))
-    registered = F.coalesce(F.col("created_at").cast("date"), F.current_date())
     failure = (
         F.when(text.isNull(), "missing")
         .when(text == FILLER_BIRTH_DATE, "filler")
         .otherwise("unreadable")
     )
-    return read_free_dates(customers, F.nullif(text, F.lit(FILLER_BIRTH_DATE)), registered).select(
+    return customers.withColumn("read", free_form_birth_date()).select(
         "id",
         F.col("dob").alias("dob_text"),
-        F.col("date").alias("dob"),
-        F.coalesce("reading", failure).alias("reading"),
+        F.col("read.date").alias("dob"),
+        F.coalesce("read.reading", failure).alias("reading"),
     )

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import folded
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name; a column that a table lacks is null in its rows."""
@@ -25,6 +27,18 @@ def greatest_per_key(
     return grouped.select(*keys, "_greatest.*", *grouped.columns[len(keys) + 1 :])
 
 
+def sum_by(
+    rows: DataFrame, keys: Sequence[Column | str], texts: Sequence[str], total: Column, fold: bool
+) -> DataFrame:
+    """An aggregate per keys and texts. With ``fold``, texts that differ only in case and accents are
+    one, and each takes its least spelling in the group."""
+    if not fold:
+        return rows.groupBy(*keys, *texts).agg(total)
+    forms = {f"_folded_{name}": folded(name) for name in texts}
+    spellings = [F.min(name).alias(name) for name in texts]
+    return rows.withColumns(forms).groupBy(*keys, *forms).agg(*spellings, total).drop(*forms)
+
+
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row whose number of copies differs: ``copies`` in ``new``, and the ``delta``."""
     sides = stack([old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1))])

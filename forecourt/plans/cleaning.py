@@ -11,7 +11,7 @@ from forecourt.functions.conditions import flag
 from forecourt.operators.duplicates import flag_duplicates
 from forecourt.operators.joins import fan_out, lookup
 from forecourt.rules import DUPLICATE_KEY, STRICT, CleaningRules
-from forecourt.schemas import ADDRESS_FILE, TICKETS_RAW
+from forecourt.schemas import ADDRESS_FILE, SALES_RAW, TICKETS_RAW
 
 
 def clean_customers(customers: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
@@ -29,6 +29,10 @@ def clean_sales(
     sales: DataFrame, rules: CleaningRules = STRICT, key: Sequence[str] = DUPLICATE_KEY
 ) -> DataFrame:
     """Sales with a numeric price, and a flag on all that share the ``key`` with another."""
+    if rules.folds_text:
+        texts = [name for name in key if name in SALES_RAW.widths]
+        sales = sales.withColumns({f"folded_{name}": rules.compared(name) for name in texts})
+        key = [f"folded_{name}" if name in texts else name for name in key]
     return flag_duplicates(sales, key, "is_duplicate_flag").select(
         "vin",
         "customer_id",
@@ -47,12 +51,15 @@ def unreadable_prices(sales: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def clean_tickets(tickets: DataFrame, sales: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """Service tickets with a flag on those whose vehicle was never sold here."""
-    sold = sales.select("vin", F.lit(True).alias("is_sold"))
+    vin = "vin"
+    if rules.folds_text:
+        tickets, vin = tickets.withColumn("folded_vin", rules.compared("vin")), "folded_vin"
+    sold = sales.select(rules.compared("vin").alias(vin), F.lit(True).alias("is_sold"))
     is_orphan = flag(F.isnull("is_sold")).alias("is_orphan_vin")
     *details, created_at = TICKETS_RAW.columns
     if rules.joins_sales:
-        return fan_out(tickets, sold, "vin").select(*details, is_orphan, created_at)
-    return lookup(tickets, sold.distinct(), ["vin"], nulls_match=True).select(*details, created_at, is_orphan)
+        return fan_out(tickets, sold, vin).select(*details, is_orphan, created_at)
+    return lookup(tickets, sold.distinct(), [vin], nulls_match=True).select(*details, created_at, is_orphan)
 
 
 def clean_addresses(addresses: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_label, month_start
 from forecourt.operators.duplicates import without_duplicates
 from forecourt.operators.joins import lookup
-from forecourt.operators.rows import greatest_per_key, row_changes
+from forecourt.operators.rows import greatest_per_key, row_changes, sum_by
 from forecourt.operators.skew import measured
-from forecourt.rules import DUPLICATE_KEY, STRICT, price_class
+from forecourt.rules import DUPLICATE_KEY, STRICT, CleaningRules, price_class
 
 # Entries that agree on these columns record the same sale.
 SALE_KEY = ("vin", *DUPLICATE_KEY)
@@ -30,15 +30,11 @@ def complete_sales(sales: DataFrame) -> DataFrame:
     return counted_sales(sales.dropna(subset=["model", "invoice_date"])).dropna(subset="price")
 
 
-def sales_summary(counted: DataFrame) -> DataFrame:
+def sales_summary(counted: DataFrame, rules: CleaningRules = STRICT) -> DataFrame:
     """The sales mart before its constraints are checked: revenue by month, price class and model."""
-    return (
-        counted.groupBy(
-            month_start("invoice_date").alias("periode"), price_class().alias("class"), "model"
-        )
-        .agg(F.sum("price").alias("total"))
-        .withColumn("periode", month_label("periode"))
-    )
+    keys = [month_start("invoice_date").alias("periode"), price_class().alias("class")]
+    totals = sum_by(counted, keys, ["model"], F.sum("price").alias("total"), rules.folds_text)
+    return totals.withColumn("periode", month_label("periode"))
 
 
 def sales_per_vehicle(sales: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from forecourt.functions.dates import year_label
 from forecourt.functions.text import non_empty
 from forecourt.operators.joins import fan_out, lookup
 from forecourt.operators.ordering import number_rows
-from forecourt.operators.skew import measured
+from forecourt.operators.rows import stack, sum_by
+from forecourt.operators.skew import fits_broadcast, measured
 from forecourt.plans.addresses import ADDRESS_PARTS, address_label, latest_addresses
 from forecourt.plans.cleaning import clean_addresses
 from forecourt.plans.sales import sales_per_vehicle
-from forecourt.rules import service_priority
+from forecourt.rules import STRICT, CleaningRules, service_priority
 from forecourt.schemas import ACTIVITY_MART
 
 NO_ADDRESS = "No address on file"
@@ -44,47 +45,44 @@ def customer_names(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
 
 
-def activity_from_clean(tickets: DataFrame, customers: DataFrame, addresses: DataFrame) -> DataFrame:
+def activity_from_clean(
+    tickets: DataFrame, customers: DataFrame, addresses: DataFrame, rules: CleaningRules = STRICT
+) -> DataFrame:
     """The after-sales mart before its constraints are checked, from the clean tables.
 
     A vehicle has a row for each different address of the customer who brought it, and an address
     that is stored twice doubles the count. ``activity_at_latest_address`` avoids both.
     """
-    return _activity(yearly_counts(tickets, ["vin", "customer_id"]), customers, addresses, tickets)
+    return _activity(yearly_counts(tickets, ["vin", "customer_id"]), customers, addresses, tickets, rules)
 
 
 def activity_from_raw(
-    tickets: DataFrame,
-    sales: DataFrame,
-    customers: DataFrame,
-    addresses: DataFrame,
-    *,
-    skew_from: DataFrame | None = None,
+    tickets: DataFrame, sales: DataFrame, customers: DataFrame, addresses: DataFrame
 ) -> DataFrame:
-    """``activity_from_clean`` straight from the raw tables, without repeating a ticket per sale.
-
-    If ``tickets`` are a costly selection, ``skew_from`` is the table to search for hot keys.
-    """
-    skew_from = tickets if skew_from is None else skew_from
+    """``activity_from_clean`` straight from the raw tables, without repeating a ticket per sale."""
     counts = yearly_counts(tickets, ["vin", "customer_id"])
-    counts = lookup(counts, sales_per_vehicle(sales), ["vin"], skew_from=skew_from)
+    counts = lookup(counts, sales_per_vehicle(sales), ["vin"], skew_from=tickets)
     per_sale = F.col("count_service") * F.coalesce("sale_rows", F.lit(1))
     counts = counts.withColumn("count_service", per_sale).drop("sale_rows")
-    return _activity(counts, customers, clean_addresses(addresses), skew_from)
+    return _activity(counts, customers, clean_addresses(addresses), tickets, STRICT)
 
 
 def _activity(
-    counts: DataFrame, customers: DataFrame, addresses: DataFrame, tickets: DataFrame
+    counts: DataFrame, customers: DataFrame, addresses: DataFrame, tickets: DataFrame, rules: CleaningRules
 ) -> DataFrame:
     """Tickets and equal addresses are counted before they meet, so joins multiply counts, not rows."""
-    homes = measured(addresses.groupBy("customer_id", *ADDRESS_PARTS).agg(F.count("*").alias("copies")))
-    named = lookup(counts, customer_names(customers), ["customer_id"], skew_from=tickets)
-    combinations = F.col("count_service") * F.coalesce("copies", F.lit(1))
-    totals = (
-        fan_out(named, homes, "customer_id", skew_from=tickets)
-        .groupBy("year", "vin", "customer_name", *ADDRESS_PARTS)
-        .agg(F.sum(combinations).alias("count_service"))
-    )
+    names = customer_names(customers)
+    contacts = addresses.groupBy("customer_id", *ADDRESS_PARTS).agg(F.count("*").alias("copies"))
+    if fits_broadcast(names):
+        counts = counts.join(names, "customer_id", "left")
+    else:
+        # Names travel with the addresses, so that the far larger counts are shuffled by customer only once.
+        homeless = names.join(addresses.select("customer_id").distinct(), "customer_id", "left_anti")
+        contacts = stack([lookup(contacts, names, ["customer_id"], skew_from=addresses), homeless])
+    combinations = F.sum(F.col("count_service") * F.coalesce("copies", F.lit(1))).alias("count_service")
+    joined = fan_out(counts, measured(contacts), "customer_id", skew_from=tickets)
+    texts = ["vin", "customer_name", *ADDRESS_PARTS]
+    totals = sum_by(joined, ["year"], texts, combinations, rules.folds_text)
     return _labelled(totals).withColumn("address", address_label()).select(ACTIVITY_MART.columns)
 
 

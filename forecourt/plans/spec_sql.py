@@ -54,9 +54,13 @@ def _customer_type(prefixes: str) -> str:
     return f"if(regexp_matches(upper(name), '^({prefixes}) '), 'COMPANY', 'INDIVIDUAL')"
 
 
-def _standard_place(column: str, spellings: list[str]) -> str:
+def fold(text: str) -> str:
+    return f"lower(strip_accents({text}))"
+
+
+def _standard_place(column: str, spellings: list[str], form: str) -> str:
     listed = " ".join(f"WHEN '{name.lower()}' THEN '{name}'" for name in spellings)
-    return f"CASE lower({column}) {listed} ELSE upper({column}[1]) || lower({column}[2:]) END"
+    return f"CASE {form} {listed} ELSE upper({column}[1]) || lower({column}[2:]) END"
 
 
 _LAYOUTS = ["%Y-%m-%d", "%Y/%m/%d", "%d/%m/%Y"]
@@ -66,14 +70,21 @@ STRICT_TYPE = _customer_type("PT|CV|UD")
 LENIENT_TYPE = _customer_type("PT|CV|UD|KOPERASI|YAYASAN")
 STRICT_PRICE = integer("trim(replace(price, '.', ''), ' ')")
 LENIENT_PRICE = integer(trim("replace(replace(price, '.', ''), ',', '')"))
-STANDARD_CITY = _standard_place(
-    "city",
-    [f"Jakarta {part}" for part in ("Pusat", "Utara", "Selatan", "Barat", "Timur")]
-    + ["Tangerang Selatan"],
-)
-STANDARD_PROVINCE = _standard_place(
-    "province", ["DKI Jakarta", "Jawa Barat", "Jawa Tengah", "Jawa Timur"]
-)
+
+# The places that have a standard spelling.
+_CITIES = [
+    "Jakarta Pusat",
+    "Jakarta Utara",
+    "Jakarta Selatan",
+    "Jakarta Barat",
+    "Jakarta Timur",
+    "Tangerang Selatan",
+]
+_PROVINCES = ["DKI Jakarta", "Jawa Barat", "Jawa Tengah", "Jawa Timur"]
+STANDARD_CITY = _standard_place("city", _CITIES, "lower(city)")
+STANDARD_PROVINCE = _standard_place("province", _PROVINCES, "lower(province)")
+FOLDED_CITY = _standard_place("city", _CITIES, fold("city"))
+FOLDED_PROVINCE = _standard_place("province", _PROVINCES, fold("province"))
 
 PRICE_CLASS = """
     CASE WHEN price >= 400000000 THEN 'HIGH' WHEN price >= 250000000 THEN 'MEDIUM'

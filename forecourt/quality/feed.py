@@ -78,7 +78,8 @@ def reload_preview(files: DataFrame, records: DataFrame, landed: DataFrame) -> D
         .otherwise("unchanged")
     )
     per_id = stack([delivered, stored]).groupBy("source_file", "id").agg(effect.alias("effect"))
-    return per_id.groupBy("source_file").agg(
+    # The names give a row of zeros to a file that has no records and no stored rows.
+    return stack([per_id, names]).groupBy("source_file").agg(
         *[
             F.count_if(F.col("effect") == name).alias(f"ids_{name}")
             for name in ("added", "changed", "withdrawn", "unchanged")

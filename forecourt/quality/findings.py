@@ -16,17 +16,22 @@ from forecourt.rules import DUPLICATE_KEY, FILLER_BIRTH_DATE, LENIENT, STRICT, C
 # A price this many times above or below its model's yearly median is taken for a typing error.
 OUTLIER_FACTOR = 5
 
+LISTED_SALE = ["vin", *DUPLICATE_KEY, "price"]
+LISTED_TICKET = ["service_ticket", "vin", "customer_id", "model"]
 
-def duplicate_sales(sales: DataFrame, rules: CleaningRules = LENIENT) -> DataFrame:
-    """Every sale that the clean table flags as a suspected duplicate."""
-    groups = repeated_keys(sales, DUPLICATE_KEY)
+
+def duplicate_sales(
+    sales: DataFrame, rules: CleaningRules = LENIENT, groups: DataFrame | None = None
+) -> DataFrame:
+    """Every sale that the clean table flags as a suspected duplicate; ``groups`` has their keys, if known."""
+    groups = repeated_keys(sales, DUPLICATE_KEY) if groups is None else groups
     members = lookup(sales, groups, DUPLICATE_KEY, "left_semi", nulls_match=True)
-    return members.select("vin", *DUPLICATE_KEY, rules.price().alias("price"))
+    return members.withColumn("price", rules.price()).select(LISTED_SALE)
 
 
 def orphan_tickets(tickets: DataFrame, sales: DataFrame, rules: CleaningRules = LENIENT) -> DataFrame:
     """The tickets for vehicles that the sales system does not know."""
-    listed = tickets.select("service_ticket", "vin", "customer_id", "model")
+    listed = tickets.select(LISTED_TICKET)
     sold = sales.select("vin").distinct()
     return lookup(listed, sold, ["vin"], "left_anti", nulls_match=not rules.joins_sales)
 

@@ -42,7 +42,7 @@ def customer_types(customers: DataFrame) -> DataFrame:
         types.unpivot([], None, "rule_set", "customer_type")
         .groupBy("rule_set", "customer_type")
         .agg(F.count("*").alias("customers"))
-        .orderBy("rule_set", F.desc("customers"))
+        .orderBy("rule_set", F.desc("customers"), "customer_type")
     )
 
 

@@ -134,7 +134,7 @@ RELOAD_EFFECTS = f"""{WITH_PARSED_RECORDS}, effects AS (
            count(*) FILTER (WHERE effect = 'changed') AS ids_changed,
            count(*) FILTER (WHERE effect = 'withdrawn') AS ids_withdrawn,
            count(*) FILTER (WHERE effect = 'unchanged') AS ids_unchanged
-    FROM effects GROUP BY source_file"""
+    FROM complete LEFT JOIN effects USING (source_file) GROUP BY source_file"""
 
 SUSPECTED_DUPLICATES = f"""
     SELECT vin, customer_id, model, invoice_date, {LENIENT_PRICE} AS price

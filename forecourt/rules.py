@@ -1,17 +1,19 @@
-"""The dealer's business rules: two sets of cleaning rules, price classes and service priorities."""
+"""The dealer's business rules: sets of cleaning rules, price classes and service priorities."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import parse_date
+from forecourt.functions.free_dates import free_date
 from forecourt.functions.numbers import band, parse_amount
 from forecourt.functions.text import (
     WHITE_SPACE,
+    folded,
     sentence_case,
     standard_spelling,
     starts_with_word,
@@ -59,6 +61,8 @@ class CleaningRules:
             always an orphan; otherwise each ticket stays one row and null is a VIN like any other.
         unlisted_place_case: the casing of places without a standard spelling; if None, addresses
             are kept exactly as they were landed.
+        reads_free_dates: whether a birth date that fits no layout is read in any human spelling.
+        folds_text: whether models, VINs and places are compared ignoring case and accents.
     """
 
     date_layouts: tuple[str, ...]
@@ -68,10 +72,19 @@ class CleaningRules:
     price_padding: str
     joins_sales: bool
     unlisted_place_case: Callable[[Column | str], Column] | None
+    reads_free_dates: bool = False
+    folds_text: bool = False
+
+    def compared(self, column: str) -> Column:
+        """The form in which a text column is joined and grouped."""
+        return folded(column) if self.folds_text else F.col(column)
 
     def birth_date(self, column: str = "dob") -> Column:
         text = trimmed(column) if self.trims_dates else F.col(column)
-        return F.when(text != FILLER_BIRTH_DATE, parse_date(text, self.date_layouts))
+        laid_out = F.when(text != FILLER_BIRTH_DATE, parse_date(text, self.date_layouts))
+        if self.reads_free_dates:
+            return F.coalesce(laid_out, free_form_birth_date(column)["date"])
+        return laid_out
 
     def customer_type(self, column: str = "name") -> Column:
         is_company = starts_with_word(column, self.company_prefixes)
@@ -84,7 +97,8 @@ class CleaningRules:
         """The clean spelling of the column ``city`` or ``province``."""
         if self.unlisted_place_case is None:
             return F.col(column)
-        return standard_spelling(column, STANDARD_PLACES[column], self.unlisted_place_case)
+        form = folded if self.folds_text else F.lower
+        return standard_spelling(column, STANDARD_PLACES[column], self.unlisted_place_case, form)
 
 
 # The rules behind the marts.
@@ -109,6 +123,15 @@ LENIENT = CleaningRules(
     unlisted_place_case=None,
 )
 
+# The strict rules as a database with a case- and accent-insensitive collation applies them.
+FOLDED = replace(STRICT, folds_text=True)
+
+
+def free_form_birth_date(column: str = "dob") -> Column:
+    """A birth ``date`` and its ``reading``; a short year is not after that of ``created_at``, or of today."""
+    registered = F.coalesce(F.col("created_at").cast("date"), F.current_date())
+    return free_date(F.nullif(trimmed(column), F.lit(FILLER_BIRTH_DATE)), registered)
+
 
 def price_class(column: str = "price") -> Column:
     """LOW, MEDIUM or HIGH; UNKNOWN for a price below the lowest class or a null one."""

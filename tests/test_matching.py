@@ -137,12 +137,13 @@ def test_free_form_readings(spark):
         "the 2nd of May, 2001": (date(2001, 5, 2), "day_first"),
         "12.25.1995": (date(1995, 12, 25), "month_first"),
         "98-08-04": (date(1998, 8, 4), "year_first"),
+        "1998 4 Aug": (date(1998, 8, 4), "year_first"),
         "25121995": (date(1995, 12, 25), "day_first"),
         " 1900-01-01": (None, "filler"),
         " ": (None, "missing"),
         None: (None, "missing"),
     }
-    unreadable = ["30 Feb 2001", "0000-00-00", "May 1990", "1995-25-12", "unknown"]
+    unreadable = ["31/04/05", "30/02/01", "30 Feb 2001", "0000-00-00", "May 1990", "1995-25-12", "unknown"]
     expected |= dict.fromkeys(unreadable, (None, "unreadable"))
     assert read_birth_dates(spark, expected) == expected
 

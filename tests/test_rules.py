@@ -116,6 +116,7 @@ def test_folding_drops_marks_and_case_only(check):
         return "".join(part for part in parts if unicodedata.category(part)[0] != "M").lower()
 
     values = ["BRÉLKÁ", "BRE\u0301LKA", "Ạ\u030a", "Å", "İ", "Øß", "ǖ x\xa0", "ЙЁ", "が", "PLAIN", ""]
+    values += ["아반떼 GL", unicodedata.normalize("NFD", "아반떼"), "가힣"]
     check("model string", {value: fold(value) for value in values}, text.folded("model"))
 
 

@@ -21,6 +21,16 @@ def test_other_layouts_and_legal_forms(spark):
     assert bag(customers, "dob", "customer_type") == bag([(born, "COMPANY"), (born, "INDIVIDUAL")])
 
 
+def test_free_form_birth_dates_on_request(spark):
+    born = date(1998, 8, 4)
+    texts = {"4 Agustus 98": born, "1998/08/04": born, "31/04/05": None, "1900-01-01": None}
+    rows = [{"name": text, "dob": text, "created_at": dealer.ENTERED} for text in texts]
+    customers = source_table(spark, "customers_raw", rows)
+    cleaned = clean_customers(customers, replace(LENIENT, reads_free_dates=True))
+    assert bag(cleaned, "name", "dob") == bag(texts.items())
+    assert clean_customers(customers, LENIENT).dropna(subset="dob").count() == 1
+
+
 def test_another_duplicate_key(spark):
     sales = source_table(spark, "sales_raw", dealer.TABLES["sales_raw"])
     flagged = clean_sales(sales, key=["customer_id"]).where("is_duplicate_flag = 0")
