@@ -25,9 +25,12 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
+    """``cluster_by`` is the order in which rows are stored, so that a filter on it can skip files."""
+
     name: str
     fields: tuple[Field, ...]
     primary_key: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +66,7 @@ SALES_RAW = Table(
         Field("price", TEXT, 20),
         Field("created_at", TIME),
     ),
+    cluster_by=("invoice_date", "vin", "created_at"),
 )
 
 TICKETS_RAW = Table(
@@ -149,3 +153,13 @@ SOURCE_TABLES = {
     table.name: table
     for table in (*RAW_LAYER, ARCHIVED_FILES, ARCHIVED_RECORDS, PLACE_NAMES, DUPLICATE_REVIEWS)
 }
+
+# The widths that a table's text columns are declared with in a database.
+TEXT_WIDTHS = {table.name: table.widths for table in RAW_LAYER} | {
+    "customers_clean": {"name": CUSTOMERS_RAW.widths["name"], "customer_type": 10},
+    "sales_clean": SALES_RAW.widths,
+    "after_sales_clean": TICKETS_RAW.widths,
+    "customer_addresses_clean": ADDRESSES_RAW.widths,
+    SALES_MART.name: SALES_MART.widths | {"periode": 7, "class": 10},
+    ACTIVITY_MART.name: ACTIVITY_MART.widths | {"periode": 4, "priority": 10},
+}
