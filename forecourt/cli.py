@@ -7,7 +7,9 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -20,9 +22,12 @@ from forecourt.jobs import (
     address_book,
     clean_layer,
     corrections,
+    customer_merge,
+    erasure,
     exchange,
     incremental,
     landing,
+    landing_repair,
     marts,
     raw_layer,
     refresh,
@@ -31,7 +36,7 @@ from forecourt.jobs import queries as trial_runs
 from forecourt.learning import queries as learning
 from forecourt.matching import queries as matching
 from forecourt.quality import queries as quality
-from forecourt.rules import LENIENT, STRICT
+from forecourt.rules import FOLDED, LENIENT, STRICT
 from forecourt.session import build_session
 from forecourt.sources.database import Database
 from forecourt.sources.warehouse import Warehouse
@@ -53,6 +58,7 @@ EXTRA_TABLES = {
     address_book.ADDRESS_HISTORY: address_book.refresh_address_history,
     corrections.SURVIVING_SALES: corrections.remove_double_entries,
     corrections.MASTER_IDS: corrections.refresh_master_ids,
+    customer_merge.MERGED_CUSTOMERS: customer_merge.merge_customers,
     corrections.FLAGGED_TICKETS: corrections.flag_tickets_as_entered,
     summaries.SERVICE_SKETCHES: summaries.refresh_service_sketches,
     summaries.SOLD_VIN_FILTER: summaries.refresh_sold_vin_filter,
@@ -85,10 +91,28 @@ def land(warehouse: Warehouse, args: Namespace) -> DataFrame:
         return landing.land_day(warehouse, args.folder, args.date).report
     outcome = args.job(warehouse, args.folder)
     if args.job is landing.backfill and outcome.refused:
-        raise IncompleteFileError(f"the backfill stopped at a file that lacks columns: {outcome.refused}")
+        raise IncompleteFileError("; ".join(f"{name} {refusal}" for name, refusal in outcome.refused.items()))
     return outcome.report.orderBy("source_file")
 
 
+def land_in_database(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Land address files in the landing table of a database."""
+    added = exchange.land_in_database(warehouse, _database(warehouse, args), args.folder, args.files)
+    return added.groupBy("source_file").count().orderBy("source_file")
+
+
+def repair_landing(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Remove the rows that repeated loads left in the landing table."""
+    repaired = landing_repair.repair_landing_table(warehouse).where("removed_rows > 0")
+    return repaired.groupBy("source_file").sum("removed_rows").orderBy("source_file")
+
+
+def erase(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Erase the personal values of customers who were last active before a day."""
+    erasure.erase_inactive_customers(warehouse, args.before)
+    return refresh.count_rows(warehouse, [erasure.ERASED_CUSTOMERS])
+
+
 def merge_addresses(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Merge the address files into the address book, where the newest version of an id wins."""
     return address_book.merge_files(warehouse, args.folder).groupBy("outcome").count()
@@ -96,18 +120,20 @@ def merge_addresses(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def clean(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the clean layer and the lists of rows to review."""
-    clean_layer.refresh_clean_layer(warehouse, args.rules, fail_on_unreadable_price=args.fail_on_price)
-    clean_layer.refresh_quality_reports(warehouse, args.rules)
+    rules = replace(args.rules, reads_free_dates=args.free_dates)
+    clean_layer.refresh_clean_layer(warehouse, rules, fail_on_unreadable_price=args.fail_on_price)
+    clean_layer.refresh_quality_reports(warehouse, rules, cleaned_by=rules)
     return clean_layer.clean_layer_figures(warehouse)
 
 
 def build_marts(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the clean layer under the strict rules, then both marts, and preview them."""
     if not args.only_if_sound:
-        refresh.refresh_datamart(warehouse)
+        refresh.refresh_datamart(warehouse, rules=args.rules)
         return marts.preview_marts(warehouse)
-    clean_layer.refresh_clean_layer(warehouse)
-    if broken := marts.refresh_marts_if_sound(warehouse).where("violations > 0").collect():
+    clean_layer.refresh_clean_layer(warehouse, args.rules)
+    rows = partial(marts.rows_from_clean, rules=args.rules)
+    if broken := marts.refresh_marts_if_sound(warehouse, rows=rows).where("violations > 0").collect():
         raise ConstraintError("; ".join(f"{row.mart}: {row.violations} x {row.rule_name}" for row in broken))
     return marts.preview_marts(warehouse)
 
@@ -143,12 +169,12 @@ def report(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     return result.write.parquet(args.output) if args.output else result
 
 
-def export(warehouse: Warehouse, args: Namespace) -> None:
-    """Copy tables into a database, or into a namespace of Spark's catalog."""
+def export(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    """Copy tables into a database, or into a namespace of Spark's catalog and audit them there."""
     if args.database:
-        exchange.export_to_database(warehouse, _database(warehouse, args), args.tables)
-    else:
-        exchange.export_to_catalog(warehouse, args.namespace, args.tables)
+        return exchange.export_to_database(warehouse, _database(warehouse, args), args.tables)
+    exchange.export_to_catalog(warehouse, args.namespace, args.tables)
+    return exchange.audit_catalog(warehouse.spark, args.namespace, args.tables)
 
 
 def watch(warehouse: Warehouse, args: Namespace) -> None:
@@ -198,15 +224,31 @@ def build_parser() -> ArgumentParser:
     ):
         mode.add_argument(switch, dest="job", action="store_const", const=job, help=_summary(job))
 
+    options = command("land-in-database", land_in_database, reads_drop_folder=True)
+    options.add_argument("--database", required=True, **database)
+    options.add_argument("--files", nargs="+", help="the names of the files; all by default")
+
+    command("repair-landing", repair_landing)
+    command("erase", erase).add_argument("--before", type=date.fromisoformat, required=True)
     command("merge-addresses", merge_addresses, reads_drop_folder=True)
 
     options = command("clean", clean)
     options.add_argument("--lenient", dest="rules", action="store_const", const=LENIENT, default=STRICT)
     options.add_argument("--fail-on-price", action="store_true", help="stop at an unreadable price")
+    options.add_argument("--free-dates", action="store_true", help="read birth dates in any spelling")
 
-    command("marts", build_marts).add_argument(
+    options = command("marts", build_marts)
+    options.add_argument(
         "--only-if-sound", action="store_true", help="keep the old mart if any row breaks a constraint"
     )
+    options.add_argument(
+        "--folded",
+        dest="rules",
+        action="store_const",
+        const=FOLDED,
+        default=STRICT,
+        help="compare texts ignoring case and accents",
+    )
     command("update", update).add_argument("--since", type=datetime.fromisoformat, required=True)
     command("refresh", refresh_all, reads_drop_folder=True)
     command("audit", audit)

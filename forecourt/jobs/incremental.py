@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.conditions import is_among
-from forecourt.functions.dates import local_time, month_label, month_start, run_stamp
+from forecourt.functions.dates import in_months, local_time, month_label, month_start, run_stamp
 from forecourt.jobs.checked import refused_table, write_checked
 from forecourt.jobs.marts import refresh_marts, rows_from_raw
 from forecourt.operators.constraints import broken_rules
@@ -45,14 +45,15 @@ def publish_as_of(warehouse: Warehouse, mart: Table, cut_off: datetime) -> None:
 def update_sales_mart(warehouse: Warehouse, since: datetime, now: datetime | None = None) -> DataFrame:
     """Merge the sales entered since a time into the sales mart; other months are not rewritten.
 
-    Returns each changed group with ``old_total``, ``new_total`` and an ``outcome``.
+    Returns each changed group with ``old_total``, ``new_total`` and an ``outcome``. A group that the
+    mart sets aside counts as absent.
     """
     sales = warehouse.read("sales_raw")
     month = month_start("invoice_date")
     touched = sales.where(_is_new("sales_raw", since)).select(month.alias("month")).distinct()
     months = dict(touched.select("month", month_label("month")).collect())
 
-    fresh = sales_summary(counted_sales(sales.where(is_among(month, list(months)))))
+    fresh = sales_summary(counted_sales(sales.where(in_months("invoice_date", list(months)))))
     stored = _stored_rows(warehouse, SALES_MART)
     stale = stored.where(is_among(F.col("periode"), list(months.values())))
     changes = _apply_changes(warehouse, SALES_MART, stale, fresh, now)
@@ -63,7 +64,7 @@ def update_sales_mart(warehouse: Warehouse, since: datetime, now: datetime | Non
         .otherwise("updated")
     )
     return (
-        changes.dropna()
+        changes.where(broken_rules(SALES_MART) == "")
         .groupBy("periode", "class", "model")
         .agg(
             F.max(F.when(F.col("delta") < 0, F.col("total"))).alias("old_total"),
@@ -87,13 +88,15 @@ def update_activity_mart(
         matched = lookup(rows, vehicles, ["vin"], "inner", nulls_match=True)
         return matched.where(F.isnull("from_year") | (year >= F.col("from_year"))).drop("from_year")
 
-    tickets = read("after_sales_raw").select("service_ticket", "vin", "customer_id", "service_date")
+    # Each input is narrowed to the touched vehicles, or their customers, before anything is shuffled.
+    tickets = touched(read("after_sales_raw"), F.year("service_date"))
+    tickets = materialize(tickets.select("service_ticket", "vin", "customer_id", "service_date"))
+    owners = measured(tickets.select("customer_id").distinct())
     fresh = activity_from_raw(
-        touched(tickets, F.year("service_date")),
-        read("sales_raw"),
-        read("customers_raw"),
-        read("customer_addresses_raw"),
-        skew_from=tickets,
+        tickets,
+        lookup(read("sales_raw"), vehicles, ["vin"], "left_semi"),
+        read("customers_raw").join(owners.toDF("id"), "id", "left_semi"),
+        lookup(read("customer_addresses_raw"), owners, ["customer_id"], "left_semi"),
     )
     stale = touched(_stored_rows(warehouse, ACTIVITY_MART), F.col("periode").cast("int"))
     changes = _apply_changes(warehouse, ACTIVITY_MART, stale, fresh, now)

@@ -6,12 +6,28 @@ the job published, without its time stamps.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs import address_book, clean_layer, corrections, incremental, marts, refresh
+from forecourt.jobs import (
+    address_book,
+    clean_layer,
+    corrections,
+    erasure,
+    exchange,
+    incremental,
+    marts,
+    refresh,
+)
+from forecourt.jobs.customer_merge import merge_customers, merged_customer_figures
+from forecourt.jobs.landing_repair import repair_landing_table
 from forecourt.jobs.raw_layer import EXPORTED_TABLES, set_up_raw_layer
-from forecourt.rules import LENIENT, STRICT, CleaningRules
-from forecourt.schemas import ACTIVITY_MART, SALES_MART, Table
+from forecourt.jobs.steps import replace_together
+from forecourt.rules import FOLDED, LENIENT, STRICT, CleaningRules
+from forecourt.schemas import ACTIVITY_MART, RAW_LAYER, SALES_MART, Table
 from forecourt.sources.warehouse import working_copy
 
 
@@ -66,7 +82,7 @@ def clean_layer_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the clean layer and its reports under the lenient rules; its quality figures."""
     warehouse = working_copy(spark, data_dir)
     clean_layer.refresh_clean_layer(warehouse, LENIENT)
-    clean_layer.refresh_quality_reports(warehouse, LENIENT)
+    clean_layer.refresh_quality_reports(warehouse, LENIENT, cleaned_by=LENIENT)
     return clean_layer.clean_layer_figures(warehouse)
 
 
@@ -86,6 +102,22 @@ def aftersales_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(spark, data_dir, ACTIVITY_MART)
 
 
+def _folded_mart(spark: SparkSession, data_dir: str, mart: Table) -> DataFrame:
+    warehouse = working_copy(spark, data_dir)
+    refresh.refresh_datamart(warehouse, marts=[mart], rules=FOLDED)
+    return warehouse.read(mart.name).select(mart.columns)
+
+
+def sales_summary_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales mart with models compared ignoring case and accents, each under its least spelling."""
+    return _folded_mart(spark, data_dir, SALES_MART)
+
+
+def aftersales_activity_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The after-sales mart with all texts compared ignoring case and accents, under their least spelling."""
+    return _folded_mart(spark, data_dir, ACTIVITY_MART)
+
+
 def aftersales_activity_latest_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The after-sales mart with each ticket counted once, at the customer's latest address."""
     warehouse = working_copy(spark, data_dir)
@@ -161,3 +193,34 @@ def service_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     marts.export_worklist(warehouse)
     return warehouse.read(marts.WORKLIST)
+
+
+def catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean tables and marts by name in a new namespace; each column as plain SQL finds it."""
+    warehouse, namespace = working_copy(spark, data_dir), f"forecourt_trial_{uuid4().hex}"
+    refresh.refresh_datamart(warehouse)
+    exchange.export_to_catalog(warehouse, namespace, location=f"{warehouse.root}/{namespace}")
+    return exchange.audit_catalog(spark, namespace)
+
+
+def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer however often they registered, with the rows that it then has."""
+    warehouse = working_copy(spark, data_dir)
+    merge_customers(warehouse)
+    return merged_customer_figures(warehouse)
+
+
+def landing_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table without the rows that repeated loads left behind."""
+    return repair_landing_table(working_copy(spark, data_dir))
+
+
+def inactive_customer_erasure(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Every customer after the personal values of those inactive since the cut-off have been erased."""
+    warehouse = working_copy(spark, data_dir)
+    replace_together(warehouse, {table.name: partial(warehouse.read, table.name) for table in RAW_LAYER})
+    refresh.refresh_datamart(warehouse)
+    erasure.erase_inactive_customers(warehouse, cut_off)
+    return erasure.erasure_report(warehouse)

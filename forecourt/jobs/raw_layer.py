@@ -31,6 +31,8 @@ def set_up_raw_layer(warehouse: Warehouse, sources: Mapping[str, DataFrame]) ->
         empty = Written(table.struct).read(warehouse.spark)
         rows = sources.get(table.name, empty).select(table.columns).to(table.struct)
         require_primary_key(rows, table)
+        if table.cluster_by:
+            rows = rows.repartitionByRange(*table.cluster_by).sortWithinPartitions(*table.cluster_by)
         return write_checked(warehouse, table, rows)
 
     written = run_together(warehouse.spark, {t.name: partial(write, t) for t in RAW_LAYER})

@@ -2,6 +2,8 @@
 
 from forecourt.plans.spec_sql import (
     COUNTED_SALES,
+    FOLDED_CITY,
+    FOLDED_PROVINCE,
     INVOICE_MONTH,
     IS_DUPLICATE,
     LENIENT_DOB,
@@ -14,6 +16,7 @@ from forecourt.plans.spec_sql import (
     STRICT_DOB,
     STRICT_PRICE,
     STRICT_TYPE,
+    fold,
     greatest_row,
     priority,
     tidy,
@@ -188,14 +191,12 @@ def _before_last_month(query: str, clock: str, entry_times: dict[str, str]) -> s
     return f"WITH {old} SELECT * FROM (WITH {shadows} SELECT * FROM ({query}))"
 
 
-_REVENUE = f"SELECT * FROM ({_SALES_CANDIDATES}) WHERE COLUMNS(*) IS NOT NULL"
-
 REVENUE_CHANGES = f"""
     SELECT periode, class, model, earlier.total AS old_total, later.total AS new_total,
            CASE WHEN old_total IS NULL THEN 'inserted' WHEN new_total IS NULL THEN 'deleted'
                 ELSE 'updated' END AS outcome
-    FROM ({_before_last_month(_REVENUE, "sales_raw", {"sales_raw": "created_at"})}) earlier
-    FULL JOIN ({_REVENUE}) later USING (periode, class, model)
+    FROM ({_before_last_month(MONTHLY_REVENUE, "sales_raw", {"sales_raw": "created_at"})}) earlier
+    FULL JOIN ({MONTHLY_REVENUE}) later USING (periode, class, model)
     WHERE earlier.total IS DISTINCT FROM later.total"""
 
 _ENTRY_TIMES = {
@@ -256,3 +257,73 @@ NUMBERED_WORKLIST = f"""
                {priority("count(service_ticket)")} AS priority, max(service_date) AS last_visit
         FROM after_sales_raw WHERE vin IS NOT NULL AND service_date IS NOT NULL GROUP BY ALL
     )"""
+
+FOLDED_REVENUE = f"""
+    SELECT {INVOICE_MONTH} AS periode, {PRICE_CLASS} AS class, min(s.model) AS model,
+           sum(price)::BIGINT AS total
+    FROM (
+        SELECT * REPLACE ({STRICT_PRICE} AS price) FROM sales_raw
+        QUALIFY count(*) OVER (PARTITION BY customer_id, {fold("model")}, invoice_date) = 1
+    ) s
+    GROUP BY 1, 2, {fold("s.model")}
+    HAVING periode IS NOT NULL AND total IS NOT NULL AND length(min(s.model)) <= 50"""
+
+FOLDED_ACTIVITY = f"""
+    SELECT * FROM (
+        SELECT {SERVICE_YEAR} AS periode, min(t.vin) AS vin, min(c.name) AS customer_name,
+               concat_ws(', ', min(street), min(city), min(province)) AS address,
+               count(service_ticket)::INT AS count_service, {priority("count(service_ticket)")} AS priority
+        FROM after_sales_raw t
+        LEFT JOIN sales_raw s ON {fold("s.vin")} = {fold("t.vin")}
+        LEFT JOIN customers_raw c ON c.id = t.customer_id
+        LEFT JOIN (
+            SELECT customer_id, address AS street, {FOLDED_CITY} AS city, {FOLDED_PROVINCE} AS province
+            FROM customer_addresses_raw
+        ) a ON a.customer_id = t.customer_id
+        GROUP BY 1, {", ".join(map(fold, ["t.vin", "c.name", "street", "city", "province"]))}
+    )
+    WHERE periode IS NOT NULL AND length(vin) <= 20 AND length(address) <= 500
+      AND coalesce(length(customer_name), 0) <= 100"""
+
+_PUBLISHED = {
+    "customers_clean": STRICT_CUSTOMERS,
+    "sales_clean": STRICT_SALES,
+    "after_sales_clean": STRICT_TICKETS,
+    "customer_addresses_clean": STANDARD_ADDRESSES,
+    "dm_sales_summary": f"SELECT *, localtimestamp AS updated_at FROM ({MONTHLY_REVENUE})",
+    "dm_aftersales_activity": f"SELECT *, localtimestamp AS updated_at FROM ({YEARLY_ACTIVITY})",
+}
+
+PUBLISHED_COLUMNS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, column_name, column_no,
+           CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type,
+           row_count, row_count - filled[column_no] AS null_count
+    FROM (SELECT *, (row_number() OVER ())::INT AS column_no FROM (DESCRIBE {table})),
+         (SELECT list_value(*COLUMNS(*)) AS filled FROM (SELECT count(COLUMNS(*)) FROM ({table}))),
+         (SELECT count(*) AS row_count FROM ({table}))"""
+    for name, table in _PUBLISHED.items()
+)
+
+FIRST_LOADED_ROWS = """
+    SELECT *, if(id IS NULL OR source_file IS NULL, 0, count(*) OVER same - 1) AS removed_rows
+    FROM customer_addresses_raw
+    WINDOW same AS (PARTITION BY id, source_file)
+    QUALIFY id IS NULL OR source_file IS NULL
+        OR row_number() OVER (
+            same ORDER BY ingested_at, created_at, customer_id, address, city, province) = 1"""
+
+CUSTOMERS_AFTER_ERASURE = f"""
+    WITH judged AS (
+        SELECT *, greatest(created_at::DATE,
+                           (SELECT max(invoice_date) FROM sales_raw WHERE customer_id = c.id),
+                           (SELECT max(service_date) FROM after_sales_raw WHERE customer_id = c.id)
+                  ) AS last_activity,
+               (SELECT count(*) FROM customer_addresses_raw WHERE customer_id = c.id) AS addresses
+        FROM ({STRICT_CUSTOMERS}) c
+    )
+    SELECT id, if(erased, NULL, name) AS name, if(erased, NULL, dob) AS dob, last_activity,
+           erased::INT AS is_erased, if(erased, 0, addresses) AS address_rows,
+           if(erased, addresses, 0) AS deleted_addresses
+    FROM (SELECT *, (last_activity < DATE '2024-01-01') IS TRUE AS erased FROM judged)"""

@@ -26,6 +26,18 @@ def ticket(number, vin, customer_id, day, created_at=ENTERED):
     }
 
 
+def address(address_id, customer_id, street, city, province, created_at=None, source_file=None):
+    return {
+        "id": address_id,
+        "customer_id": customer_id,
+        "address": street,
+        "city": city,
+        "province": province,
+        "created_at": created_at,
+        "source_file": source_file,
+    }
+
+
 TABLES = {
     "customers_raw": [
         {"id": 1, "name": "Sari", "dob": "1991-07-05"},

@@ -34,6 +34,11 @@ SQL = {
     jobs.sales_keep_one: jobs_sql.SURVIVING_ENTRIES,
     jobs.orphan_flag_recheck: jobs_sql.RESOLVED_ORPHANS,
     jobs.service_worklist: jobs_sql.NUMBERED_WORKLIST,
+    jobs.sales_summary_folded: jobs_sql.FOLDED_REVENUE,
+    jobs.aftersales_activity_folded: jobs_sql.FOLDED_ACTIVITY,
+    jobs.catalog_publish: jobs_sql.PUBLISHED_COLUMNS,
+    jobs.landing_table_repair: jobs_sql.FIRST_LOADED_ROWS,
+    jobs.inactive_customer_erasure: jobs_sql.CUSTOMERS_AFTER_ERASURE,
     quality.address_header_check: quality_sql.HEADER_FINDINGS,
     quality.address_feed_calendar: quality_sql.FEED_DAYS,
     quality.address_reload_preview: quality_sql.RELOAD_EFFECTS,
