@@ -39,6 +39,7 @@ from forecourt.quality import queries as quality
 from forecourt.rules import FOLDED, LENIENT, STRICT
 from forecourt.session import build_session
 from forecourt.sources.database import Database
+from forecourt.sources.scratch import temporary_scratch
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import addresses, sales, service
 from forecourt.streaming.sinks import watch_table
@@ -282,11 +283,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = args.action(Warehouse(build_session(), args.warehouse), args)
+        with temporary_scratch(spark):
+            if (result := args.action(Warehouse(spark, args.warehouse), args)) is not None:
+                result.show(100, truncate=False)
     except ForecourtError as error:
         log.error("%s", error)
         return 1
-    if result is not None:
-        result.show(100, truncate=False)
     return 0

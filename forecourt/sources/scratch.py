@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forecourt.sources.files import NewFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A thread-local property of Spark, which the threads of a job's steps inherit.
+_TEMPORARY_FOLDER = "forecourt.scratch"
 
 
-def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, in a folder named for this application.
+def application_folder(spark: SparkSession) -> str:
+    """A folder under ``spark.checkpoint.dir`` that is named for this application.
 
     A session without a checkpoint folder uses its warehouse folder, which executors share as well.
     """
@@ -23,8 +27,26 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
         or spark.sparkContext.getCheckpointDir()
         or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/forecourt-scratch"
     )
-    application = spark.sparkContext.applicationId
-    return f"{shared.rstrip('/')}/forecourt-{application}/{purpose}-{uuid4().hex}"
+    return f"{shared.rstrip('/')}/forecourt-{spark.sparkContext.applicationId}"
+
+
+def new_scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path within the application's folder."""
+    folder = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or application_folder(spark)
+    return f"{folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep this thread's intermediate results in a new folder, and remove that afterwards."""
+    context, folder = spark.sparkContext, NewFolder(spark, application_folder(spark), "temporary")
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    context.setLocalProperty(_TEMPORARY_FOLDER, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from forecourt.jobs.landing import LANDING_TABLE, land_files
 from forecourt.plans.address_files import FILE_PREFIX, FILE_SUFFIX, is_address_file
 from forecourt.plans.addresses import current_addresses
 from forecourt.sources.files import Folder, literal_path
+from forecourt.sources.scratch import temporary_scratch
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.sinks import ANY_FILE_AGE, LiveTable, start_stream
 
@@ -40,7 +41,8 @@ def land_arriving_files(warehouse: Warehouse, folder: str, every: str | None = N
         # Spark lists no empty files, but they have to be reported as incomplete too.
         sizes = Folder(spark, folder).file_sizes()
         names.update(name for name, size in sizes.items() if size == 0 and is_address_file(name))
-        land_files(warehouse, folder, sorted(names))
+        with temporary_scratch(spark):
+            land_files(warehouse, folder, sorted(names))
 
     return start_stream(warehouse, LANDING_TABLE, arrivals, land, every)
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forecourt import Warehouse
 from forecourt.errors import ConcurrentWriteError, ConstraintError, MissingTableError
+from forecourt.jobs.steps import run_together
 from forecourt.sources import warehouse as warehouse_module
-from forecourt.sources.scratch import literal_table, materialize, new_scratch_path
+from forecourt.sources.scratch import literal_table, materialize, new_scratch_path, temporary_scratch
 from forecourt.sources.warehouse import working_copy
 from tests.support import bag
 
@@ -101,6 +103,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_scratch_removes_what_its_steps_wrote_and_nothing_else(spark):
+    def stored_file():
+        return Path(urlsplit(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with temporary_scratch(spark):
+        within = run_together(spark, {"step": stored_file})["step"]
+        assert within.exists()
+    assert [path.exists() for path in (before, within, stored_file())] == [True, False, True]
+
+
 def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse_folder():
     context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables/"}, sparkContext=context)
