@@ -8,6 +8,7 @@ length do: short texts are far from every centroid, and one threshold for all wo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -69,9 +70,12 @@ def fit_languages(docs: DataFrame, *, centroids: int = 4, texts_per_language: in
         .withColumn("key", F.xxhash64("lang", "text"))
     )
     idf = _inverse_document_frequencies(labelled.select("text"))
-    distinct = labelled.select("lang", "key").distinct()
-    chosen = materialize(top_per_group(distinct, ["lang"], ["key"], texts_per_language, "place"))
-    if chosen.where("place = 1").count() * centroids > MAX_CENTROIDS:
+    # Spark trims each group before the shuffle only up to this size, so a larger sample is drawn in parts.
+    parts = math.ceil(texts_per_language / 1000)
+    distinct = labelled.select("lang", "key", F.pmod("key", F.lit(parts)).alias("part")).distinct()
+    leading = top_per_group(distinct, ["lang", "part"], ["key"], texts_per_language // parts, "place")
+    chosen = materialize(leading)
+    if chosen.select("lang").distinct().count() * centroids > MAX_CENTROIDS:
         raise ValueError(f"these languages would have more than {MAX_CENTROIDS} centroids in all")
     sample = sparse_join(labelled, chosen.select("key"), "key", "left_semi").distinct()
 
@@ -106,9 +110,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, tolerance: floa
     other texts are ``und`` too, but not rejected. Ids are passed on as they are, null or repeated, other
     columns are ignored, and no rows give no rows.
     """
-    return _classify(docs.select(doc_id().alias("key"), whole_text()), model, tolerance).withColumnRenamed(
-        "key", "doc_id"
-    )
+    keyed = docs.select(doc_id().alias("key"), whole_text())
+    return _classify(keyed, model, tolerance).withColumnRenamed("key", "doc_id")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, *, tolerance: float = 0.4) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import xxhash
@@ -25,15 +25,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.bloom import BloomFilter, sparse_join, texts_for
 from forecourt.llm.columns import identity, text_bytes
 from forecourt.llm.suffix_array import longest_previous_factors, sort_suffixes
-from forecourt.llm.tasks import (
-    BLOCK_BYTES,
-    Batches,
-    bounds_of,
-    map_batches,
-    map_groups,
-    map_rows,
-    text_blocks,
-)
+from forecourt.llm.tasks import BLOCK_BYTES, Batches, bounds_of, map_batches, map_groups, text_blocks
 from forecourt.llm.words import eight_bytes
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
@@ -60,14 +52,13 @@ def remove_repeats(
     texts = docs.select(identity(), text_bytes())
     spans = materialize(_Search(min_length, keep_first, passages_per_array).spans(texts))
 
-    def cut_out(rows: Iterator) -> Iterator[tuple]:
-        for row in rows:
-            edges = [0, *(span[side] for span in row.spans or () for side in ("start", "end")), len(row.text)]
-            kept = b"".join(row.text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-            yield row.doc["doc_id"], len(row.text), row.spans or [], kept
+    def cut_out(batches: Batches) -> Iterator[list]:
+        for block in text_blocks(batches):
+            whole, cuts = block["text"].to_pylist(), [some or [] for some in block["spans"].to_pylist()]
+            yield [block["doc"].field("doc_id"), list(map(len, whole)), cuts, list(map(_rest, whole, cuts))]
 
     ddl = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return map_rows(sparse_join(texts, spans, "doc", "left"), cut_out, ddl)
+    return map_batches(sparse_join(texts, spans, "doc", "left"), cut_out, ddl)
 
 
 @dataclass(frozen=True)
@@ -216,6 +207,11 @@ class _Search:
         )
 
 
+def _rest(text: bytes, spans: list[dict]) -> bytes:
+    edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
+    return b"".join(text[start:end] for start, end in batched(edges, 2))
+
+
 def _run_starts(values: np.ndarray) -> list[int]:
     return [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()]
 

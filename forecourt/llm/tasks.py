@@ -10,6 +10,7 @@ from functools import cache
 from itertools import batched, groupby, pairwise
 from operator import attrgetter
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.sources.files import Folder
-from forecourt.sources.scratch import new_scratch_path
+from forecourt.sources.scratch import application_folder
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -34,8 +35,7 @@ def ship_code(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it installed."""
     context = spark.sparkContext
     if context.applicationId not in _applications_with_code:
-        folder = Folder(spark, new_scratch_path(spark, "code"))
-        name = f"{folder.path.rpartition('/')[2]}.zip"
+        folder, name = Folder(spark, application_folder(spark)), f"forecourt-{uuid4().hex}.zip"
         folder.create(name, _library_archive())
         context.addPyFile(f"{folder.qualified_path()}/{name}")
         _applications_with_code.add(context.applicationId)
