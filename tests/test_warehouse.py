@@ -12,7 +12,7 @@ from forecourt import Warehouse
 from forecourt.errors import ConcurrentWriteError, ConstraintError, MissingTableError
 from forecourt.jobs.steps import run_together
 from forecourt.sources import warehouse as warehouse_module
-from forecourt.sources.scratch import literal_table, materialize, new_scratch_path, temporary_scratch
+from forecourt.sources.scratch import application_folder, literal_table, materialize, temporary_scratch
 from forecourt.sources.warehouse import working_copy
 from tests.support import bag
 
@@ -117,7 +117,7 @@ def test_temporary_scratch_removes_what_its_steps_wrote_and_nothing_else(spark):
 def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse_folder():
     context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables/"}, sparkContext=context)
-    assert new_scratch_path(session, "rows").startswith("hdfs:///tables/forecourt-scratch/forecourt-app/")
+    assert application_folder(session) == "hdfs:///tables/forecourt-scratch/forecourt-app"
 
 
 def test_only_superseded_folders_of_the_same_run_are_removed(spark, warehouse):
