@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize_summary
 
 # 32 MB of positions and bits, which keeps false alarms under 10% for up to 25 million keys.
 MAX_WORDS = 1 << 21
@@ -30,9 +30,8 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str, max_words: int = MAX_WORDS) -> BloomFilter:
         """A filter that holds every key of the rows."""
-        size = min(_power_of_two(rows.count() // 4), max_words)
-        marks = rows.select(_word(key, size).alias("_word"), _mask(key).alias("_bits"))
-        return cls._merge(marks, size)
+        marks = rows.select(_word(key, max_words).alias("_word"), _mask(key).alias("_bits"))
+        return cls._merge(marks, max_words)
 
     @classmethod
     def of_repeats(cls, rows: DataFrame, key: str, max_words: int = MAX_WORDS) -> BloomFilter:
@@ -50,7 +49,7 @@ class BloomFilter:
 
     @classmethod
     def _merge(cls, marks: DataFrame, size: int) -> BloomFilter:
-        return cls(materialize(marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))), size)
+        return cls(materialize_summary(marks.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))), size)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key is not. Neither is shuffled."""
@@ -72,7 +71,7 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFr
 
 
 def texts_for(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """The text of each ``doc`` among the stored rows, once, and of a few others."""
+    """The text of each ``doc`` among the rows, once, and of a few others."""
     return BloomFilter.of(rows, "doc").split(texts, "doc")[0].dropDuplicates(["doc"])
 
 

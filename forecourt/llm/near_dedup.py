@@ -29,7 +29,7 @@ from forecourt.llm.set_sketch import sketch
 from forecourt.llm.tasks import Batches, map_batches, map_groups, text_blocks
 from forecourt.operators.graph import connected_components
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_summary
 
 _DOC = "doc struct<doc_id: long, version: int>"
 # A document weighs its shingles and this much more, which bounds the members of a block as well.
@@ -64,7 +64,7 @@ def _components(docs: DataFrame, resemblance: Resemblance, block_shingles: int)
     texts = docs.select(identity(), text_bytes())
     sketches = materialize(_sketch_texts(texts, resemblance))
     can_link = F.isnotnull("doc.doc_id") & (F.col("n_shingles") > 0)
-    nodes = materialize(
+    nodes = materialize_summary(
         sketches.where(can_link)
         .groupBy("fingerprint", "n_shingles")
         .agg(F.min("doc").alias("doc"), F.first("sketch").alias("sketch"))
@@ -78,6 +78,7 @@ def _components(docs: DataFrame, resemblance: Resemblance, block_shingles: int)
             unsettled = _unsettled_members(_without_loners(unsettled, texts, resemblance), block_shingles)
         if not unsettled.isEmpty():
             links = _compare(_tiles_across_blocks(unsettled), nodes, texts, resemblance)
+            links = materialize_summary(links.distinct())
             groups = groups if links.isEmpty() else _connect(links.union(groups))
 
     firsts = _with_group(nodes.select("fingerprint", "doc"), groups).select("fingerprint", "group")
@@ -110,7 +111,7 @@ def _bucket_members(nodes: DataFrame, resemblance: Resemblance, block_shingles:
     bucket = F.xxhash64("band", registers).alias("bucket")
     banded = nodes.select("*", band).select("doc", "n_shingles", "band", bucket)
     blocks = F.ceil(_total_weight(block_shingles) / block_shingles)
-    shared = materialize(
+    shared = materialize_summary(
         banded.groupBy("bucket")
         .agg(F.count("*").alias("members"), blocks.alias("blocks"))
         .where("members > 1")
@@ -166,7 +167,7 @@ def _unsettled_members(members: DataFrame, block_shingles: int) -> DataFrame:
         )
         .where("stray_blocks > 0")
     )
-    return lookup(members, materialize(mixed), ["bucket"], "inner")
+    return lookup(members, materialize_summary(mixed), ["bucket"], "inner")
 
 
 def _without_loners(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -225,15 +226,15 @@ def _compare(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, resemblance:
     def verify(rows: Iterator) -> Iterator[tuple]:
         return resemblance.links(list(rows))
 
-    sketched = sparse_join(nodes.drop("fingerprint"), materialize(tiles), "doc", "inner")
+    sketched = sparse_join(nodes.drop("fingerprint"), materialize_summary(tiles), "doc", "inner")
     ddl = f"tile binary, place int, {_DOC}, group long, partners binary"
     candidates = materialize(map_groups(sketched, "tile", ["sought", "doc"], screen, ddl))
     with_texts = candidates.join(texts_for(candidates, texts), "doc")
-    return materialize(map_groups(with_texts, "tile", ["place"], verify, "a long, b long"))
+    return map_groups(with_texts, "tile", ["place"], verify, "a long, b long")
 
 
 def _connect(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links).select("node", "component"))
+    return materialize_summary(connected_components(links).select("node", "component"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
