@@ -62,8 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_summary(rows: DataFrame) -> DataFrame:
-    """``materialize`` for an aggregate that is far smaller than its input: a file per core at most."""
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    """``materialize`` for a table that is far smaller than those which the shuffle partitions suit."""
+    return materialize(in_few_tasks(rows))
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in a partition per core, or in more if the cluster has not yet grown to its size."""
+    spark = rows.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions")) // 32
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, floor))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
