@@ -31,7 +31,7 @@ from forecourt.llm.columns import doc_id, text_bytes
 from forecourt.llm.tasks import Batches, bounds_of, map_batches, text_blocks
 from forecourt.llm.window_network import Shape, Trainer, WindowNetwork
 from forecourt.llm.words import Words, byte_classes
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import in_few_tasks, materialize
 
 _BYTE_CLASSES = byte_classes(string.punctuation)
 _ENDINGS = 1 << 16
@@ -124,19 +124,17 @@ def fit_masked_model(
     untrained model. Reruns agree as long as the partitioning and the number of cores stay the same.
     """
     texts = docs.select(text_bytes())
-    context = docs.sparkSession.sparkContext
     counts = _count_tokens(texts)
     is_listed = F.col("count") > _rarity_limit(counts, lexicon_size)
     lexicon = _build_lexicon(counts, counts.where(is_listed))
-    shared = context.broadcast(lexicon)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     shape = Shape(_EDGE_SYMBOL + 1, _TOKEN_CLASSES + _ENDING_CLASSES, radius)
     network = WindowNetwork.untrained(shape, lexicon.class_counts / lexicon.class_counts.sum(), seed)
     for turn in range(epochs * merges):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == turn % merges)
         rate = learning_rate / math.sqrt(1 + turn)
-        per_core = part.coalesce(context.defaultParallelism)
-        network = _train(per_core, shared, network, masked_share, rate, (seed, turn))
+        network = _train(in_few_tasks(part), shared, network, masked_share, rate, (seed, turn))
     return MaskedModel(shared, counts.where(~is_listed), network)
 
 
