@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.errors import ConstraintError
-from forecourt.jobs.steps import replace_together
+from forecourt.jobs.steps import publish, replace_together, write_together
 from forecourt.operators.rows import stack
 from forecourt.operators.skew import measured
 from forecourt.plans.cleaning import (
@@ -20,7 +20,7 @@ from forecourt.plans.cleaning import (
 )
 from forecourt.quality import findings
 from forecourt.rules import DUPLICATE_KEY, LENIENT, STRICT, CleaningRules
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, Written
 
 CLEAN_TABLES = ("customers_clean", "sales_clean", "after_sales_clean", "customer_addresses_clean")
 UNREADABLE_PRICES = "sales_unreadable_prices"
@@ -38,6 +38,16 @@ def refresh_clean_layer(
     Sales with an unreadable price get a null price and are also copied to a side table, unless
     ``fail_on_unreadable_price`` makes them an error.
     """
+    if fail_on_unreadable_price and "sales_clean" in tables:
+        if sale := unreadable_prices(warehouse.read("sales_raw"), rules).first():
+            raise ConstraintError(f"the sale of {sale.vin} has the unreadable price {sale.price!r}")
+    publish(warehouse, write_clean_layer(warehouse, rules, tables))
+
+
+def write_clean_layer(
+    warehouse: Warehouse, rules: CleaningRules, tables: Sequence[str]
+) -> dict[str, Written]:
+    """Store clean tables and their side tables, publishing none."""
     read = warehouse.read
     plans = {
         "customers_clean": lambda: clean_customers(read("customers_raw"), rules),
@@ -47,11 +57,8 @@ def refresh_clean_layer(
     }
     chosen = {name: plans[name] for name in tables}
     if "sales_clean" in chosen:
-        unreadable = unreadable_prices(read("sales_raw"), rules)
-        if fail_on_unreadable_price and (sale := unreadable.first()):
-            raise ConstraintError(f"the sale of {sale.vin} has the unreadable price {sale.price!r}")
-        chosen[UNREADABLE_PRICES] = lambda: unreadable
-    replace_together(warehouse, chosen)
+        chosen[UNREADABLE_PRICES] = lambda: unreadable_prices(read("sales_raw"), rules)
+    return write_together(warehouse, chosen)
 
 
 def refresh_quality_reports(

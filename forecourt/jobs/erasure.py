@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import parse_integer
 from forecourt.jobs import address_book, customer_merge, marts
 from forecourt.jobs.checked import refused_table
-from forecourt.jobs.landing import LANDING_TABLE
+from forecourt.jobs.landing import LANDING_TABLE, write_by_file
 from forecourt.jobs.landing_repair import REMOVED_ADDRESSES
 from forecourt.jobs.refresh import DERIVED_TABLES, refresh_datamart
 from forecourt.jobs.steps import replace_together
@@ -127,6 +127,5 @@ def _erase_stored_values(warehouse: Warehouse, erased: DataFrame) -> list[str]:
     if warehouse.exists("rejected_values"):
         plans["rejected_values"] = rejected_values
     replace_together(warehouse, plans)
-    landed = warehouse.write_partitioned(LANDING_TABLE, others(read(LANDING_TABLE)), "source_file")
-    warehouse.replace(LANDING_TABLE, landed)
+    warehouse.replace(LANDING_TABLE, write_by_file(warehouse, others(read(LANDING_TABLE))))
     return [*plans, LANDING_TABLE]

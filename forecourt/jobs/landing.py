@@ -20,6 +20,7 @@ from forecourt.functions.numbers import sum_or_zero
 from forecourt.jobs.delivery import Delivery, Refusal, read_delivery, set_aside
 from forecourt.jobs.steps import run_together
 from forecourt.operators.rows import stack
+from forecourt.operators.skew import fits_broadcast
 from forecourt.plans.address_files import daily_file_name, first_per_id, not_yet_stored, well_formed
 from forecourt.schemas import ADDRESSES_RAW
 from forecourt.sources.files import Folder
@@ -112,6 +113,17 @@ def account_for_restart(stopped: Landing, resumed: Landing) -> DataFrame:
     )
 
 
+def write_by_file(warehouse: Warehouse, rows: DataFrame) -> Written:
+    """Store rows of the landing table in a partition per source file, without publishing them."""
+    if fits_broadcast(rows):
+        # Creating the files takes longer than filling them, so all cores share that.
+        rows = rows.repartition(warehouse.spark.sparkContext.defaultParallelism, "source_file")
+    else:
+        # Rebalancing gathers a small file's rows in one task, and still spreads those of a large one.
+        rows = rows.hint("rebalance", "source_file")
+    return warehouse.write_partitioned(LANDING_TABLE, rows, "source_file")
+
+
 def _add_new_rows(warehouse: Warehouse, delivery: Delivery, now: datetime | None) -> Landing:
     warehouse.create_if_absent(LANDING_TABLE, ADDRESSES_RAW.struct)
     stored = warehouse.content(LANDING_TABLE).read_where(warehouse.spark, "source_file", delivery.files)
@@ -130,7 +142,7 @@ def _land(
 
     def write() -> tuple[Written, DataFrame, Written]:
         stamped = rows.withColumn("ingested_at", stamp).select(ADDRESSES_RAW.columns)
-        added = warehouse.write_partitioned(LANDING_TABLE, stamped, "source_file")
+        added = write_by_file(warehouse, stamped)
         read_back = added.read(spark)
         report = _count_per_file(delivery, read_back).withColumn("ingested_at", stamp)
         return added, read_back, warehouse.write(LANDING_LOG, report)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.jobs.landing import LANDING_TABLE
+from forecourt.jobs.landing import LANDING_TABLE, write_by_file
 from forecourt.operators.duplicates import repeated_keys
 from forecourt.operators.joins import lookup
 from forecourt.operators.rows import row_changes
@@ -37,7 +37,7 @@ def repair_landing_table(warehouse: Warehouse) -> DataFrame:
             *ADDRESSES_RAW.columns, F.col("delta").alias("copies"), F.lit(version).alias("removed_from")
         )
         warehouse.replace_where(REMOVED_ADDRESSES, removed, "removed_from", [version])
-        kept = warehouse.write_partitioned(LANDING_TABLE, others.union(firsts), "source_file")
+        kept = write_by_file(warehouse, others.union(firsts))
         warehouse.replace_where(LANDING_TABLE, kept, "source_file", files)
 
     counted = lookup(warehouse.read(LANDING_TABLE), repeated, _KEY)

@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import sum_or_zero
-from forecourt.jobs.clean_layer import CLEAN_TABLES, refresh_clean_layer, refresh_quality_reports
+from forecourt.jobs.clean_layer import (
+    CLEAN_TABLES,
+    refresh_clean_layer,
+    refresh_quality_reports,
+    write_clean_layer,
+)
 from forecourt.jobs.landing import land_files
 from forecourt.jobs.marts import CLEAN_INPUTS, MARTS, refresh_marts, rows_from_clean
-from forecourt.jobs.steps import run_step, run_together
+from forecourt.jobs.steps import publish, run_step, run_together
 from forecourt.operators.rows import stack
 from forecourt.rules import STRICT, CleaningRules
 from forecourt.schemas import Table
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, Written
 
 DERIVED_TABLES = (*CLEAN_TABLES, *(mart.name for mart in MARTS))
 
@@ -41,8 +46,16 @@ def refresh_everything(warehouse: Warehouse, folder: str, now: datetime | None =
     A failure raises ``StepFailedError`` and stops all later steps. Every step can be repeated, so
     the cure is to run the job again. Returns the ``control_totals``.
     """
-    run_step("landing", lambda: land_files(warehouse, folder, now=now))
-    run_step("clean_layer", lambda: refresh_clean_layer(warehouse))
+    *others, addresses = CLEAN_TABLES
+
+    def land_and_clean() -> dict[str, Written]:
+        land_files(warehouse, folder, now=now)
+        return write_clean_layer(warehouse, STRICT, [addresses])
+
+    # Only the addresses wait for the landing. No clean table is published before it has succeeded.
+    steps = {"landing": land_and_clean, "clean_layer": lambda: write_clean_layer(warehouse, STRICT, others)}
+    written = run_together(warehouse.spark, steps)
+    publish(warehouse, written["landing"] | written["clean_layer"])
     from_clean_layer = {
         "quality_reports": lambda: refresh_quality_reports(warehouse),
         "marts": lambda: refresh_marts(warehouse, now=now),

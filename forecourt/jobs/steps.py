@@ -52,5 +52,9 @@ def write_together(
 
 def replace_together(warehouse: Warehouse, tables: Mapping[str, Callable[[], DataFrame]]) -> None:
     """Replace several tables, but only once all of them are written."""
-    for name, written in write_together(warehouse, tables).items():
+    publish(warehouse, write_together(warehouse, tables))
+
+
+def publish(warehouse: Warehouse, tables: Mapping[str, Written]) -> None:
+    for name, written in tables.items():
         warehouse.replace(name, written)

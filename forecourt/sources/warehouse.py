@@ -217,9 +217,7 @@ class Warehouse:
     def write_partitioned(self, name: str, rows: DataFrame, column: str) -> Written:
         """Store rows with a partition per value of a text column; null and empty share a mixed part."""
         path = self._new_data_path(name)
-        # Rebalancing gathers a rare value's rows in one task, and still spreads those of a frequent one.
-        balanced = rows.hint("rebalance", column)
-        balanced.withColumn("_value", F.col(column)).write.partitionBy("_value").parquet(path)
+        rows.withColumn("_value", F.col(column)).write.partitionBy("_value").parquet(path)
         parts = []
         for child in Folder(self.spark, path).matches("_value=*"):
             value = unquote(child.removeprefix("_value="))
