@@ -68,6 +68,13 @@ def test_a_failed_step_is_named_and_a_rerun_recovers(warehouse, drop, monkeypatc
     assert in_order(warehouse, ACTIVITY_MART) == [(*row, MONDAY) for row in dealer.ACTIVITY]
 
 
+def test_a_failed_landing_publishes_no_clean_table(warehouse, drop, monkeypatch):
+    monkeypatch.setattr(refresh, "land_files", lambda *_, **__: 1 / 0)
+    with pytest.raises(StepFailedError, match="step landing failed"):
+        refresh.refresh_everything(warehouse, drop)
+    assert not any(map(warehouse.exists, refresh.DERIVED_TABLES))
+
+
 @pytest.mark.parametrize("ids", [[1, 1], [1, None]])
 def test_setup_fails_on_an_unsound_customer_id(spark, warehouse, ids):
     customers = source_table(spark, "customers_raw", [{"id": key} for key in ids])
