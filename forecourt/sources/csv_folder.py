@@ -50,8 +50,11 @@ class CsvFiles:
         ``position``, the number of its last line. A file's line end is its header's, LF or CR LF.
         """
         contexts = [context for name in names for context in _chain(self._blocks[name])]
-        blocks = literal_table(self._lines.sparkSession, contexts, _CONTEXT)
-        joined = _join_lines(_find_record_ends(lookup(self._lines, blocks, _BLOCK, "inner")))
+        spark = self._lines.sparkSession
+        placed = lookup(self._lines, literal_table(spark, contexts, _CONTEXT), _BLOCK, "inner")
+        # A stated number of tasks is not merged by size, and parsing a record costs far more than its bytes.
+        tasks = min(len(contexts), int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
+        joined = _join_lines(_find_record_ends(placed.repartition(tasks, *_BLOCK)))
         text = F.when(F.col("is_crlf"), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
         records = joined.select("file_name", "position", text.alias("record_text"))
         return records.where(F.col("record_text") != "")
