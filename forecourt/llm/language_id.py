@@ -85,10 +85,10 @@ def fit_languages(docs: DataFrame, *, centroids: int = 4, texts_per_language: in
             spelt = spell(row.text)
             texts.append(vectorize(spelt, idf))
             starts = [row.key % max(len(spelt) - length, 1) for length in _LENGTHS]
-            stretches = (spelt[start:][:length] for start, length in zip(starts, _LENGTHS, strict=True))
-            excerpts.append([vectorize(stretch, idf) for stretch in stretches])
+            excerpts.append([spelt[n:][:length].copy() for n, length in zip(starts, _LENGTHS, strict=True)])
         membership, sums = cluster(texts, np.clip(len(texts) // _TEXTS_PER_CENTROID, 1, centroids))
-        floors = _usual_cosines(texts, excerpts, membership, sums)
+        vectors = ([vectorize(excerpt, idf) for excerpt in some] for some in excerpts)
+        floors = _usual_cosines(texts, vectors, membership, sums)
         yield from ((row.lang, column, sums[:, column], floors) for column in np.unique(membership))
 
     ddl = "lang string, cluster long, total array<float>, floors array<double>"
@@ -148,7 +148,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _usual_cosines(
-    texts: Sequence[Vector], excerpts: Sequence[Sequence[Vector]], membership: np.ndarray, sums: np.ndarray
+    texts: Sequence[Vector], excerpts: Iterator[Sequence[Vector]], membership: np.ndarray, sums: np.ndarray
 ) -> np.ndarray:
     """Per excerpt length, a low quantile of the best cosine, each text being left out of its centroid."""
     squares = np.square(sums, dtype=np.float64).sum(axis=0)

@@ -61,7 +61,7 @@ def ngram_counts(spelt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def vectorize(spelt: np.ndarray, idf: np.ndarray) -> Vector:
     features, counts = ngram_counts(spelt)
     weights = (1 + np.log(counts.astype(np.float32))) * idf.take(features)
-    return Vector(features, unit(weights))
+    return Vector(features.astype(np.uint16), unit(weights))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

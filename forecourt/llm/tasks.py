@@ -25,6 +25,7 @@ from forecourt.sources.scratch import application_folder
 Batches = Iterable[pa.RecordBatch]
 
 BLOCK_BYTES = 1 << 20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 1024
 _ROW_OVERHEAD_BYTES = 64
 
@@ -51,14 +52,23 @@ def _library_archive() -> bytes:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], ddl: str) -> DataFrame:
-    """Like ``mapInArrow``, for a function that yields the columns of each batch in the order of ``ddl``."""
-    ship_code(rows.sparkSession)
+    """Like ``mapInArrow``, for a function that yields the columns of each batch in the order of ``ddl``.
+
+    Unless the session has chosen a size for Arrow batches, this sets it to 8 MB. Both the JVM and the Python
+    worker hold several batches per task, and texts fill the default 64 MB.
+    """
+    spark = rows.sparkSession
+    ship_code(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, 8 * BLOCK_BYTES)
     struct = StructType.fromDDL(ddl)
     schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=schema)
+        # The worker lives on to run other tasks, and Arrow's allocator would keep all that it ever used.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = function.__name__
     return rows.mapInArrow(run, struct)

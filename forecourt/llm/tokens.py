@@ -25,7 +25,7 @@ from forecourt.llm.tasks import Batches, binary_slices, flat_bytes, text_blocks
 # Ids travel between operators as binary values in this layout.
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _MEMORY_BYTES = 48 << 20
 _PIECES_PER_CALL = 2048
 
