@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from functools import cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,9 +22,20 @@ import numpy as np
 _PAGES = 256
 # Half a window's width in radii; near and far vectors differ most in their collisions about here.
 _HALF_WIDTH = 1.4
-_GROWTH = 2.0
+# The radius doubles up to 1. Beyond that, a little more lets in very many vectors.
+_GROWTH, _LATE_GROWTH = 2.0, 1.15
 _FIRST_RADIUS = 0.25
 _DIAMETER = 2.0
+_TRIAL_QUERIES = 8
+
+
+class Answer(NamedTuple):
+    """The best found, best first; how many vectors were verified, and the distance of the last one."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+    verified: int
+    reach: float
 
 
 class CollisionIndex:
@@ -46,16 +58,21 @@ class CollisionIndex:
         self._page_starts = np.take_along_axis(projected, order[:, page_size::page_size], axis=1)
         self._pages = np.empty(projected.shape, np.uint8)
         np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_size, axis=1)
+        self._shifted, self._inside = np.empty_like(self._pages), np.empty(projected.shape, bool)
+
+    def usual_radius(self, queries: np.ndarray, k: int) -> float:
+        """A first radius for such queries that spares them the windows in which nothing is found."""
+        reaches = [self.search(query, k).reach for query in queries[:_TRIAL_QUERIES]]
+        return max(float(np.median(reaches)), _FIRST_RADIUS)
 
     def search(
-        self, query: np.ndarray, k: int, excluded: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and inner products of the ``k`` best found, best first, and how many were verified."""
+        self, query: np.ndarray, k: int, excluded: int | None = None, radius: float = _FIRST_RADIUS
+    ) -> Answer:
+        """The ``k`` largest inner products that are found by widening the windows from this radius on."""
         length = _lengths(query)
         centres = (self._directions[:, :-1] @ (query / length))[:, None]
         unverified = self._ids != excluded
         rows, scores = np.empty(0, int), np.empty(0)
-        radius = _FIRST_RADIUS
         while True:
             frequent = radius >= _DIAMETER or self._collisions(centres, radius) >= self._threshold
             fresh = np.flatnonzero(unverified & frequent)
@@ -67,15 +84,15 @@ class CollisionIndex:
             if reach <= radius or radius >= _DIAMETER:
                 leading = np.flatnonzero(scores >= worst)
                 best = leading[np.lexsort((self._ids[rows[leading]], -scores[leading]))[:k]]
-                return self._ids[rows[best]], scores[best], len(rows)
-            radius = min(radius * (_GROWTH if radius < 1 else 1.15), reach)
+                return Answer(self._ids[rows[best]], scores[best], len(rows), reach)
+            radius = min(radius * (_GROWTH if radius < 1 else _LATE_GROWTH), reach)
 
     def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
         """For each vector, the number of arrays in which it lies within the query's window."""
         first = self._page_of(centres - _HALF_WIDTH * radius)
         last = self._page_of(centres + _HALF_WIDTH * radius)
         # A page before the first wraps around to a large number.
-        inside = self._pages - first <= last - first
+        inside = np.less_equal(np.subtract(self._pages, first, self._shifted), last - first, self._inside)
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
     def _page_of(self, projections: np.ndarray) -> np.ndarray:

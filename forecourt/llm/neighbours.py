@@ -53,12 +53,13 @@ def nearest_neighbours(
         if not len(asking) or not len(stored):
             return _FOUND.empty_table()
         index = CollisionIndex(*_as_matrix(stored.sort_by("vec_id")), projections, miss_rate, seed)
-        query_ids, matrix = _as_matrix(asking)
+        query_ids, matrix = _as_matrix(asking.sort_by("vec_id"))
+        radius = index.usual_radius(matrix, k)
         answers = [
-            index.search(query, k, own_id if skip_own_id else None)
+            index.search(query, k, own_id if skip_own_id else None, radius)
             for own_id, query in zip(query_ids, matrix, strict=True)
         ]
-        ids, scores, _ = zip(*answers, strict=True)
+        ids, scores, *_ = zip(*answers, strict=True)
         repeated = np.repeat(query_ids, [len(some) for some in ids])
         return pa.table([repeated, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 

@@ -52,7 +52,7 @@ def test_on_clustered_vectors_few_are_verified():
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     index = CollisionIndex(np.arange(5000), matrix, projections=128, miss_rate=0.05, seed=0)
     for query in matrix[::250]:
-        ids, _, verified = index.search(query, 10)
+        ids, _, verified, _ = index.search(query, 10, radius=index.usual_radius(matrix, 10))
         assert len(set(ids) & set(np.argsort(matrix @ query)[-10:])) >= 9
         assert verified < 100
 
