@@ -28,7 +28,7 @@ from forecourt.llm.suffix_array import longest_previous_factors, sort_suffixes
 from forecourt.llm.tasks import BLOCK_BYTES, Batches, bounds_of, map_batches, map_groups, text_blocks
 from forecourt.llm.words import eight_bytes
 from forecourt.operators.joins import lookup
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, materialize_summary
 
 _PASSAGE = "start long, windows int, phase int, anchor long, fingerprint binary"
 _MARKS = "array<struct<first: long, end: long>>"
@@ -50,7 +50,7 @@ def remove_repeats(
     are ignored, and no rows give no rows. ``passages_per_array`` does not change the result.
     """
     texts = docs.select(identity(), text_bytes())
-    spans = materialize(_Search(min_length, keep_first, passages_per_array).spans(texts))
+    spans = materialize_summary(_Search(min_length, keep_first, passages_per_array).spans(texts))
 
     def cut_out(batches: Batches) -> Iterator[list]:
         for block in text_blocks(batches):
@@ -81,13 +81,13 @@ class _Search:
     def spans(self, texts: DataFrame) -> DataFrame:
         """The ``spans`` to remove from each ``doc`` that has any."""
         passages = materialize(self._passages(texts))
-        repeated = materialize(passages.groupBy("anchor").count().where("count > 1").select("anchor"))
+        repeated = passages.groupBy("anchor").count().where("count > 1")
         suspects = BloomFilter.of(repeated, "anchor").split(passages, "anchor")[0]
 
         def with_bytes(wanted: DataFrame) -> DataFrame:
             # A list per document, so that a long text is not copied for each of its passages.
-            lists = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("*")).alias("wanted")))
-            joined = texts_for(lists, texts).join(lists, "doc")
+            lists = wanted.groupBy("doc").agg(F.collect_list(F.struct("*")).alias("wanted"))
+            joined = texts_for(wanted, texts).join(lists, "doc")
             filled = F.transform(
                 "wanted",
                 lambda p: p.withField("bytes", F.col("text").substr(p.start + 1, self._length(p.windows))),
@@ -116,7 +116,7 @@ class _Search:
     ) -> DataFrame:
         """The marks of each ``owner``, given passages of at ``most`` that many windows."""
         shared = [name for name in ("windows", "phase", "anchor", "bytes") if name in passages.columns]
-        distinct = materialize(
+        distinct = materialize_summary(
             passages.groupBy("fingerprint")
             .agg(F.min(F.struct("doc", "start", *shared)).alias("first"), F.count("*").alias("copies"))
             .select("fingerprint", "copies", "first.*")
@@ -176,7 +176,7 @@ class _Search:
         """Hand the marks of distinct passages on to the owners of all their copies."""
         place = F.struct("doc", "start")
         copied = distinct.where("copies > 1").select("fingerprint", place.alias("earliest"))
-        verdicts = materialize(
+        verdicts = materialize_summary(
             found.select(F.col("owner").alias("fingerprint"), F.struct("first", "end").alias("mark"))
             .unionByName(copied, allowMissingColumns=True)
             .groupBy("fingerprint")
