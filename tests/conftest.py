@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "forecourt-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.checkpoint.dir": str(folder / "shared"),
