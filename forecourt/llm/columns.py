@@ -15,6 +15,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def unicode_text() -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8, on which Python would fail; null is empty."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_bytes() -> Column:
     """The text in UTF-8; null counts as empty."""
     return whole_text().cast("binary").alias("text")

@@ -4,6 +4,7 @@ A text is a normalised TF-IDF vector of its letter n-grams. Each language has se
 clustering, so that its scripts or registers need not resemble each other. The nearest centroid by cosine
 names the language. A text is rejected if it lies much further from it than texts of that language and
 length do: short texts are far from every centroid, and one threshold for all would reject them.
+Bytes that are not UTF-8 part words, like anything else that is no letter.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.bloom import sparse_join
-from forecourt.llm.columns import boxed, doc_id, identity, whole_text
+from forecourt.llm.columns import boxed, doc_id, identity, unicode_text
+from forecourt.llm.model_files import read_arrays, write_arrays
 from forecourt.llm.ngram_vectors import DIMENSIONS, Vector, cluster, ngram_counts, spell, unit, vectorize
 from forecourt.llm.tasks import map_groups, map_rows
 from forecourt.operators.ordering import top_per_group
@@ -45,6 +47,15 @@ class LanguageModel:
     centroids: np.ndarray
     floors: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder that holds none yet, to apply it to later, unlabelled corpora."""
+        write_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = read_arrays(spark, path)
+        return cls(stored["idf"], tuple(stored["languages"].tolist()), stored["centroids"], stored["floors"])
+
     def classify(self, text: str, tolerance: float) -> tuple[str, float, bool]:
         """The language, the cosine to its nearest centroid, and whether the text is rejected."""
         spelt = spell(text)
@@ -65,7 +76,7 @@ def fit_languages(docs: DataFrame, *, centroids: int = 4, texts_per_language: in
     Without any row, the model knows no language.
     """
     labelled = (
-        docs.select(F.col("lang").cast("string"), whole_text())
+        docs.select(F.col("lang").cast("string"), unicode_text())
         .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
         .withColumn("key", F.xxhash64("lang", "text"))
     )
@@ -110,13 +121,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, tolerance: floa
     other texts are ``und`` too, but not rejected. Ids are passed on as they are, null or repeated, other
     columns are ignored, and no rows give no rows.
     """
-    keyed = docs.select(doc_id().alias("key"), whole_text())
+    keyed = docs.select(doc_id().alias("key"), unicode_text())
     return _classify(keyed, model, tolerance).withColumnRenamed("key", "doc_id")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, *, tolerance: float = 0.4) -> DataFrame:
     """The rows whose text ``identify_languages`` accepts, with all their columns unchanged."""
-    keyed = docs.select(identity().alias("key"), whole_text())
+    keyed = docs.select(identity().alias("key"), unicode_text())
     rejected = materialize(_classify(keyed, model, tolerance).where("rejected").select("key"))
     return sparse_join(boxed(docs, identity().alias("key")), rejected, "key", "left_anti").select("row.*")
 

@@ -17,20 +17,22 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.columns import doc_id, text_bytes
+from forecourt.llm.model_files import read_arrays, write_arrays
 from forecourt.llm.tasks import Batches, bounds_of, map_batches, text_blocks
 from forecourt.llm.window_network import Shape, Trainer, WindowNetwork
 from forecourt.llm.words import Words, byte_classes
+from forecourt.sources.files import literal_path
 from forecourt.sources.scratch import in_few_tasks, materialize
 
 _BYTE_CLASSES = byte_classes(string.punctuation)
@@ -93,6 +95,20 @@ class MaskedModel:
     rare_counts: DataFrame
     network: WindowNetwork
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder that holds none yet. The rare counts stay a distributed table."""
+        self.rare_counts.write.parquet(f"{path}/rare_counts")
+        shape, parameters = astuple(self.network.shape), self.network.parameters
+        write_arrays(spark, path, shape=shape, parameters=parameters, **vars(self.lexicon.value))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MaskedModel:
+        stored = dict(read_arrays(spark, path))
+        network = WindowNetwork(Shape(*stored.pop("shape").tolist()), stored.pop("parameters"))
+        lexicon = Lexicon(pd.Index(stored.pop("tokens")), **stored)
+        rare_counts = spark.read.parquet(literal_path(f"{path}/rare_counts"))
+        return cls(spark.sparkContext.broadcast(lexicon), rare_counts, network)
+
 
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each token as a 48-bit hash followed by its last two bytes, and the offsets that bound each text's."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.llm import ngram_vectors, queries
-from forecourt.llm.language_id import drop_rejected, fit_languages, identify_languages
+from forecourt.llm.language_id import LanguageModel, drop_rejected, fit_languages, identify_languages
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import bag, read_export
 
@@ -82,3 +82,22 @@ def test_no_rows_give_a_model_without_languages(spark):
     blank = fit_languages(nothing)
     assert identify_languages(nothing, blank).isEmpty()
     assert blank.classify("kari", 0.4) == ("und", 0.0, False)
+
+
+def test_bytes_that_are_not_utf8_part_words(spark, model):
+    # The damage is made up for the test.
+    text = prose(1, 60, "south")
+    rows = [(1, text.encode()), (1, text.encode().replace(b" ", b"\xff")), (2, b"\xc3")]
+    docs = corpus(spark, rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    whole, damaged, letterless = sorted(identify_languages(docs, model).collect())
+    assert whole == damaged and whole.lang_pred == "south"
+    assert letterless.lang_pred == "und"
+
+
+def test_a_stored_model_predicts_the_same_and_is_not_overwritten(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    stored = LanguageModel.load(spark, str(tmp_path))
+    for text in (prose(1, 40, "east"), prose(2, 5, "south"), "το γρήγορο", ""):
+        assert stored.classify(text, 0.4) == model.classify(text, 0.4)
+    with pytest.raises(FileExistsError):
+        stored.save(spark, str(tmp_path))

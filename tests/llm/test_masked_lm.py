@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from forecourt.llm import queries
-from forecourt.llm.masked_lm import fit_masked_model, score_documents, tokenize
+from forecourt.llm.masked_lm import MaskedModel, fit_masked_model, score_documents, tokenize
 from forecourt.llm.window_network import Shape, WindowNetwork
 from tests.llm.corpora import corpus, odd_rows
 from tests.support import bag, read_export
@@ -116,3 +116,9 @@ def test_the_query_beats_plain_token_frequencies(spark, larger_sample_dir):
     assert (len(found), sum(row.n_tokens for row in found)) == (len(docs), counts.sum())
     gain = sum(row.log_likelihood for row in found) - counts @ np.log(counts / counts.sum())
     assert gain / counts.sum() > 0.3
+
+
+def test_a_stored_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = [sentences(1000), shuffled(sentences(1001)), "unseen words", None]
+    assert scores(spark, MaskedModel.load(spark, str(tmp_path)), texts) == scores(spark, model, texts)
