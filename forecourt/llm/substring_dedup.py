@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.bloom import BloomFilter, sparse_join, texts_for
-from forecourt.llm.columns import identity, text_bytes
+from forecourt.llm.columns import boxed, identity, text_bytes
 from forecourt.llm.suffix_array import longest_previous_factors, sort_suffixes
 from forecourt.llm.tasks import BLOCK_BYTES, Batches, bounds_of, map_batches, map_groups, text_blocks
 from forecourt.llm.words import eight_bytes
@@ -61,6 +61,24 @@ def remove_repeats(
     return map_batches(sparse_join(texts, spans, "doc", "left"), cut_out, ddl)
 
 
+def drop_repeats(
+    docs: DataFrame, min_length: int = 400, *, keep_first: bool = True, passages_per_array: int = 128
+) -> DataFrame:
+    """All rows with all their columns, and the spans that ``remove_repeats`` finds cut out of ``text``.
+
+    A character that a span covers only in part stays, so that the result is text again. A text that
+    repeats as a whole becomes empty, and a null text stays null.
+    """
+    search = _Search(min_length, keep_first, passages_per_array)
+    spans = materialize_summary(search.spans(docs.select(identity(), text_bytes())))
+    text = F.col("row.text").cast("string")
+    # Bound to a variable, the bytes are copied once per row and not once per span.
+    shortened = F.transform(F.array(text.cast("binary")), lambda data: _text_between(F.col("spans"), data))
+    rest = F.when(F.isnull("spans"), text).otherwise(shortened[0])
+    marked = sparse_join(boxed(docs, identity()), spans, "doc", "left")
+    return marked.select(F.col("row").withField("text", rest).alias("row")).select("row.*")
+
+
 @dataclass(frozen=True)
 class _Search:
     """Finds repeated windows.
@@ -212,6 +230,24 @@ def _rest(text: bytes, spans: list[dict]) -> bytes:
     return b"".join(text[start:end] for start, end in batched(edges, 2))
 
 
+def _text_between(spans: Column, data: Column) -> Column:
+    """The UTF-8 bytes outside the spans, each stretch widened to whole characters."""
+
+    def edge(offset: Column, step: int) -> Column:
+        """The nearest offset in that direction at which no character goes on."""
+        nearby = F.sequence(offset, offset + 3 * step)
+        edges = F.filter(nearby, lambda place: ~data.substr(place + 1, F.lit(1)).between(b"\x80", b"\xbf"))
+        return F.coalesce(F.get(edges, 0), offset)
+
+    def narrowed(span: Column) -> Column:
+        return F.struct(edge(span["start"], 1).alias("start"), edge(span["end"], -1).alias("end"))
+
+    cuts = F.filter(F.transform(spans, narrowed), lambda cut: cut["start"] < cut["end"])
+    starts, ends = F.array_prepend(cuts["end"], 0), F.concat(cuts["start"], F.array(F.length(data)))
+    stretches = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start))
+    return F.array_join(stretches.cast("array<string>"), "")
+
+
 def _run_starts(values: np.ndarray) -> list[int]:
     return [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()]
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import queries
-from forecourt.llm.substring_dedup import remove_repeats
+from forecourt.llm.substring_dedup import drop_repeats, remove_repeats
 from forecourt.llm.suffix_array import longest_previous_factors, sort_suffixes
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import bag, read_export
@@ -100,3 +100,14 @@ def test_the_query_removes_every_occurrence(spark, sample_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 400, keep_first=False)
     )
+
+
+def test_dropping_repeats_keeps_whole_characters_and_all_columns(spark):
+    passage, other = prose(1, 30, "east"), prose(2, 30)
+    # The characters around the passage differ from text to text, but share their last or first bytes.
+    texts = [f"é{passage}🏠 {other}", f"ĩ{passage}🏡, {other}.", passage, "short", "", None]
+    docs = corpus(spark, enumerate(texts))
+    shortened = drop_repeats(docs, 24)
+    assert shortened.dtypes == docs.dtypes
+    assert bag(shortened, "doc_id", "text") == bag(enumerate([texts[0], "ĩ🏡,.", "", "short", "", None]))
+    assert drop_repeats(corpus(spark, [])).isEmpty()
