@@ -38,6 +38,8 @@ _MANIFEST = "manifest"
 _SHARD = "shard int, name string, id_bytes int, n_docs long, n_tokens long"
 _OFFSET_TYPE, _DOC_ID_TYPE = np.dtype("<u8"), np.dtype("<i8")
 _IDS_PER_BATCH = 1 << 21
+# Rows that share an id, or have none, are spread over the shards by this many bytes of their texts.
+_OPENING_BYTES = 64
 
 
 def write_token_files(
@@ -65,10 +67,11 @@ def write_token_files(
             counts = _write_files(f"{folder}/{name}", chain([first], blocks), id_type)
             yield [[value] for value in (shard, name, id_type.itemsize, *counts)]
 
+    by_id, opening = F.asc_nulls_last("doc_id"), F.substring("text", 1, _OPENING_BYTES)
     ordered = (
         docs.select(doc_id(), text_bytes())
-        .repartitionByRange(shards or _partitions(spark), F.asc_nulls_last("doc_id"))
-        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+        .repartitionByRange(shards or _partitions(spark), by_id, opening)
+        .sortWithinPartitions(by_id, "text")
     )
     written = materialize(map_batches(ordered, write_shard, _SHARD))
     # This window sees one row per shard.
