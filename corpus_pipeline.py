@@ -18,27 +18,44 @@ from forecourt.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those far from every language that the labelled documents have."""
+    """Drop texts without letters, and those far from every language that the labelled documents have.
+
+    Null and empty texts go. A row without a language teaches nothing, but is judged like any other.
+    Repeated rows stay or go together.
+    """
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal apart from white space, keep the one with the smallest id."""
+    """Of texts that are equal apart from white space, keep the one with the smallest id.
+
+    A null text equals the empty one, a null id loses to any other, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of texts linked by 80% of their five-word shingles, keep the smallest id."""
+    """Of each group of texts linked by 80% of their five-word shingles, keep the smallest id.
+
+    Rows without words or without an id are linked with nothing and stay. Repeated rows stay or go together.
+    """
     return drop_near_copies(docs, Resemblance(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source meets its budget; a repeat keeps its id."""
+    """Repeat or leave out documents until each source meets its budget; a repeat keeps its id.
+
+    Null is a source like any other, and a null or empty text costs nothing. The document in which a budget
+    runs out is cut there in its last epoch; rows that share its id and source share that cut.
+    """
     return training_mix(docs).documents(recount={"n_chars": F.char_length})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
+    """Give every piece of every row, repeats included, its place in a training sequence.
+
+    A null or empty text is one piece, the end id. Only texts that are longer than a sequence are cut.
+    """
     return training_layout(docs)
 
 
@@ -54,8 +71,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return a row per packed piece.
 
-    Nulls, empty and very long texts, repeated rows and further columns are treated as each stage's
-    operator says, and an empty table gives no rows.
+    Every stage reads whole texts, however long, and gives no rows for no rows. All but the last hand on
+    any further columns unchanged, whatever their names.
     """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
