@@ -9,8 +9,7 @@ from forecourt.functions.dates import year_label
 from forecourt.functions.text import non_empty
 from forecourt.operators.joins import fan_out, lookup
 from forecourt.operators.ordering import number_rows
-from forecourt.operators.rows import stack, sum_by
-from forecourt.operators.skew import fits_broadcast, measured
+from forecourt.operators.rows import sum_by
 from forecourt.plans.addresses import ADDRESS_PARTS, address_label, latest_addresses
 from forecourt.plans.cleaning import clean_addresses
 from forecourt.plans.sales import sales_per_vehicle
@@ -71,21 +70,31 @@ def _activity(
     counts: DataFrame, customers: DataFrame, addresses: DataFrame, tickets: DataFrame, rules: CleaningRules
 ) -> DataFrame:
     """Tickets and equal addresses are counted before they meet, so joins multiply counts, not rows."""
-    names = customer_names(customers)
-    contacts = addresses.groupBy("customer_id", *ADDRESS_PARTS).agg(F.count("*").alias("copies"))
-    if fits_broadcast(names):
-        counts = counts.join(names, "customer_id", "left")
-    else:
-        # Names travel with the addresses, so that the far larger counts are shuffled by customer only once.
-        homeless = names.join(addresses.select("customer_id").distinct(), "customer_id", "left_anti")
-        contacts = stack([lookup(contacts, names, ["customer_id"], skew_from=addresses), homeless])
-    combinations = F.sum(F.col("count_service") * F.coalesce("copies", F.lit(1))).alias("count_service")
-    joined = fan_out(counts, measured(contacts), "customer_id", skew_from=tickets)
-    texts = ["vin", "customer_name", *ADDRESS_PARTS]
-    totals = sum_by(joined, ["year"], texts, combinations, rules.folds_text)
+    homes, names = addresses.select("customer_id", *ADDRESS_PARTS), customer_names(customers)
+    joined = fan_out(counts, homes, "customer_id", skew_from=tickets, count_as="copies", details=names)
+    combinations = F.col("count_service") * F.coalesce("copies", F.lit(1))
+    totals = _yearly_totals(joined, ["vin", "customer_name", *ADDRESS_PARTS], combinations, rules.folds_text)
     return _labelled(totals).withColumn("address", address_label()).select(ACTIVITY_MART.columns)
 
 
+def _yearly_totals(rows: DataFrame, texts: list[str], count: Column, fold: bool) -> DataFrame:
+    """Per ``year`` and texts, the sum of a count that is never null, as ``count_service``.
+
+    The years of a decade travel in one row, so that the long texts are not shuffled once for each.
+    Folded texts cannot share a row, as every year picks its own spelling.
+    """
+    if fold:
+        return sum_by(rows, ["year"], texts, F.sum(count).alias("count_service"), fold)
+    digit = F.coalesce(F.pmod("year", F.lit(10)), F.lit(0))
+    sums = F.array(*(F.sum(F.when(digit == n, count)) for n in range(10))).alias("sums")
+    return (
+        sum_by(rows, [(F.col("year") - digit).alias("decade")], texts, sums, fold)
+        .select("decade", *texts, F.posexplode("sums").alias("digit", "count_service"))
+        .where(F.isnotnull("count_service"))
+        .select((F.col("decade") + F.col("digit")).alias("year"), *texts, "count_service")
+    )
+
+
 def activity_at_latest_address(
     tickets: DataFrame, customers: DataFrame, addresses: DataFrame
 ) -> DataFrame:
