@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.bloom import build_filter, certainly_absent
 from forecourt.operators.graph import connected_components
-from forecourt.operators.joins import as_of, fan_out, lookup
+from forecourt.operators.joins import as_of, fan_out, lookup, mark_partners
 from forecourt.operators.ordering import lower_median, number_rows, top_per_group
 from forecourt.operators.skew import HotKeys, frequent_values
 from forecourt.sources.scratch import literal_table
@@ -100,6 +100,33 @@ def test_fan_out_equals_a_join_whichever_side_is_hot(spark, hot_in_table):
     assert bag(fan_out(rows, table, "key")) == bag(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize(("threshold", "table_is_hot"), [("-1", False), ("-1", True), ("10m", True)])
+def test_fan_out_counts_equal_rows_and_adds_details(spark, threshold, table_is_hot):
+    rows = skewed(spark, 300, 5, "value")
+    even = spark.range(400).select((F.col("id") % 80).alias("key"), F.col("id").alias("found"))
+    table = (skewed(spark, 90, 5, "found") if table_is_hot else even).withColumn("found", F.col("found") % 3)
+    details = literal_table(spark, [(key, f"v{key}") for key in (None, 5, 5, 6, 95)], "key long, name string")
+    counted = table.groupBy("key", "found").agg(F.count("*").alias("copies"))
+    expected = rows.join(details, "key", "left").join(counted, "key", "left")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert bag(fan_out(rows, table, "key", count_as="copies", details=details)) == bag(expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_with_one_partner_are_marked_without_being_joined(spark):
+    rows = skewed(spark, 600, 5, "value").withColumn("key", F.col("key").cast("string"))
+    keys = literal_table(spark, [(key,) for key in (None, "8", *map(str, range(95)))], "key string")
+    joined_keys = set()
+
+    def join(some, table):
+        joined_keys.update(key for (key,) in bag(some, "key"))
+        return some.join(table, "key", "left")
+
+    expected = rows.join(keys.withColumn("found", F.lit(True)), "key", "left")
+    assert bag(mark_partners(rows, keys, "found", join)) == bag(expected)
+    assert joined_keys == {None, "8", "95", "96"}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_as_of_equals_a_search(spark):
     dice = random.Random(1)

@@ -13,7 +13,7 @@ from forecourt.jobs.raw_layer import set_up_raw_layer
 from forecourt.schemas import ACTIVITY_MART, SALES_MART
 from forecourt.sources.warehouse import working_copy
 from tests import dealer
-from tests.dealer import sale, ticket
+from tests.dealer import address, sale, ticket
 from tests.support import drop_file, physical_plan, settings, source_table
 
 NEW = datetime(2030, 1, 1)
@@ -96,3 +96,20 @@ def test_ticket_counts_are_shuffled_by_customer_once(spark, as_if_large, sample_
     plan = physical_plan(marts.rows_from_raw(ACTIVITY_MART, Warehouse(spark, sample_dir).read))
     (steps,) = steps_above_scans(plan, "after_sales_raw")
     assert sum(step.startswith("Exchange hashpartitioning(customer_id") for step in steps) == 1
+
+
+def test_names_and_addresses_are_shuffled_once_to_meet_the_ticket_counts(
+    as_if_large, warehouse_with, written_plans
+):
+    # Made-up customers, each with one address and one visit.
+    owners = range(60)
+    warehouse = warehouse_with(
+        customers_raw=[{"id": n, "name": f"Name {n}"} for n in owners],
+        customer_addresses_raw=[address(n, n, f"Street {n}", "Bogor", None) for n in owners],
+        after_sales_raw=[ticket(f"T{n}", f"V{n}", n, "2025-01-01") for n in owners],
+    )
+    plan = physical_plan(marts.rows_from_raw(ACTIVITY_MART, warehouse.read))
+    assert written_plans == []
+    for table in ("customers_raw", "customer_addresses_raw"):
+        (steps,) = steps_above_scans(plan, table)
+        assert sum(step.startswith("Exchange hashpartitioning(customer_id") for step in steps) == 1
