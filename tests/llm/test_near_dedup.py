@@ -56,6 +56,21 @@ def test_no_link_is_lost_however_buckets_are_split(spark, monkeypatch, block_shi
     assert bag(found) == bag(brute_force(crowded_rows()))
 
 
+def test_crowded_buckets_take_no_further_pass_over_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_TRIAL_BUCKETS", 0)
+    rows, rows_read = crowded_rows(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, rows).select("doc_id", "text")
+    found = find_near_copies(docs.mapInArrow(counted, docs.schema), block_shingles=9000)
+    assert bag(found) == bag(brute_force(rows))
+    assert rows_read.value == 2 * len(rows)
+
+
 def test_pages_that_share_only_a_template_are_not_compared_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_tiles_across_blocks", pytest.fail)
     rows = [(seed, f"{prose(3, 200)} {prose(seed, 35)}") for seed in range(100, 160)]
